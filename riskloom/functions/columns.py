@@ -1,8 +1,8 @@
 """Choosing columns by type, and the one meaning of "missing": null or NaN.
 
 Feature tables have hundreds of columns, and every ``Column`` method is a call into the JVM. Long
-expression lists are therefore written as SQL text. Only quoted column names and numbers go into
-that text; strings that come from the data are always passed as literals.
+expression lists are therefore written as SQL text, with names from ``quoted`` and values from
+``literal``.
 """
 
 from __future__ import annotations
@@ -22,6 +22,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: str | float) -> str:
+    """A value as SQL. Text goes as hexadecimal, so no quote or ``${...}`` in the data is ever parsed."""
+    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"double('{float(value)!r}')"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name."""
     return F.expr(quoted(name))

@@ -11,7 +11,6 @@ import re
 from collections import Counter
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column
 from pyspark.sql.types import StructField
 
 FEATURE_METADATA_KEY = "feature"
@@ -38,15 +37,6 @@ def safe_names(features: Sequence[str], reserved: Collection[str] = ()) -> list[
     return names
 
 
-def named_features(features: Sequence[tuple[str, Column]], reserved: Collection[str] = ()) -> list[Column]:
-    """Alias (feature, value) pairs to safe column names that remember the feature."""
-    names = safe_names([feature for feature, _ in features], reserved)
-    return [
-        value.alias(name, metadata=None if name == feature else {FEATURE_METADATA_KEY: feature})
-        for name, (feature, value) in zip(names, features)
-    ]
-
-
 def feature_of(field: StructField) -> str:
     """The feature that a column holds, under its name from before sanitizing."""
     return field.metadata.get(FEATURE_METADATA_KEY, field.name)

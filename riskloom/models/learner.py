@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.feature_tables import FEATURES, feature_names
 from riskloom.operators.metrics import exact_auc
+from riskloom.workspace import checkpoint
 
 LABEL = "label"
 PROBABILITY = "probability"
@@ -67,14 +68,15 @@ class Learner(ABC):
     def training_set(self, packed: DataFrame, label: str, keys: Sequence[str]) -> Iterator[TrainingSet]:
         """Spread and order the rows by key, and cache them until the block ends.
 
-        The layout follows from the keys, so a partition that is lost comes back exactly as it was.
+        The layout follows from the keys, so the fit does not depend on how the table was stored. The
+        checkpoint keeps the table's plan out of the many short jobs of a fit, and outlives executors.
         """
         features, n_rows = feature_names(packed), packed.count()
         if not n_rows or not features:
             raise ValueError(f"Cannot fit on {n_rows} rows with {len(features)} features.")
         n_partitions = partition_count(n_rows, len(features))
         ordered = packed.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
-        rows = self._as_input(ordered.select(F.col(label).cast("double").alias(LABEL), FEATURES)).persist()
+        rows = checkpoint(self._as_input(ordered.select(F.col(label).cast("double").alias(LABEL), FEATURES))).persist()
         try:
             yield TrainingSet(rows, features, n_rows, n_partitions)
         finally:

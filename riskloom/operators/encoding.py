@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column, quoted, string_array, string_columns
-from riskloom.functions.names import named_features
+from riskloom.functions.columns import literal, quoted, string_columns
+from riskloom.operators.feature_tables import project_features
 from riskloom.operators.levels import Levels, find_levels
 from riskloom.operators.stages import SavedStage
 
@@ -54,49 +54,53 @@ class FlagEncoderModel(SavedStage, Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         flags = []
         for name, levels in self.levels.items():
-            value = self._checked_value(name)
-            flags += [(f"{name}_{level}", F.equal_null(value, F.lit(level)).cast("int")) for level in levels]
+            flags += [(f"{name}_{level}", f"int({self._value(name)} <=> {literal(level)})") for level in levels]
             if self.unseen == "catch_all":
-                flags.append((f"{name}_{CATCH_ALL_LEVEL}", self._is_unseen(name).cast("int")))
+                flags.append((f"{name}_{CATCH_ALL_LEVEL}", f"int({self._is_unseen(name)})"))
         others = [name for name in dataset.columns if name not in self.levels]
-        return dataset.select(*map(quoted, others), *named_features(flags, reserved=others))
+        return project_features(self._checked(dataset), others, flags)
 
     def set_flags(self, frame: DataFrame, key: str) -> DataFrame:
         """The sparse form of the flags: per row and column, the position of the one that is set."""
+        has_catch_all = self.unseen == "catch_all"
         cells = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                self._flag_index(name).alias("flag_index"),
-                F.lit(len(levels) + (self.unseen == "catch_all")).alias("n_flags"),
-                self._is_unseen(name).alias("is_unseen"),
-            )
+            f"{literal(name)}, {self._place(name)}, {len(levels) + has_catch_all}"
             for name, levels in self.levels.items()
         ]
-        return frame.select(key, F.inline(F.array(*cells)))
+        places = self._checked(frame).selectExpr(
+            quoted(key), f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, place, n_flags)"
+        )
+        return places.selectExpr(
+            quoted(key),
+            "column_name",
+            f"IF(place = 0, {'n_flags' if has_catch_all else 'NULL'}, place) - 1 AS flag_index",
+            "n_flags",
+            "place <=> 0 AS is_unseen",
+        )
 
     def unseen_levels(self, frame: DataFrame) -> DataFrame:
         """The levels of ``frame`` that fitting never met, with their number of rows."""
-        cells = [
-            F.when(self._is_unseen(name), F.struct(F.lit(name).alias("column_name"), self._value(name).alias("level")))
+        cells = [f"IF({self._is_unseen(name)}, array({literal(name)}, {self._value(name)}), NULL)" for name in self.levels]
+        unseen = frame.selectExpr(f"explode(CAST(array({', '.join(cells)}) AS array<array<string>>)) AS cell").dropna()
+        levels = unseen.selectExpr("cell[0] AS column_name", "cell[1] AS level")
+        return levels.groupBy("column_name", "level").agg(F.count("*").alias("n"))
+
+    def _checked(self, frame: DataFrame) -> DataFrame:
+        if self.unseen != "error" or not self.levels:
+            return frame
+        failures = [
+            f"WHEN {self._is_unseen(name)} THEN raise_error({literal(f'{name} has the unseen level ')} || {self._value(name)})"
             for name in self.levels
         ]
-        unseen = frame.select(F.inline(F.array(*cells).cast("array<struct<column_name: string, level: string>>")))
-        return unseen.dropna().groupBy("column_name", "level").agg(F.count("*").alias("n"))
-
-    def _value(self, name: str) -> Column:
-        return column(name) if self.null_level is None else F.coalesce(column(name), F.lit(self.null_level))
-
-    def _is_unseen(self, name: str) -> Column:
-        value = self._value(name)
-        return value.isNotNull() & ~F.array_contains(string_array(self.levels[name]), value)
-
-    def _checked_value(self, name: str) -> Column:
-        if self.unseen != "error":
-            return self._value(name)
-        message = F.format_string("%s has the unseen level '%s'", F.lit(name), self._value(name))
-        return F.when(self._is_unseen(name), F.raise_error(message)).otherwise(self._value(name))
-
-    def _flag_index(self, name: str) -> Column:
-        levels = self.levels[name]
-        place = F.array_position(string_array(levels), self._checked_value(name)).cast("int")
-        return F.when(place > 0, place - 1).when(place == 0, len(levels) if self.unseen == "catch_all" else None)
+        return frame.where(f"CASE {' '.join(failures)} ELSE true END")
+
+    def _value(self, name: str) -> str:
+        return quoted(name) if self.null_level is None else f"coalesce({quoted(name)}, {literal(self.null_level)})"
+
+    def _place(self, name: str) -> str:
+        """SQL for the value's place among the levels from 1: 0 if unseen, null for a null that is no level."""
+        levels = f"CAST(array({', '.join(map(literal, self.levels[name]))}) AS array<string>)"
+        return f"int(array_position({levels}, {self._value(name)}))"
+
+    def _is_unseen(self, name: str) -> str:
+        return f"{self._place(name)} <=> 0"

@@ -10,11 +10,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column, number, number_columns, quoted, string_columns
-from riskloom.operators.feature_tables import pack
+from riskloom.functions.columns import literal, number_columns, number_sql, quoted, string_columns
+from riskloom.functions.names import feature_of
+from riskloom.operators.feature_tables import label_features, pack
 from riskloom.operators.profiling import missing_counts, summarize_columns
 from riskloom.operators.reshape import melt_levels
 from riskloom.operators.stages import SavedStage
@@ -23,17 +24,13 @@ from riskloom.operators.stages import SavedStage
 BOUNDED_MEAN = "least(greatest(avg(double({})), min({})), max({}))"
 
 
-def replace_columns(frame: DataFrame, replacements: Mapping[str, Column | None]) -> DataFrame:
-    """Swap columns for new values, keeping their place and metadata; ``None`` drops a column."""
+def replace_columns(frame: DataFrame, replacements: Mapping[str, str | None]) -> DataFrame:
+    """Swap columns for SQL values, keeping their place and their feature name; ``None`` drops a column."""
     if unknown := sorted(set(replacements) - set(frame.columns)):
         raise ValueError(f"The table lacks these columns: {unknown}")
-    columns = []
-    for field in frame.schema:
-        if field.name not in replacements:
-            columns.append(quoted(field.name))
-        elif replacements[field.name] is not None:
-            columns.append(replacements[field.name].alias(field.name, metadata=field.metadata or None))
-    return frame.select(*columns)
+    kept = [field for field in frame.schema if replacements.get(field.name, "") is not None]
+    replaced = frame.selectExpr(*(f"{replacements.get(f.name, quoted(f.name))} AS {quoted(f.name)}" for f in kept))
+    return label_features(replaced, {field.name: feature_of(field) for field in kept})
 
 
 @dataclass(eq=False)
@@ -81,7 +78,7 @@ class ModeImputerModel(SavedStage, Model):
     modes: dict[str, str]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        fills = {name: F.coalesce(column(name), F.lit(mode)) for name, mode in self.modes.items()}
+        fills = {name: f"coalesce({quoted(name)}, {literal(mode)})" for name, mode in self.modes.items()}
         return replace_columns(dataset, fills)
 
 
@@ -109,9 +106,10 @@ class MeanImputerModel(SavedStage, Model):
     keep_empty: bool = False
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        empty = F.lit(None).cast("double") if self.keep_empty else None
+        empty = "double(NULL)" if self.keep_empty else None
         fills = {
-            name: empty if mean is None else F.coalesce(number(name), F.lit(mean)) for name, mean in self.means.items()
+            name: empty if mean is None else f"coalesce({number_sql(name)}, {literal(mean)})"
+            for name, mean in self.means.items()
         }
         return replace_columns(dataset, fills)
 
@@ -138,7 +136,7 @@ class RangeScalerModel(SavedStage, Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scaled = {
-            name: F.lit(None).cast("double") if low is None else (number(name) - low) / (high - low or 1.0)
+            name: "double(NULL)" if low is None else f"({number_sql(name)} - {literal(low)}) / {literal(high - low or 1)}"
             for name, (low, high) in self.bounds.items()
         }
         return replace_columns(dataset, scaled)

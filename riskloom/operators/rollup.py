@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column, number_columns, number_sql, quoted, string_columns
-from riskloom.functions.names import named_features
+from riskloom.functions.columns import literal, number_columns, number_sql, quoted, string_columns
+from riskloom.operators.feature_tables import Definitions, aggregate_features
 from riskloom.operators.levels import Levels, find_levels, level_pairs
 
 # Missing values are skipped. With nothing left, the sum is 0 and the others are null.
@@ -24,8 +24,6 @@ STATISTICS = {
     "max": "max({})",
 }
 
-Features = list[tuple[str, Column]]
-
 
 def rollup(
     frame: DataFrame,
@@ -45,9 +43,9 @@ def rollup(
     skipped = {key, *exclude}
     numbers = number_columns(frame, skipped)
     pairs = level_pairs(find_levels(frame, string_columns(frame, skipped)) if levels is None else levels)
-    features = _statistics(numbers, statistics, name_pattern)
-    features += [(f"count_{name}_{level}", _count_level(name, level)) for name, level in pairs]
-    return _aggregate(usable_rows(frame, [key], numbers), key, prefix, features)
+    counts = [(f"count_{name}_{level}", _count_level(name, level)) for name, level in pairs]
+    features = _statistics(numbers, statistics, name_pattern) + counts
+    return aggregate_features(_usable_rows(frame, [key], numbers), key, with_prefix(prefix, features))
 
 
 def two_level_rollup(
@@ -60,15 +58,32 @@ def two_level_rollup(
     """
     numbers = number_columns(frame, {key, via})
     pairs = level_pairs(find_levels(frame, string_columns(frame, {key, via})) if levels is None else levels)
-    inner = [value.alias(name) for name, value in _statistics(numbers)]
-    per_pair = usable_rows(frame, [key, via], numbers).groupBy(key, via).agg(*inner, *level_counts(pairs))
-    counts = [(count_feature(*pair), F.sum(level_column(position))) for position, pair in enumerate(pairs)]
-    return _aggregate(per_pair, key, prefix, pair_statistics(numbers) + counts)
+    per_pair = lower_level(frame, [key, via], numbers, _statistics(numbers), pairs)
+    counts = [(count_feature(*pair), f"sum({level_column(position)})") for position, pair in enumerate(pairs)]
+    return aggregate_features(per_pair, key, with_prefix(prefix, upper_statistics(numbers) + counts))
+
+
+def lower_level(
+    frame: DataFrame,
+    keys: Sequence[str],
+    numbers: Sequence[str],
+    aggregates: Definitions,
+    pairs: Sequence[tuple[str, str]],
+) -> DataFrame:
+    """Per ``keys``, the given aggregates of ``numbers`` and a ``level_column`` for each (column, level)."""
+    counts = [(level_column(position), _count_level(*pair)) for position, pair in enumerate(pairs)]
+    columns = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in [*aggregates, *counts]]
+    return _usable_rows(frame, keys, numbers).groupBy(*map(quoted, keys)).agg(*columns)
 
 
-def pair_statistics(numbers: Sequence[str]) -> Features:
-    """The upper level of a two-level roll-up: aggregates of its ``<column>_<statistic>`` columns."""
-    return _statistics([f"{name}_{statistic}" for name in numbers for statistic in STATISTICS])
+def upper_statistics(numbers: Sequence[str]) -> list[tuple[str, str]]:
+    """The upper level of a two-level roll-up: every statistic of every ``<column>_<statistic>``."""
+    return _statistics([name for name, _ in _statistics(numbers)])
+
+
+def level_column(position: int) -> str:
+    """The name under which intermediate tables hold the count of a level."""
+    return f"_level_{position}"
 
 
 def count_feature(name: str, level: str) -> str:
@@ -76,38 +91,27 @@ def count_feature(name: str, level: str) -> str:
     return f"count_count_{name}_{level}"
 
 
-def usable_rows(frame: DataFrame, keys: Sequence[str], numbers: Collection[str]) -> DataFrame:
-    """The rows whose keys are known, with ``numbers`` as doubles that are null where missing."""
+def with_prefix(prefix: str, features: Definitions) -> Definitions:
+    """The features with ``prefix`` before each name."""
+    return [(prefix + name, sql) for name, sql in features]
+
+
+def _usable_rows(frame: DataFrame, keys: Sequence[str], numbers: Collection[str]) -> DataFrame:
     keyed = frame.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
     return keyed.selectExpr(
         *(f"{number_sql(name)} AS {quoted(name)}" if name in numbers else quoted(name) for name in frame.columns)
     )
 
 
-def level_column(position: int) -> str:
-    """The name under which intermediate tables hold the count of a level."""
-    return f"level_{position}"
-
-
-def level_counts(pairs: Sequence[tuple[str, str]]) -> list[Column]:
-    """Aggregates that count the rows of each (column, level), named by position."""
-    return [_count_level(name, level).alias(level_column(position)) for position, (name, level) in enumerate(pairs)]
-
-
-def _count_level(name: str, level: str) -> Column:
-    return F.count_if(F.equal_null(column(name), F.lit(level)))
+def _count_level(name: str, level: str) -> str:
+    return f"count_if({quoted(name)} <=> {literal(level)})"
 
 
 def _statistics(
     columns: Sequence[str], statistics: Sequence[str] = tuple(STATISTICS), name_pattern: str = "{column}_{statistic}"
-) -> Features:
+) -> list[tuple[str, str]]:
     return [
-        (name_pattern.format(column=name, statistic=statistic), F.expr(STATISTICS[statistic].format(quoted(name))))
+        (name_pattern.format(column=name, statistic=statistic), STATISTICS[statistic].format(quoted(name)))
         for name in columns
         for statistic in statistics
     ]
-
-
-def _aggregate(frame: DataFrame, key: str, prefix: str, features: Features) -> DataFrame:
-    prefixed = [(prefix + name, value) for name, value in features]
-    return frame.groupBy(key).agg(*named_features(prefixed, reserved=[key]))

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import number_columns, quoted, string_columns
-from riskloom.functions.names import named_features
 from riskloom.jobs import job
-from riskloom.operators.feature_tables import pack, to_long
+from riskloom.operators.feature_tables import aggregate_features, pack, project_features, to_long
 from riskloom.operators.levels import find_levels, level_pairs
-from riskloom.operators.rollup import count_feature, level_column, level_counts, pair_statistics, usable_rows
+from riskloom.operators.rollup import count_feature, level_column, lower_level, upper_statistics, with_prefix
 from riskloom.operators.small_tables import small_table
 from riskloom.plans.history import PREFIXES
 from riskloom.sources.schemas import APPLICANT, LOAN, SCHEMAS
@@ -21,7 +20,7 @@ from riskloom.sources.versions import KeyedTable, VersionLog
 LAST_DELIVERY = "last_delivery"
 
 # What a delivery stores per loan and number column, and how a loan's statistics follow from all of those.
-_TOTALS = {"count": "count({})", "sum": "sum({})", "min": "min({})", "max": "max({})"}
+_TOTALS = ("count", "sum", "min", "max")
 _STATISTICS_FROM_TOTALS = {
     "mean": "try_divide(sum({sum}), sum({count}))",
     "sum": "coalesce(sum({sum}), 0D)",
@@ -74,34 +73,28 @@ class IncrementalRollup:
         """The wide roll-up of all merged rows, with the ``last_delivery`` that touched each key."""
         pairs = self._level_pairs(self.features.version())
         stored = self.features.read()
-        counts = [
-            (self.prefix + count_feature(*pair), F.expr(f"coalesce({level_column(position)}, 0L)"))
-            for position, pair in enumerate(pairs)
-        ]
+        counts = [(count_feature(*pair), f"coalesce({level_column(at)}, 0L)") for at, pair in enumerate(pairs)]
         others = stored.drop(*map(level_column, range(len(pairs)))).columns
-        return stored.select(*map(quoted, others), *named_features(counts, reserved=others))
+        return project_features(stored, others, with_prefix(self.prefix, counts))
 
     def _level_pairs(self, delivery: int | None) -> list[tuple[str, str]]:
         listed = [] if delivery is None else sorted(self.levels.read([delivery]).collect())
         return [(row.column_name, row.level) for row in listed]
 
     def _loan_totals(self, rows: DataFrame, numbers: Sequence[str], pairs: Sequence[tuple[str, str]]) -> DataFrame:
-        totals = [
-            F.expr(sql.format(quoted(name))).alias(f"{name}_{total}") for name in numbers for total, sql in _TOTALS.items()
-        ]
-        keys = [self.key, self.via]
-        return usable_rows(rows, keys, numbers).groupBy(*keys).agg(*totals, *level_counts(pairs))
+        totals = [(f"{name}_{total}", f"{total}({quoted(name)})") for name in numbers for total in _TOTALS]
+        return lower_level(rows, [self.key, self.via], numbers, totals, pairs)
 
     def _key_features(self, totals: DataFrame, numbers: Sequence[str], n_levels: int) -> DataFrame:
         statistics = [
-            F.expr(sql.format(**{total: quoted(f"{name}_{total}") for total in _TOTALS})).alias(f"{name}_{statistic}")
+            (f"{name}_{statistic}", sql.format(**{total: quoted(f"{name}_{total}") for total in _TOTALS}))
             for name in numbers
             for statistic, sql in _STATISTICS_FROM_TOTALS.items()
         ]
-        counts = [F.sum(name).alias(name) for name in map(level_column, range(n_levels))]
-        per_loan = totals.groupBy(self.key, self.via).agg(*statistics, *counts)
-        features = [(self.prefix + name, value) for name, value in pair_statistics(numbers)]
-        return per_loan.groupBy(self.key).agg(*named_features(features), *counts)
+        counts = [(name, f"sum({name})") for name in map(level_column, range(n_levels))]
+        merged = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in statistics + counts]
+        features = with_prefix(self.prefix, upper_statistics(numbers))
+        return aggregate_features(totals.groupBy(self.key, self.via).agg(*merged), self.key, [*features, *counts])
 
 
 @job
