@@ -129,12 +129,13 @@ class Logistic(_VectorLearner):
     """Logistic regression on gap-free features.
 
     It minimizes the summed log loss plus ``penalty`` times half the squared weights; the intercept
-    is free.
+    is free. Fitting stops when an iteration gains less than ``tolerance`` on that sum. A tolerance on the
+    mean loss would stop ever earlier as tables grow, before the weights of rare levels have settled.
     """
 
     penalty: float = 1.0
     max_iterations: int = 1000
-    tolerance: float = 1e-10
+    tolerance: float = 5e-5
 
     def _estimator(self, data: TrainingSet) -> Estimator:
         return LogisticRegression(
@@ -143,7 +144,7 @@ class Logistic(_VectorLearner):
             regParam=self.penalty / data.n_rows,
             standardization=False,
             maxIter=self.max_iterations,
-            tol=self.tolerance,
+            tol=self.tolerance / data.n_rows,
         )
 
 

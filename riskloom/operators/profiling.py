@@ -115,10 +115,10 @@ def exact_distinct(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approximate_distinct(frame: DataFrame) -> DataFrame:
     """Every column's number of values and a HyperLogLog estimate of the distinct ones."""
     # Hashing first lets one sketch take every type, and makes the empty string count as a value.
-    sketch = f"hll_sketch_agg(IF({{}} IS NULL, NULL, xxhash64({{}})), {SKETCH_BITS})"
-    return summarize_columns(
-        frame, frame.columns, n_values="count({})", estimate=f"least(hll_sketch_estimate({sketch}), count({{}}))"
-    )
+    hashes = [f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, frame.columns)]
+    estimate = f"least(hll_sketch_estimate(hll_sketch_agg({{}}, {SKETCH_BITS})), count({{}}))"
+    hashed = nan_to_null(frame).selectExpr(*hashes)
+    return summarize_columns(hashed, frame.columns, n_values="count({})", estimate=estimate)
 
 
 def level_shares(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

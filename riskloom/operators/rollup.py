@@ -16,12 +16,13 @@ from riskloom.functions.columns import literal, number_columns, number_sql, quot
 from riskloom.operators.feature_tables import Definitions, aggregate_features
 from riskloom.operators.levels import Levels, find_levels, level_pairs
 
-# Missing values are skipped. With nothing left, the sum is 0 and the others are null.
+# Missing values are skipped. With nothing left, the sum is 0 and the others are null. The mean is
+# spelled out so that it shares the sum's buffer, which takes a fifth off every shuffled row.
 STATISTICS = {
-    "mean": "avg({})",
-    "sum": "coalesce(sum({}), 0D)",
-    "min": "min({})",
-    "max": "max({})",
+    "mean": "try_divide(sum({0}), count({0}))",
+    "sum": "coalesce(sum({0}), 0D)",
+    "min": "min({0})",
+    "max": "max({0})",
 }
 
 

@@ -33,6 +33,9 @@ BUREAU_ONLY = ("bureau",)
 ALL_HISTORIES = ("bureau", *PREFIXES)
 HISTORY_PREFIXES = (BUREAU_PREFIX, *PREFIXES.values())
 
+# Keeping a dictionary for each of hundreds of double columns doubles the time to write them.
+_PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
+
 
 def build_dataset(
     spark: SparkSession, data_dir: str, histories: Sequence[str] = ALL_HISTORIES, seed: int = SEED
@@ -88,7 +91,7 @@ def modeling_dataset(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     map_concurrently(spark, partial(require_declared_columns, spark, data_dir), SOURCE_SCHEMAS)
     wide = unpack(build_dataset(spark, data_dir, seed=seed))
-    stored = write_table(wide, job_folder(spark, "dataset", output_dir), DATASET_TABLE, partition_by=[SPLIT])
+    stored = write_table(wide, job_folder(spark, "dataset", output_dir), DATASET_TABLE, [SPLIT], _PLAIN_ENCODING)
     return to_long(pack(stored, NOT_FEATURES)).select(APPLICANT, "feature", SPLIT, TARGET, "value")
 
 

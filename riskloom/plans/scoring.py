@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import run_together
 from riskloom.functions.columns import number
 from riskloom.jobs import job
 from riskloom.models.calibration import SigmoidCalibrator
@@ -44,15 +45,21 @@ def publish_scores(scores: DataFrame, folder: str, fitted_on_dev: bool = False)
     measured = in_splits(stored, TRAIN, DEV)
     if fitted_on_dev:
         measured = measured.withColumn(SPLIT, F.lit(f"{TRAIN}+{DEV}"))
-    write_report(exact_auc(measured, PROBABILITY, TARGET, [SPLIT]), folder, "metrics")
-    write_submission(in_splits(stored, SCORE), folder)
+    run_together(
+        scores.sparkSession,
+        lambda: write_report(exact_auc(measured, PROBABILITY, TARGET, [SPLIT]), folder, "metrics"),
+        lambda: write_submission(in_splits(stored, SCORE), folder),
+    )
     return stored
 
 
 def publish_model(model: PipelineModel, table: DataFrame, folder: str, fitted_on_dev: bool = False) -> DataFrame:
     """Save a ``model`` and publish its scores for all applicants of ``table``."""
-    write_model(model, folder)
-    return publish_scores(score_applicants(model, table), folder, fitted_on_dev)
+    scores = score_applicants(model, table)
+    _, stored = run_together(
+        table.sparkSession, lambda: write_model(model, folder), lambda: publish_scores(scores, folder, fitted_on_dev)
+    )
+    return stored
 
 
 @job

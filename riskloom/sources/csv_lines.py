@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
+from pyspark.sql.types import IntegralType, NumericType, StructType
+
+from riskloom.functions.columns import string_array
 
 REASON = "reason"
 
@@ -27,26 +29,29 @@ def judge_lines(lines: DataFrame, text: str, schema: StructType, key: str) -> Da
     Header lines are skipped. A line is bad if its quoting is broken, it has the wrong number of
     fields, its ``key`` is missing, or a number field holds anything but a finite decimal number.
     """
-    line = F.col(text)
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), _unquote)
-    split = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), with_quotes)
-    # Exploding a one-element array stops later filters from repeating the split for every field.
-    records = lines.where(line != ",".join(schema.names)).withColumn("_fields", F.explode(F.array(split)))
-
-    fields = F.col("_fields")
-    texts = {name: _without_missing(F.get(fields, position)) for position, name in enumerate(schema.names)}
-    numbers = {field.name: _to_number(field) for field in schema if isinstance(field.dataType, NumericType)}
-
+    line, fields = F.col(text), F.col("_fields")
+    # Exploding a one-element array stops later filters from repeating the work behind a column.
+    records = lines.where(line != ",".join(schema.names)).withColumn("_fields", F.explode(F.array(_split(line))))
     reason = (
         F.when(fields.isNull(), "broken quoting")
         .when(line == "", "empty line")
         .when(F.size(fields) < len(schema), "too few fields")
         .when(F.size(fields) > len(schema), "too many fields")
-        .when(F.col(key).isNull(), f"missing {key}")
+        .when(fields[schema.names.index(key)].isNull(), f"missing {key}")
+        .otherwise(F.concat(F.lit("bad number in "), _first_bad_number(fields, schema)))
     )
-    for name, value in numbers.items():
-        reason = reason.when(F.col(name).isNotNull() & value.isNull(), f"bad number in {name}")
-    return records.withColumns(texts).withColumns({**numbers, REASON: reason}).drop("_fields")
+    typed = {
+        field.name: F.expr(f"try_cast(get(_fields, {position}) AS {field.dataType.simpleString()})")
+        for position, field in enumerate(schema)
+    }
+    return records.withColumn(REASON, F.explode(F.array(reason))).withColumns(typed).drop("_fields")
+
+
+def _split(line: Column) -> Column:
+    """The line's fields, null where one is missing; null as a whole if the quoting is broken."""
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.transform(raw, _unquote))
+    return F.transform(fields, lambda field: F.when(~field.isin(_MISSING_TOKENS), field))
 
 
 def _unquote(field: Column) -> Column:
@@ -54,13 +59,22 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def _without_missing(field: Column) -> Column:
-    return F.when(~field.isin(_MISSING_TOKENS), field)
+def _first_bad_number(fields: Column, schema: StructType) -> Column:
+    """The name of the first number column whose field is filled with something else, or null."""
+    numbers = {place: field.dataType for place, field in enumerate(schema) if isinstance(field.dataType, NumericType)}
+
+    def is_bad(_name: Column, position: Column) -> Column:
+        verdict = F.lit(False)
+        for kind in dict.fromkeys(numbers.values()):
+            has_kind = position.isin([place for place, own in numbers.items() if own == kind])
+            verdict = F.when(has_kind, ~_is_number(fields[position], kind)).otherwise(verdict)
+        return fields[position].isNotNull() & verdict
+
+    return F.get(F.filter(string_array(schema.names), is_bad), 0)
 
 
-def _to_number(field: StructField) -> Column:
-    text = F.col(field.name)
-    value = text.try_cast(field.dataType)
-    if isinstance(field.dataType, IntegralType):
-        return F.when(text.rlike(_INTEGER), value)
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
+def _is_number(text: Column, kind: NumericType) -> Column:
+    value = text.try_cast(kind)
+    if isinstance(kind, IntegralType):
+        return text.rlike(_INTEGER) & value.isNotNull()
+    return text.rlike(_DECIMAL) & F.coalesce(F.abs(value) < float("inf"), F.lit(False))

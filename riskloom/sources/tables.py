@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.columns import quoted
 from riskloom.operators.checks import DataQualityError
 from riskloom.operators.reshape import stack
 from riskloom.sources.schemas import APPLICATION_TABLES, SCHEMAS, SOURCE_SCHEMAS
@@ -54,11 +53,14 @@ def require_declared_columns(spark: SparkSession, data_dir: str, name: str) -> N
         raise DataQualityError(f"{name} lacks the declared columns {absent}")
 
 
-def write_table(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Store a job's table under ``name`` in its folder, replacing an earlier run's, and read it back."""
     path = f"{folder}/{name}"
-    frame.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*map(quoted, frame.columns))
+    writer = frame.write.options(partitionOverwriteMode="static", **(options or {}))
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def write_report(frame: DataFrame, folder: str, name: str) -> DataFrame:
