@@ -11,8 +11,12 @@ import re
 from collections import Counter
 from collections.abc import Collection, Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from riskloom.functions.columns import quoted
+
 FEATURE_METADATA_KEY = "feature"
 
 
@@ -37,6 +41,13 @@ def safe_names(features: Sequence[str], reserved: Collection[str] = ()) -> list[
     return names
 
 
+def feature_column(sql: str, name: str, feature: str) -> Column:
+    """A column called ``name`` that remembers its feature, also when it is stored as Parquet."""
+    if name == feature:
+        return F.expr(f"{sql} AS {quoted(name)}")
+    return F.expr(sql).alias(name, metadata={FEATURE_METADATA_KEY: feature})
+
+
 def feature_of(field: StructField) -> str:
     """The feature that a column holds, under its name from before sanitizing."""
     return field.metadata.get(FEATURE_METADATA_KEY, field.name)

@@ -6,6 +6,7 @@ import sys
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -28,12 +29,17 @@ MISSING = -sys.float_info.max
 
 @dataclass(eq=False)
 class Vectorizer(SavedStage, Transformer):
-    """Adds the MLlib ``vector`` of the named features, wherever they stand in the packed table."""
+    """Adds the MLlib ``vector`` of the named features, wherever they stand in the packed table.
+
+    Gaps become ``missing``; without that stand-in they are an error.
+    """
 
     features: Sequence[str]
+    missing: float | None = MISSING
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        filled = F.transform(feature_values(dataset, self.features), lambda value: F.coalesce(value, F.lit(MISSING)))
+        gap = F.raise_error("This model needs its gaps filled first.") if self.missing is None else F.lit(self.missing)
+        filled = F.transform(feature_values(dataset, self.features), lambda value: F.coalesce(value, gap))
         return dataset.withColumn(VECTOR, array_to_vector(filled))
 
 
@@ -44,16 +50,18 @@ def keep_probability(scored: DataFrame) -> DataFrame:
 
 
 class _VectorLearner(Learner):
+    _missing: ClassVar[float | None] = MISSING
+
     @abstractmethod
     def _estimator(self, data: TrainingSet) -> Estimator:
         """The MLlib estimator for these settings."""
 
     def _as_input(self, labelled: DataFrame) -> DataFrame:
-        return Vectorizer(feature_names(labelled)).transform(labelled).select(LABEL, VECTOR)
+        return Vectorizer(feature_names(labelled), self._missing).transform(labelled).select(LABEL, VECTOR)
 
     def train(self, data: TrainingSet) -> PipelineModel:
         fitted = self._estimator(data).fit(data.rows)
-        return PipelineModel([Vectorizer(data.features), fitted, FunctionStage.of(keep_probability)])
+        return PipelineModel([Vectorizer(data.features, self._missing), fitted, FunctionStage.of(keep_probability)])
 
 
 @dataclass(frozen=True)
@@ -137,6 +145,8 @@ class Logistic(_VectorLearner):
     max_iterations: int = 1000
     tolerance: float = 5e-5
 
+    _missing = None
+
     def _estimator(self, data: TrainingSet) -> Estimator:
         return LogisticRegression(
             featuresCol=VECTOR,

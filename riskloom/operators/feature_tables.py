@@ -8,14 +8,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from riskloom.functions.columns import number_sql, quoted, string_array
-from riskloom.functions.names import FEATURE_METADATA_KEY, feature_of, safe_names
+from riskloom.functions.columns import column, number_sql, quoted, string_array
+from riskloom.functions.names import feature_column, feature_of, safe_names
 from riskloom.operators.joins import join_all
 from riskloom.operators.reshape import stack
 
@@ -28,23 +27,12 @@ Definitions = Sequence[tuple[str, str]]
 
 def project_features(frame: DataFrame, keep: Sequence[str], features: Definitions) -> DataFrame:
     """A wide table of the ``keep`` columns and then the features, under safe and unique column names."""
-    expressions, names = _safely_named(features, keep)
-    return label_features(frame.selectExpr(*map(quoted, keep), *expressions), names)
+    return frame.select(*map(column, keep), *_safely_named(features, keep))
 
 
 def aggregate_features(frame: DataFrame, key: str, features: Definitions) -> DataFrame:
     """The same for features that are aggregates: a wide table with one row per ``key``."""
-    expressions, names = _safely_named(features, [key])
-    return label_features(frame.groupBy(quoted(key)).agg(*map(F.expr, expressions)), names)
-
-
-def label_features(wide: DataFrame, features: Mapping[str, str]) -> DataFrame:
-    """Note in the metadata of the listed columns which feature they hold, if it has another name."""
-    notes = {name: {FEATURE_METADATA_KEY: feature} for name, feature in features.items() if name != feature}
-    if not notes:
-        return wide
-    fields = [StructField(f.name, f.dataType, f.nullable, notes.get(f.name, f.metadata)) for f in wide.schema]
-    return wide.to(StructType(fields))
+    return frame.groupBy(column(key)).agg(*_safely_named(features, [key]))
 
 
 def feature_names(packed: DataFrame) -> list[str]:
@@ -125,10 +113,9 @@ def join_features(tables: Sequence[DataFrame], key: str, how: str) -> DataFrame:
     return with_features(joined, values, [name for own in names for name in own]).drop(*parts)
 
 
-def _safely_named(features: Definitions, reserved: Sequence[str]) -> tuple[list[str], dict[str, str]]:
-    names = [name for name, _ in features]
-    columns = safe_names(names, reserved)
-    return [f"{sql} AS {quoted(column)}" for column, (_, sql) in zip(columns, features)], dict(zip(columns, names))
+def _safely_named(features: Definitions, reserved: Sequence[str]) -> list[Column]:
+    names = safe_names([feature for feature, _ in features], reserved)
+    return [feature_column(sql, name, feature) for name, (feature, sql) in zip(names, features)]
 
 
 def _array_of(expressions: Sequence[str]) -> Column:

@@ -13,13 +13,15 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import literal, number_columns, number_sql, quoted, string_columns
-from riskloom.functions.names import feature_of
-from riskloom.operators.feature_tables import label_features, pack
+from riskloom.functions.columns import FLOATING_TYPES, literal, number_columns, number_sql, quoted, string_columns
+from riskloom.functions.names import feature_column, feature_of
+from riskloom.operators.feature_tables import pack
 from riskloom.operators.profiling import missing_counts, summarize_columns
 from riskloom.operators.reshape import melt_levels
 from riskloom.operators.stages import SavedStage
 
+MISSING_SUFFIX = "_is_null"
+
 # Rounding can put the mean of a constant just beside it, which scaling would blow up into a range.
 BOUNDED_MEAN = "least(greatest(avg(double({})), min({})), max({}))"
 
@@ -29,8 +31,14 @@ def replace_columns(frame: DataFrame, replacements: Mapping[str, str | None]) ->
     if unknown := sorted(set(replacements) - set(frame.columns)):
         raise ValueError(f"The table lacks these columns: {unknown}")
     kept = [field for field in frame.schema if replacements.get(field.name, "") is not None]
-    replaced = frame.selectExpr(*(f"{replacements.get(f.name, quoted(f.name))} AS {quoted(f.name)}" for f in kept))
-    return label_features(replaced, {field.name: feature_of(field) for field in kept})
+    return frame.select(*(feature_column(replacements.get(f.name, quoted(f.name)), f.name, feature_of(f)) for f in kept))
+
+
+def with_missing_flags(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_is_null`` for each column, to keep the news of a gap that is about to be filled."""
+    kinds = dict(frame.dtypes)
+    values = {name: number_sql(name) if kinds[name] in FLOATING_TYPES else quoted(name) for name in columns}
+    return frame.selectExpr("*", *(f"{sql} IS NULL AS {quoted(name + MISSING_SUFFIX)}" for name, sql in values.items()))
 
 
 @dataclass(eq=False)

@@ -10,6 +10,7 @@ from riskloom.functions.statistics import pearson_p_value
 from riskloom.jobs import job
 from riskloom.operators.correlation import correlate_features, correlate_levels, correlate_pairs, rank_by_strength
 from riskloom.operators.feature_tables import pack
+from riskloom.operators.preparation import with_missing_flags
 from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.tables import read_labelled
 
@@ -43,6 +44,15 @@ def level_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlate_levels(labelled, string_columns(labelled), TARGET).withColumnRenamed("label_rate", "default_rate")
 
 
+@job
+def gap_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the gaps of each number column with default, to see which ones filling would hide."""
+    labelled = read_labelled(spark, data_dir)
+    numbers = number_columns(labelled, [APPLICANT, TARGET])
+    flags = with_missing_flags(labelled.select(TARGET, *numbers), numbers).drop(*numbers)
+    return rank_by_strength(correlate_features(pack(flags, [TARGET]), TARGET).where("r IS NOT NULL"))
+
+
 @job
 def pearson_test(spark: SparkSession, data_dir: str, against: str = "ext_source_1") -> DataFrame:
     """Test which number columns are significantly correlated with a sparse one, and could predict it."""

@@ -29,3 +29,12 @@ FROM (
 )
 GROUP BY column_name, level
 """
+
+GAP_DEFAULT_CORRELATIONS = f"""
+SELECT *, (row_number() OVER (ORDER BY round(abs(r), 9) DESC, feature))::INTEGER AS rank
+FROM (
+    SELECT column_name || '_is_null' AS feature, count(*) AS n, {correlation("(value IS NULL)::INTEGER", "target")} AS r
+    FROM {number_cells("application_train", FORM_NUMBERS, "target")} GROUP BY column_name
+)
+WHERE r IS NOT NULL
+"""

@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import run_together
 from riskloom.functions.columns import number
 from riskloom.jobs import job
-from riskloom.models.calibration import SigmoidCalibrator
+from riskloom.models.calibration import SigmoidCalibrator, SigmoidCalibratorModel
+from riskloom.models.classifiers import Vectorizer
 from riskloom.models.learner import PROBABILITY, Learner
+from riskloom.operators.dense_input import DenseScalerModel
 from riskloom.operators.metrics import exact_auc
 from riskloom.operators.sampling import DEV, SCORE, SPLIT, TRAIN
-from riskloom.sources.artifacts import write_model
+from riskloom.plans.dataset import model_input
+from riskloom.sources.artifacts import read_model, write_model
 from riskloom.sources.csv_files import read_submission, write_submission
 from riskloom.sources.schemas import APPLICANT, TARGET
-from riskloom.sources.tables import read_applicants, write_report, write_table
+from riskloom.sources.tables import read_applicants, read_unlabelled, write_report, write_table
 from riskloom.workspace import job_folder
 
+SCORES = "scores"
+
 
 def in_splits(table: DataFrame, *splits: str) -> DataFrame:
     """The rows of the given splits."""
@@ -41,7 +46,7 @@ def publish_scores(scores: DataFrame, folder: str, fitted_on_dev: bool = False)
     The metrics are the ROC AUC on train and on dev, or on both together once dev has been fitted on.
     The test split is left unmeasured, for a final look.
     """
-    stored = write_table(scores, folder, "scores")
+    stored = write_table(scores, folder, SCORES)
     measured = in_splits(stored, TRAIN, DEV)
     if fitted_on_dev:
         measured = measured.withColumn(SPLIT, F.lit(f"{TRAIN}+{DEV}"))
@@ -62,6 +67,27 @@ def publish_model(model: PipelineModel, table: DataFrame, folder: str, fitted_on
     return stored
 
 
+@job
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None, dataset_dir: str | None = None
+) -> DataFrame:
+    """Score the unlabelled applicants with the model that another job saved, and write the submission.
+
+    A model of the application form reads the applications themselves; any other gets the feature table.
+    """
+    model = read_model(model_dir)
+    if isinstance(model.stages[0], (Vectorizer, DenseScalerModel)):
+        applicants = in_splits(model_input(spark, data_dir, dataset_dir), SCORE)
+    else:
+        applicants = read_unlabelled(spark, data_dir)
+    last = model.stages[-1]
+    output = last.output if isinstance(last, SigmoidCalibratorModel) else PROBABILITY
+    folder = job_folder(spark, "scoring", output_dir)
+    scores = write_table(model.transform(applicants).select(APPLICANT, F.col(output).alias(PROBABILITY)), folder, SCORES)
+    write_submission(scores, folder)
+    return scores
+
+
 @job
 def blend_score_files(
     spark: SparkSession, first_file: str, second_file: str, output_dir: str | None = None
@@ -69,7 +95,7 @@ def blend_score_files(
     """Average two submission files into a third, for the applicants who are in both."""
     both = read_submission(spark, first_file, "score_a").join(read_submission(spark, second_file, "score_b"), APPLICANT)
     folder = job_folder(spark, "blend", output_dir)
-    blend = write_table(both.withColumn(TARGET, F.expr("(score_a + score_b) / 2")), folder, "scores")
+    blend = write_table(both.withColumn(TARGET, F.expr("(score_a + score_b) / 2")), folder, SCORES)
     write_submission(blend, folder, TARGET)
     return blend
 

@@ -14,6 +14,7 @@ from riskloom.operators.sampling import (
     SPLIT,
     TEST,
     TRAIN,
+    holdout,
     oversample_positives,
     stratified_fold,
     train_dev_test,
@@ -51,6 +52,13 @@ def split_and_save_applications(
     return saved.select(APPLICANT, TARGET, SPLIT)
 
 
+@job
+def holdout_split(spark: SparkSession, data_dir: str, share: float = 0.2, seed: int = SEED) -> DataFrame:
+    """Hold out an exact share of the labelled applicants. At a fifth, these are the test split."""
+    labelled = read_labelled(spark, data_dir)
+    return labelled.select(APPLICANT, TARGET, holdout(labelled, APPLICANT, share, seed).alias("held_out"))
+
+
 @job
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Assign the labelled applicants to cross-validation folds that share one default rate."""

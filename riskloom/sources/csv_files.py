@@ -28,11 +28,12 @@ def read_csv(
     multiline: bool = True,
     check_header: bool = True,
 ) -> DataFrame:
-    """Read a file or a folder of files. Empty fields and NaN numbers are null.
+    """Read a file or a folder of files. Empty fields and the number ``NaN`` are null.
 
     A malformed record, or a header that differs from ``schema`` in more than case, fails the read.
     Without a schema the types are inferred in an extra pass. Spark cannot split a file whose fields
-    may hold line breaks, so turn ``multiline`` off for very large files that have none.
+    may hold line breaks, so turn ``multiline`` off for very large files that have none. In a file with
+    Windows line ends, Spark reads those inside a field as plain line feeds.
     """
     reader = spark.read.options(
         **DIALECT, encoding=encoding, multiLine=multiline, enforceSchema=not check_header, mode="FAILFAST"

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from riskloom.operators.small_tables import small_table
 from riskloom.session import build_session
 from tests.support import copy_data, damage
 
@@ -42,3 +43,9 @@ def damaged_data_dir(small_data_dir, tmp_path_factory):
 @pytest.fixture(params=["data_dir", "damaged_data_dir"])
 def any_data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def table(spark):
+    """Build a small table as ``table("a int, b string", (1, "x"), ...)``."""
+    return lambda schema, *rows: small_table(spark, rows, schema)

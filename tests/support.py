@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from riskloom.sources.schemas import SCHEMAS
 
+NAN = float("nan")
+
 # The columns that are never null, and the tables whose first column is unique.
 ALWAYS_FILLED = {"target", "months_balance", "file_name", "line_text", "table_name", "column_name"}
 KEYED_TABLES = {
@@ -77,7 +79,7 @@ def damage(name: str, table: pa.Table) -> pa.Table:
     for position, field in enumerate(table.schema):
         values = table[field.name].to_pylist()
         if position and field.name not in ALWAYS_FILLED:
-            odd = {"string": [None, None, *AWKWARD_LEVELS], "double": [None, float("nan")]}.get(str(field.type), [None])
+            odd = {"string": [None, None, *AWKWARD_LEVELS], "double": [None, NAN]}.get(str(field.type), [None])
             values = [odd[random.integers(len(odd))] if random.random() < 0.06 else value for value in values]
         columns[field.name] = pa.array(values, field.type)
     if name == "application_train":
@@ -92,5 +94,19 @@ def pair_auc(labels, scores) -> float:
     return float(np.mean((1 + np.sign(scores[labels == 1][:, None] - scores[labels == 0][None, :])) / 2))
 
 
+def newton_logistic(x: np.ndarray, y: np.ndarray, penalty: float) -> Callable[[np.ndarray], np.ndarray]:
+    """Logistic regression with a free intercept by damped Newton steps, as a function to probabilities."""
+    design = np.column_stack([x, np.ones(len(x))])
+    ridge, weights = np.diag([penalty] * x.shape[1] + [0]), np.zeros(design.shape[1])
+
+    def predict(points: np.ndarray) -> np.ndarray:
+        return np.exp(-np.logaddexp(0, -(points @ weights[:-1] + weights[-1])))
+
+    for _ in range(150):
+        p = predict(x)
+        weights -= np.linalg.solve(design.T * (p * (1 - p)) @ design + ridge, design.T @ (p - y) + ridge @ weights) / 3
+    return predict
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()

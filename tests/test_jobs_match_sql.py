@@ -66,6 +66,7 @@ DEFINITIONS = {
     correlations.correlation_matrix: correlations_sql.PAIRWISE_CORRELATIONS,
     correlations.target_correlations: correlations_sql.NUMBER_DEFAULT_CORRELATIONS,
     correlations.level_target_correlations: correlations_sql.LEVEL_DEFAULT_CORRELATIONS,
+    correlations.gap_target_correlations: correlations_sql.GAP_DEFAULT_CORRELATIONS,
     external_scores.roc_auc: external_scores_sql.RANK_AUC,
     external_scores.thresholded_auc: external_scores_sql.TRAPEZOID_AUC,
     external_scores.log_loss: external_scores_sql.MEAN_LOG_LOSS,
