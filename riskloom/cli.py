@@ -10,8 +10,11 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from riskloom import plans, streaming
 from riskloom.jobs import JOBS
+from riskloom.operators.checks import DataQualityError
 from riskloom.session import build_session
 
 
@@ -54,8 +57,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
 
-    result = JOBS[name](build_session(f"riskloom {name}"), **options)
-    if result_dir is None:
-        result.show(shown_rows, truncate=60)
-    else:
-        result.write.parquet(result_dir)
+    try:
+        result = JOBS[name](build_session(f"riskloom {name}"), **options)
+        if result_dir is None:
+            result.show(shown_rows, truncate=60)
+        else:
+            result.write.parquet(result_dir)
+    except (DataQualityError, AnalysisException, FileNotFoundError) as error:
+        raise SystemExit(f"riskloom {name}: {error}") from error

@@ -45,7 +45,8 @@ class Vectorizer(SavedStage, Transformer):
 
 def keep_probability(scored: DataFrame) -> DataFrame:
     """Reduce an MLlib classifier's output to the probability of label 1."""
-    positive = vector_to_array(F.col(PROBABILITY))[1]
+    # A forest that never saw label 1 has no entry for it.
+    positive = F.coalesce(F.get(vector_to_array(F.col(PROBABILITY)), 1), F.lit(0.0))
     return scored.withColumn(PROBABILITY, positive).drop(VECTOR, "rawPrediction", PREDICTION)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import quoted, string_columns
-from riskloom.operators.feature_tables import name_positions
 from riskloom.operators.profiling import summarize_columns
 from riskloom.operators.reshape import stack
 from riskloom.operators.small_tables import with_every_group
@@ -65,41 +64,40 @@ def key_uniqueness(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).withColumn("passed", F.expr("n_keys = n_rows"))
 
 
-def _rows_per_key(parents: DataFrame, children: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """For every key and child table, its number of rows and whether it has a parent.
+def rows_per_key(parents: DataFrame, children: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """For every ``key_value``, ``has_parent`` and its number of rows in each child table, under that name.
 
     All tables are stacked and grouped once, so the parents are shuffled once however many tables
     refer to them.
     """
-    tables = [*children.values(), parents]
-    stacked = stack(table.select(key, F.lit(number).alias("_table")) for number, table in enumerate(tables))
-    counts = ", ".join(f"count_if(_table = {number})" for number in range(len(children)))
-    per_key = stacked.groupBy(key).agg(
-        F.expr(f"bool_or(_table = {len(children)} AND {quoted(key)} IS NOT NULL) AS has_parent"),
-        F.expr(f"array({counts}) AS counts"),
+    tables = enumerate([*children.values(), parents])
+    stacked = stack(table.selectExpr(f"{quoted(key)} AS key_value", f"{at} AS source") for at, table in tables)
+    return stacked.groupBy("key_value").agg(
+        F.expr(f"bool_or(source = {len(children)} AND key_value IS NOT NULL) AS has_parent"),
+        *(F.expr(f"count_if(source = {at}) AS {quoted(name)}") for at, name in enumerate(children)),
     )
-    return per_key.select(key, "has_parent", F.posexplode("counts").alias("position", "n_rows"))
 
 
-def key_coverage(parents: DataFrame, children: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """Per child table, the keys and rows that a join to the parents loses, and the parents left bare."""
+def key_coverage(per_key: DataFrame) -> DataFrame:
+    """From ``rows_per_key``: the keys and rows of each table that a join loses, and the parents left bare."""
     counts = {
-        "n_keys": f"count_if(n_rows > 0 AND {quoted(key)} IS NOT NULL)",
-        "n_lost_keys": f"count_if(n_rows > 0 AND {quoted(key)} IS NOT NULL AND NOT has_parent)",
+        "n_keys": "count_if(n_rows > 0 AND key_value IS NOT NULL)",
+        "n_lost_keys": "count_if(n_rows > 0 AND key_value IS NOT NULL AND NOT has_parent)",
         "n_lost_rows": "sum(IF(has_parent, 0, n_rows))",
         "n_bare_parents": "count_if(has_parent AND n_rows = 0)",
     }
-    per_table = _rows_per_key(parents, children, key).groupBy("position")
-    totals = per_table.agg(*(F.expr(sql).alias(name) for name, sql in counts.items()))
-    report = name_positions(totals, list(children), "table_name")
-    complete = with_every_group(report, "table_name", list(children), list(counts))
+    report = _by_table(per_key).groupBy("table_name").agg(*(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
+    complete = with_every_group(report, "table_name", per_key.columns[2:], list(counts))
     return complete.withColumn("passed", F.expr("n_lost_rows = 0"))
 
 
-def lost_keys(parents: DataFrame, children: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """Every key, null included, that a child table has and the parents lack, with its number of rows."""
-    lost = _rows_per_key(parents, children, key).where("n_rows > 0 AND NOT has_parent")
-    return name_positions(lost.select("position", key, "n_rows"), list(children), "table_name")
+def lost_keys(per_key: DataFrame) -> DataFrame:
+    """From ``rows_per_key``: every key of each table, null included, that has no parent, with its rows."""
+    return _by_table(per_key.where("NOT has_parent")).where("n_rows > 0").select("table_name", "key_value", "n_rows")
+
+
+def _by_table(per_key: DataFrame) -> DataFrame:
+    return per_key.unpivot(["key_value", "has_parent"], None, "table_name", "n_rows")
 
 
 def owner_counts(frame: DataFrame, item: str, owner: str) -> DataFrame:

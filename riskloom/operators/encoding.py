@@ -80,7 +80,9 @@ class FlagEncoderModel(SavedStage, Model):
 
     def unseen_levels(self, frame: DataFrame) -> DataFrame:
         """The levels of ``frame`` that fitting never met, with their number of rows."""
-        cells = [f"IF({self._is_unseen(name)}, array({literal(name)}, {self._value(name)}), NULL)" for name in self.levels]
+        cells = [
+            f"IF({self._is_unseen(name)}, array({literal(name)}, {self._value(name)}), NULL)" for name in self.levels
+        ]
         unseen = frame.selectExpr(f"explode(CAST(array({', '.join(cells)}) AS array<array<string>>)) AS cell").dropna()
         levels = unseen.selectExpr("cell[0] AS column_name", "cell[1] AS level")
         return levels.groupBy("column_name", "level").agg(F.count("*").alias("n"))
@@ -89,7 +91,8 @@ class FlagEncoderModel(SavedStage, Model):
         if self.unseen != "error" or not self.levels:
             return frame
         failures = [
-            f"WHEN {self._is_unseen(name)} THEN raise_error({literal(f'{name} has the unseen level ')} || {self._value(name)})"
+            f"WHEN {self._is_unseen(name)}"
+            f" THEN raise_error({literal(name)} || ' has the unseen level ' || {self._value(name)})"
             for name in self.levels
         ]
         return frame.where(f"CASE {' '.join(failures)} ELSE true END")

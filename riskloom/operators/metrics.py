@@ -27,8 +27,15 @@ def exact_auc(frame: DataFrame, score: str, label: str, groups: Sequence[str] =
     so no task sees a whole group.
     """
     per_score = _tied_pairs(_scored(frame, score, label, groups), groups)
-    per_slice = _ordered_pairs(range_slices(per_score, [*groups, "score"]), [*groups, SLICE], "score")
-    return _area(_ordered_pairs(per_slice, groups, SLICE), groups)
+    so_far = Window.partitionBy(*groups, SLICE).orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
+    outranked = F.sum("negatives").over(so_far) - F.col("negatives")
+    per_slice = (
+        range_slices(per_score, [*groups, "score"])
+        .withColumn("pairs", F.col("pairs") + F.col("positives").cast("double") * outranked)
+        .groupBy(*groups, SLICE)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("positives", "negatives", "pairs")))
+    )
+    return _area(per_slice, groups, SLICE)
 
 
 def binned_auc(
@@ -39,7 +46,7 @@ def binned_auc(
     That area is the exact AUC of the threshold intervals, so only their counts are shuffled.
     """
     intervals = _scored(frame, score, label, groups).withColumn("score", thresholds_below(F.col("score"), thresholds))
-    return _area(_ordered_pairs(_tied_pairs(intervals, groups), groups, "score"), groups)
+    return _area(_tied_pairs(intervals, groups), groups, "score")
 
 
 def mean_log_loss(frame: DataFrame, probability: str, label: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -108,21 +115,23 @@ def _tied_pairs(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     return counts.withColumn("pairs", F.expr("positives / 2 * negatives"))
 
 
-def _ordered_pairs(runs: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
-    """Merge consecutive runs of scores: the positives of a run also outrank all earlier negatives."""
-    so_far = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = F.sum("negatives").over(so_far) - F.col("negatives")
-    return (
-        runs.withColumn("pairs", F.col("pairs") + F.col("positives").cast("double") * earlier)
-        .groupBy(*groups)
-        .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "pairs")))
-    )
-
+def _area(runs: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+    """Join up consecutive runs of scores: the positives of a run also outrank all earlier negatives.
 
-def _area(totals: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return totals.select(
+    A group has one run per slice or threshold, however many rows it has.
+    """
+    totals = f"""aggregate(
+        sort_array(collect_list(struct({order}, positives, negatives, pairs))),
+        struct(0L AS positives, 0L AS negatives, 0D AS pairs),
+        (below, run) -> struct(
+            below.positives + run.positives AS positives,
+            below.negatives + run.negatives AS negatives,
+            below.pairs + run.pairs + double(run.positives) * below.negatives AS pairs
+        )
+    ) AS total"""
+    return runs.groupBy(*groups).agg(F.expr(totals)).select(
         *groups,
-        F.expr("coalesce(positives + negatives, 0) AS n"),
-        F.expr("coalesce(positives, 0) AS n_positive"),
-        F.expr("try_divide(pairs, double(positives) * negatives) AS auc"),
+        F.expr("total.positives + total.negatives AS n"),
+        F.expr("total.positives AS n_positive"),
+        F.expr("try_divide(total.pairs, double(total.positives) * total.negatives) AS auc"),
     )

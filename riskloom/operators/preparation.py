@@ -30,8 +30,8 @@ def replace_columns(frame: DataFrame, replacements: Mapping[str, str | None]) ->
     """Swap columns for SQL values, keeping their place and their feature name; ``None`` drops a column."""
     if unknown := sorted(set(replacements) - set(frame.columns)):
         raise ValueError(f"The table lacks these columns: {unknown}")
-    kept = [field for field in frame.schema if replacements.get(field.name, "") is not None]
-    return frame.select(*(feature_column(replacements.get(f.name, quoted(f.name)), f.name, feature_of(f)) for f in kept))
+    values = [(replacements.get(field.name, quoted(field.name)), field) for field in frame.schema]
+    return frame.select(*(feature_column(sql, field.name, feature_of(field)) for sql, field in values if sql))
 
 
 def with_missing_flags(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -143,10 +143,10 @@ class RangeScalerModel(SavedStage, Model):
     bounds: dict[str, tuple[float | None, float | None]]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scaled = {
-            name: "double(NULL)" if low is None else f"({number_sql(name)} - {literal(low)}) / {literal(high - low or 1)}"
-            for name, (low, high) in self.bounds.items()
-        }
+        scaled = dict.fromkeys(self.bounds, "double(NULL)")
+        for name, (low, high) in self.bounds.items():
+            if low is not None:
+                scaled[name] = f"({number_sql(name)} - {literal(low)}) / {literal(high - low or 1)}"
         return replace_columns(dataset, scaled)
 
 

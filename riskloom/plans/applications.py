@@ -22,7 +22,7 @@ from riskloom.operators.small_tables import small_table
 from riskloom.operators.stages import FunctionStage
 from riskloom.sources.artifacts import read_model, write_model
 from riskloom.sources.schemas import APPLICANT, TARGET
-from riskloom.sources.tables import read_applicants, read_labelled, read_unlabelled
+from riskloom.sources.tables import deliver, read_applicants, read_labelled, read_unlabelled, write_table
 from riskloom.workspace import job_folder
 
 IS_LABELLED = "is_train_orig"
@@ -105,30 +105,45 @@ def clean_application_categories(spark: SparkSession, data_dir: str, strict: boo
 
 
 @job
-def preprocess_applications(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """List every applicant's flags for the rule-cleaned categories, zeros included."""
+def preprocess_applications(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """List every applicant's flags for the rule-cleaned categories, zeros included.
+
+    ``output_dir`` gets the wide table, numbers and then flags, as ``features``.
+    """
     applicants = read_applicants(spark, data_dir)
-    wide = rule_based_encoding(applicants, strict).transform(applicants)
+    wide = deliver(rule_based_encoding(applicants, strict).transform(applicants), output_dir, "features")
     flags = wide.drop(*number_columns(applicants, [APPLICANT]))
     return to_long(pack(flags, [APPLICANT])).select(APPLICANT, "feature", F.col("value").cast("int").alias("flag"))
 
 
 @job
-def encode_applications_jointly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode labelled and unlabelled applicants together, so that both have the same features."""
+def encode_applications_jointly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Encode labelled and unlabelled applicants together, so that both have the same features.
+
+    ``output_dir`` gets the two wide tables as ``labelled`` and ``unlabelled``.
+    """
     encoded = jointly_encoded(read_labelled(spark, data_dir), read_unlabelled(spark, data_dir))
-    long = stack(to_long(pack(table, NOT_FEATURES)) for table in separate_by_origin(encoded))
+    tables = dict(zip(("labelled", "unlabelled"), separate_by_origin(encoded)))
+    long = stack(to_long(pack(deliver(table, output_dir, name), NOT_FEATURES)) for name, table in tables.items())
     return long.select(APPLICANT, "feature", IS_LABELLED, TARGET, "value")
 
 
 @job
-def encode_with_training_levels(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def encode_with_training_levels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Give the flag that each new applicant's categories set among those learned in training.
 
     A level that training never had sets the catch-all flag, or fails the job if ``strict``.
+    ``output_dir`` gets the 0/1 flags, in the same order, as ``features``.
     """
     encoder = FlagEncoder(unseen="error" if strict else "catch_all").fit(read_labelled(spark, data_dir))
-    return encoder.set_flags(read_unlabelled(spark, data_dir), APPLICANT)
+    unlabelled = read_unlabelled(spark, data_dir)
+    if output_dir is not None:
+        write_table(encoder.transform(unlabelled), output_dir, "features")
+    return encoder.set_flags(unlabelled, APPLICANT)
 
 
 @job
@@ -159,8 +174,8 @@ def baseline_preprocessing(
     Levels that training never had give all zeros; they are logged, or fail the job if ``strict``.
     """
     folder = job_folder(spark, "baseline-preparation", output_dir)
-    write_model(baseline_preparation().fit(read_labelled(spark, data_dir)), folder, "preparation")
-    preparation = read_model(folder, "preparation")
+    write_model(spark, baseline_preparation().fit(read_labelled(spark, data_dir)), folder, "preparation")
+    preparation = read_model(spark, folder, "preparation")
     encoder = next(stage for stage in preparation.stages if isinstance(stage, FlagEncoderModel))
     report_offenders(encoder.unseen_levels(read_unlabelled(spark, data_dir)), "Levels unseen in training", strict)
     return to_long(preparation.transform(read_applicants(spark, data_dir).drop(TARGET)))

@@ -12,7 +12,8 @@ from riskloom.plans.shared_sql import (
 
 
 def _levels_with_nan(source: str) -> str:
-    return f"(SELECT * REPLACE (coalesce(level, 'nan') AS level) FROM {level_cells(source, FORM_STRINGS, 'sk_id_curr')})"
+    cells = level_cells(source, FORM_STRINGS, "sk_id_curr")
+    return f"(SELECT * REPLACE (coalesce(level, 'nan') AS level) FROM {cells})"
 
 
 def _for_all_applicants(template: str, columns: list[str]) -> str:

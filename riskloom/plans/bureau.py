@@ -9,9 +9,9 @@ from riskloom.functions.categories import keep_levels
 from riskloom.functions.columns import number
 from riskloom.jobs import job
 from riskloom.operators.checks import guard_unique, report_offenders
-from riskloom.operators.feature_tables import pack, to_long
 from riskloom.operators.joins import latest_rows
 from riskloom.operators.rollup import rollup
+from riskloom.plans.history import deliver_features
 from riskloom.sources.schemas import APPLICANT, BUREAU_LOAN, MONTH
 from riskloom.sources.tables import read_applicants, read_table
 
@@ -84,9 +84,12 @@ def bureau_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll bureau loans and their reports up to statistics and category counts per applicant."""
-    return to_long(pack(read_bureau_features(spark, data_dir), [APPLICANT]))
+def bureau_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Roll bureau loans and their reports up to statistics and category counts per applicant.
+
+    ``output_dir`` gets the wide table as ``features``.
+    """
+    return deliver_features(read_bureau_features(spark, data_dir), output_dir)
 
 
 @job

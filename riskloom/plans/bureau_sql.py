@@ -44,7 +44,8 @@ WITH loans AS (
 SELECT sk_id_curr, 'bureau_' || column_name AS feature, value
 FROM {four_statistics(number_cells("loans", _NUMBERS, "sk_id_curr"), "sk_id_curr")}
 UNION ALL
-SELECT sk_id_curr, 'bureau_count_' || feature, value FROM {level_counts(level_cells("loans", _CATEGORIES, "sk_id_curr"))}
+SELECT sk_id_curr, 'bureau_count_' || feature, value
+FROM {level_counts(level_cells("loans", _CATEGORIES, "sk_id_curr"))}
 """
 
 ARREARS_SUMMARY = f"""

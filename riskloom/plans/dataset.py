@@ -20,11 +20,11 @@ from riskloom.operators.feature_tables import FEATURES, join_features, pack, sel
 from riskloom.operators.sampling import SCORE, SPLIT
 from riskloom.plans.applications import NOT_FEATURES, encoded_applicants
 from riskloom.plans.bureau import BUREAU_PREFIX, read_bureau_features
-from riskloom.plans.history import PREFIXES, packed_history_features
+from riskloom.plans.history import PREFIXES, read_history_features
 from riskloom.plans.splits import applicant_split
 from riskloom.sources.artifacts import read_feature_list
 from riskloom.sources.schemas import APPLICANT, SOURCE_SCHEMAS, TARGET
-from riskloom.sources.tables import read_labelled, require_declared_columns, write_table
+from riskloom.sources.tables import deliver, read_labelled, read_stored, require_declared_columns, write_table
 from riskloom.workspace import checkpoint, job_folder
 
 DATASET_TABLE = "dataset"
@@ -54,7 +54,7 @@ def build_dataset(
 
 def read_dataset(spark: SparkSession, dataset_dir: str, features: Sequence[str] | None = None) -> DataFrame:
     """The tables that ``modeling_dataset`` stored, packed. Only the chosen features are read."""
-    wide = spark.read.parquet(f"{dataset_dir}/{DATASET_TABLE}")
+    wide = read_stored(spark, dataset_dir, DATASET_TABLE)
     if features is None:
         return pack(wide, NOT_FEATURES)
     wanted = {*NOT_FEATURES, *features}
@@ -107,12 +107,19 @@ def top_history_features(spark: SparkSession, data_dir: str, top: int = 20) -> D
 
 @job
 def dense_network_input(
-    spark: SparkSession, data_dir: str, dataset_dir: str | None = None, features_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dataset_dir: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
-    """Fill and scale every applicant's features with statistics of the labelled applicants."""
+    """Fill and scale every applicant's features with statistics of the labelled applicants.
+
+    ``output_dir`` gets them as ``dense_input``: one array per applicant, in the order of the feature list.
+    """
     dataset = model_input(spark, data_dir, dataset_dir, features_dir)
     scaler = DenseScaler(HISTORY_PREFIXES).fit(dataset.where(F.col(SPLIT) != SCORE))
-    return to_long(scaler.transform(dataset.select(APPLICANT, FEATURES)))
+    return to_long(deliver(scaler.transform(dataset.select(APPLICANT, FEATURES)), output_dir, "dense_input"))
 
 
 @job
@@ -140,6 +147,5 @@ def fitted_state_roundtrip(
 
 
 def _packed_history(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    if name == "bureau":
-        return pack(read_bureau_features(spark, data_dir), [APPLICANT])
-    return packed_history_features(spark, data_dir, name)
+    wide = read_bureau_features(spark, data_dir) if name == "bureau" else read_history_features(spark, data_dir, name)
+    return pack(wide, [APPLICANT])

@@ -40,7 +40,8 @@ CALIBRATION_BINS = f"""
 WITH scores AS (FROM {_SCORES} WHERE value IS NOT NULL),
 edges AS (
     SELECT source, [
-        sorted[k * last // 10 + 1] + (k * last % 10) / 10 * (sorted[(k * last + 9) // 10 + 1] - sorted[k * last // 10 + 1])
+        sorted[k * last // 10 + 1]
+            + (k * last % 10) / 10 * (sorted[(k * last + 9) // 10 + 1] - sorted[k * last // 10 + 1])
         FOR k IN range(1, 10)
     ] AS edges
     FROM (SELECT source, list(risk ORDER BY risk) AS sorted, count(*) - 1 AS last FROM scores GROUP BY source)
@@ -52,7 +53,10 @@ GROUP BY ALL
 
 SATURATED_SCORES = f"""
 SELECT source, sk_id_curr, max_score, count(*) OVER (PARTITION BY source) AS n_at_max, n_at_max / n AS share
-FROM (SELECT *, max(value) OVER own AS max_score, count(value) OVER own AS n FROM {_SCORES} WINDOW own AS (PARTITION BY source))
+FROM (
+    SELECT *, max(value) OVER own AS max_score, count(value) OVER own AS n
+    FROM {_SCORES} WINDOW own AS (PARTITION BY source)
+)
 WHERE value = max_score
 """
 

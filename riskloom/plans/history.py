@@ -1,7 +1,12 @@
-"""Features from the lender's own four histories: applications, payments, loan months and card months."""
+"""Features from the lender's own four histories: applications, payments, loan months and card months.
+
+Given an ``output_dir``, a roll-up job also stores its wide table there as ``features``.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import map_concurrently
@@ -11,7 +16,7 @@ from riskloom.operators.feature_tables import join_features, pack, to_long, unpa
 from riskloom.operators.ordering import with_row_number
 from riskloom.operators.rollup import rollup, two_level_rollup
 from riskloom.sources.schemas import APPLICANT, LOAN, LOAN_RECORD_TABLES
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import deliver, read_table
 
 # The histories share column names, so each has a prefix of its own.
 PREFIXES = {
@@ -34,48 +39,54 @@ def history_feature_table(name: str, history: DataFrame) -> DataFrame:
     return guard_unique(features, APPLICANT, f"The roll-up of {name}")
 
 
-def packed_history_features(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The packed features of one history of a data folder."""
-    return pack(history_feature_table(name, read_table(spark, data_dir, name)), [APPLICANT])
+def read_history_features(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The wide features of one history of a data folder."""
+    return history_feature_table(name, read_table(spark, data_dir, name))
 
 
 def all_history_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row for every applicant who is in any of the four histories."""
-    tables = map_concurrently(spark, lambda name: packed_history_features(spark, data_dir, name), PREFIXES)
-    return unpack(guard_unique(join_features(tables, APPLICANT, "full"), APPLICANT, "The joined histories"))
+    tables = map_concurrently(spark, partial(read_history_features, spark, data_dir), PREFIXES)
+    joined = join_features([pack(table, [APPLICANT]) for table in tables], APPLICANT, "full")
+    return unpack(guard_unique(joined, APPLICANT, "The join of the histories"))
+
+
+def deliver_features(wide: DataFrame, output_dir: str | None) -> DataFrame:
+    """Deliver a wide table of applicants, and list it with one row per applicant and feature."""
+    return to_long(pack(deliver(wide, output_dir, "features"), [APPLICANT]))
 
 
 @job
-def previous_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def previous_application_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Roll earlier applications up to statistics and category counts per applicant."""
-    return to_long(packed_history_features(spark, data_dir, "previous_application"))
+    return deliver_features(read_history_features(spark, data_dir, "previous_application"), output_dir)
 
 
 @job
-def installment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def installment_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Roll payments up to loans and then to one wide row per applicant.
 
     Payments have no categories, so unlike the other histories these columns never depend on the data.
     """
-    return history_feature_table("installments_payments", read_table(spark, data_dir, "installments_payments"))
+    return deliver(read_history_features(spark, data_dir, "installments_payments"), output_dir, "features")
 
 
 @job
-def pos_cash_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_cash_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Roll point-of-sale and cash loan months up to loans and then to applicants, with status counts."""
-    return to_long(packed_history_features(spark, data_dir, "pos_cash_balance"))
+    return deliver_features(read_history_features(spark, data_dir, "pos_cash_balance"), output_dir)
 
 
 @job
-def credit_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_card_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Roll card months up to cards and then to applicants, with status counts."""
-    return to_long(packed_history_features(spark, data_dir, "credit_card_balance"))
+    return deliver_features(read_history_features(spark, data_dir, "credit_card_balance"), output_dir)
 
 
 @job
-def all_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_history_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine the features of the four histories; one that lacks an applicant gives nulls."""
-    return to_long(pack(all_history_feature_table(spark, data_dir), [APPLICANT]))
+    return deliver_features(all_history_feature_table(spark, data_dir), output_dir)
 
 
 @job

@@ -18,7 +18,8 @@ def _long_features(table: str, prefix: str, per_loan_first: bool) -> str:
     cells = number_cells(table, numbers_of(table), "sk_id_curr, sk_id_prev")
     if per_loan_first:
         cells = four_statistics(cells, "sk_id_curr, sk_id_prev")
-    parts = [f"SELECT sk_id_curr, '{prefix}' || column_name AS feature, value FROM {four_statistics(cells, 'sk_id_curr')}"]
+    statistics = four_statistics(cells, "sk_id_curr")
+    parts = [f"SELECT sk_id_curr, '{prefix}' || column_name AS feature, value FROM {statistics}"]
     if strings_of(table):
         counts = level_counts(level_cells(table, strings_of(table), "sk_id_curr"))
         label = "count_count_" if per_loan_first else "count_"
@@ -36,7 +37,9 @@ _PER_LOAN = {
     for name in numbers_of("installments_payments")
     for statistic, sql in _STATISTICS.items()
 }
-_PER_APPLICANT = {f"{name}_{statistic}": sql.format(name) for name in _PER_LOAN for statistic, sql in _STATISTICS.items()}
+_PER_APPLICANT = {
+    f"{name}_{statistic}": sql.format(name) for name in _PER_LOAN for statistic, sql in _STATISTICS.items()
+}
 
 INSTALLMENT_FEATURES = f"""
 SELECT sk_id_curr, {", ".join(f"{sql} AS installments_{name}" for name, sql in _PER_APPLICANT.items())}

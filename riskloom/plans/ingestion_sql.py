@@ -9,7 +9,8 @@ _COLUMNS = [
     for place, field in enumerate(SOURCE_SCHEMAS["application_test"], start=1)
 ]
 _NUMBERS_ARE_SOUND = " AND ".join(
-    f"({text} IS NULL OR (regexp_full_match({text}, '{_NUMBER_FORMATS[kind]}') AND isfinite(try_cast({text} AS {kind}))))"
+    f"""({text} IS NULL
+        OR (regexp_full_match({text}, '{_NUMBER_FORMATS[kind]}') AND isfinite(try_cast({text} AS {kind}))))"""
     for _, kind, text in _COLUMNS
     if kind in _NUMBER_FORMATS
 )

@@ -22,7 +22,7 @@ from riskloom.operators.profiling import (
 from riskloom.operators.reshape import stack, stack_tagged
 from riskloom.sources.dictionary import current_entries
 from riskloom.sources.schemas import APPLICANT, BUREAU_LOAN, TARGET
-from riskloom.sources.tables import read_labelled, read_table, read_tables, table_path
+from riskloom.sources.tables import read_as_delivered, read_labelled, read_table, read_tables
 
 # Number columns that hold codes, and are counted like categories.
 CODED_COLUMNS = {"installments_payments": ["num_instalment_version"]}
@@ -129,7 +129,7 @@ def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     This describes the stored files, not the declared schemas.
     """
     previous, current = (
-        spark.read.parquet(table_path(data_dir, name)) for name in ("previous_application", "application_train")
+        read_as_delivered(spark, data_dir, name) for name in ("previous_application", "application_train")
     )
     return compare_schemas(previous, current, "previous", "current")
 
@@ -143,10 +143,10 @@ def sentinel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.when(due > 0, due).alias("days_first_due"), "name_contract_type")
         .agg(F.count("*").alias("n"))
     )
-    totals = counts.groupBy(F.col("name_contract_type").alias("contract")).agg(F.sum("n").alias("total"))
+    totals = counts.groupBy(F.col("name_contract_type").alias("kind")).agg(F.sum("n").alias("total"))
     return (
         counts.where("days_first_due IS NOT NULL")
-        .join(totals, F.expr("name_contract_type <=> contract"))
+        .join(totals, F.expr("name_contract_type <=> kind"))
         .selectExpr("days_first_due", "name_contract_type", "n", "n / total AS share")
     )
 

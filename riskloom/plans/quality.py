@@ -6,8 +6,8 @@ Each returns its report. With ``strict`` it fails instead and names what did not
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from riskloom.concurrency import map_concurrently
 from riskloom.jobs import job
 from riskloom.operators.checks import (
     category_nulls,
@@ -17,11 +17,13 @@ from riskloom.operators.checks import (
     lost_keys,
     owner_counts,
     report_offenders,
+    rows_per_key,
 )
 from riskloom.operators.reshape import stack, stack_tagged
 from riskloom.plans.applications import REPAIRED_CATEGORIES
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, BUREAU_LOAN, LOAN, LOAN_RECORD_TABLES, MONTH
-from riskloom.sources.tables import read_applicants, read_table, read_tables
+from riskloom.sources.tables import read_applicants, read_table, read_tables, write_report
+from riskloom.workspace import checkpoint, job_folder
 
 NATURAL_KEYS = {
     "application_train": [APPLICANT],
@@ -43,22 +45,24 @@ def check_unique_keys(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 @job
-def check_key_coverage(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Check which history rows have no parent and would be lost, and which parents have no history."""
+def check_key_coverage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Check which history rows have no parent and would be lost, and which parents have no history.
+
+    The keys concerned are listed in the table ``lost_keys``.
+    """
+    counted = map_concurrently(spark, checkpoint, _rows_per_parent(spark, data_dir))
+    lost = write_report(stack(map(lost_keys, counted)), job_folder(spark, "key-coverage", output_dir), "lost_keys")
     if strict:
-        report_offenders(lost_history_keys(spark, data_dir), "History rows have no parent")
-    return stack(key_coverage(*family) for family in _families(spark, data_dir))
+        report_offenders(lost, "History rows have no parent")
+    return stack(map(key_coverage, counted))
 
 
 @job
 def lost_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys of every history that have no parent, null included, with their number of rows."""
-    return stack(
-        lost_keys(parents, children, key).select(
-            "table_name", F.lit(key).alias("key_column"), F.col(key).alias("key_value"), "n_rows"
-        )
-        for parents, children, key in _families(spark, data_dir)
-    )
+    return stack(map(lost_keys, _rows_per_parent(spark, data_dir)))
 
 
 @job
@@ -78,10 +82,10 @@ def check_loan_owners(spark: SparkSession, data_dir: str, strict: bool = False)
     return enforce(report, "Loans do not have exactly one applicant", strict)
 
 
-def _families(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, dict[str, DataFrame], str]]:
-    """Each parent table with the histories that refer to it, and the key by which they do."""
+def _rows_per_parent(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The history rows of every applicant, and the monthly reports of every bureau loan."""
     by_applicant = read_tables(spark, data_dir, ["bureau", "previous_application", *LOAN_RECORD_TABLES])
     return [
-        (read_applicants(spark, data_dir), by_applicant, APPLICANT),
-        (by_applicant["bureau"], read_tables(spark, data_dir, ["bureau_balance"]), BUREAU_LOAN),
+        rows_per_key(read_applicants(spark, data_dir), by_applicant, APPLICANT),
+        rows_per_key(by_applicant["bureau"], read_tables(spark, data_dir, ["bureau_balance"]), BUREAU_LOAN),
     ]

@@ -31,7 +31,7 @@ KEY_UNIQUENESS = union(
 )
 
 LOST_KEYS = union(
-    f"""SELECT '{table}' AS table_name, '{key}' AS key_column, {key} AS key_value, count(*) AS n_rows
+    f"""SELECT '{table}' AS table_name, {key} AS key_value, count(*) AS n_rows
     FROM {table} ANTI JOIN {parents} USING ({key}) GROUP BY {key}"""
     for table, (parents, key) in _PARENTS.items()
 )

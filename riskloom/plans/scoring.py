@@ -60,9 +60,9 @@ def publish_scores(scores: DataFrame, folder: str, fitted_on_dev: bool = False)
 
 def publish_model(model: PipelineModel, table: DataFrame, folder: str, fitted_on_dev: bool = False) -> DataFrame:
     """Save a ``model`` and publish its scores for all applicants of ``table``."""
-    scores = score_applicants(model, table)
+    spark, scores = table.sparkSession, score_applicants(model, table)
     _, stored = run_together(
-        table.sparkSession, lambda: write_model(model, folder), lambda: publish_scores(scores, folder, fitted_on_dev)
+        spark, lambda: write_model(spark, model, folder), lambda: publish_scores(scores, folder, fitted_on_dev)
     )
     return stored
 
@@ -75,7 +75,7 @@ def score_with_saved_model(
 
     A model of the application form reads the applications themselves; any other gets the feature table.
     """
-    model = read_model(model_dir)
+    model = read_model(spark, model_dir)
     if isinstance(model.stages[0], (Vectorizer, DenseScalerModel)):
         applicants = in_splits(model_input(spark, data_dir, dataset_dir), SCORE)
     else:
@@ -83,7 +83,8 @@ def score_with_saved_model(
     last = model.stages[-1]
     output = last.output if isinstance(last, SigmoidCalibratorModel) else PROBABILITY
     folder = job_folder(spark, "scoring", output_dir)
-    scores = write_table(model.transform(applicants).select(APPLICANT, F.col(output).alias(PROBABILITY)), folder, SCORES)
+    scored = model.transform(applicants).select(APPLICANT, F.col(output).alias(PROBABILITY))
+    scores = write_table(scored, folder, SCORES)
     write_submission(scores, folder)
     return scores
 

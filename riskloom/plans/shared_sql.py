@@ -36,12 +36,14 @@ def union(queries: Iterable[str]) -> str:
 
 def number_cells(source: str, columns: Iterable[str], keep: str = "") -> str:
     """A subquery of ``column_name``, ``value`` and the ``keep`` columns for every cell, missing or not."""
-    return f"({union(f'SELECT {name!r} AS column_name, {known(name)} AS value, {keep} FROM {source}' for name in columns)})"
+    cells = (f"SELECT '{name}' AS column_name, {known(name)} AS value, {keep} FROM {source}" for name in columns)
+    return f"({union(cells)})"
 
 
 def level_cells(source: str, columns: Iterable[str], keep: str = "") -> str:
     """A subquery of ``column_name``, ``level`` and the ``keep`` columns for every cell, null or not."""
-    return f"({union(f'SELECT {name!r} AS column_name, {name}::VARCHAR AS level, {keep} FROM {source}' for name in columns)})"
+    cells = (f"SELECT '{name}' AS column_name, {name}::VARCHAR AS level, {keep} FROM {source}" for name in columns)
+    return f"({union(cells)})"
 
 
 def correlation(x: str, y: str) -> str:

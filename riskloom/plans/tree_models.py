@@ -28,7 +28,14 @@ from riskloom.plans.scoring import fit_default_risk, in_splits, publish_model, p
 from riskloom.plans.splits import SPLITS_TABLE, applicant_split, split_and_save_applications
 from riskloom.sources.artifacts import read_model, read_settings, write_model
 from riskloom.sources.schemas import APPLICANT, TARGET
-from riskloom.sources.tables import read_applicants, read_labelled, read_unlabelled, write_report, write_table
+from riskloom.sources.tables import (
+    read_applicants,
+    read_labelled,
+    read_stored,
+    read_unlabelled,
+    write_report,
+    write_table,
+)
 from riskloom.workspace import job_folder
 
 
@@ -59,10 +66,11 @@ def baseline_model_scores(
     folder = job_folder(spark, "baseline-model", output_dir)
     if splits_dir is None:
         split_and_save_applications(spark, data_dir, folder, seed)
-    labelled = spark.read.parquet(f"{splits_dir or folder}/{SPLITS_TABLE}")
-    write_model(fit_on_baseline_features(tree_settings(spark, settings_dir, seed), in_splits(labelled, TRAIN)), folder)
+    labelled = read_stored(spark, splits_dir or folder, SPLITS_TABLE)
+    model = fit_on_baseline_features(tree_settings(spark, settings_dir, seed), in_splits(labelled, TRAIN))
+    write_model(spark, model, folder)
     applicants = stack([labelled, read_unlabelled(spark, data_dir).withColumn(SPLIT, F.lit(SCORE))])
-    return publish_scores(score_applicants(read_model(folder), applicants), folder)
+    return publish_scores(score_applicants(read_model(spark, folder), applicants), folder)
 
 
 @job
@@ -131,7 +139,7 @@ def refit_on_train_and_dev(
 def logistic_regression_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit penalized logistic regression on all labelled applications, save it, and score everyone."""
     model = fit_on_baseline_features(Logistic(), read_labelled(spark, data_dir))
-    write_model(model, job_folder(spark, "logistic-model", output_dir))
+    write_model(spark, model, job_folder(spark, "logistic-model", output_dir))
     return model.transform(read_applicants(spark, data_dir)).select(APPLICANT, TARGET, PROBABILITY)
 
 
@@ -145,7 +153,11 @@ def model_impute_external_score(
     packed = pack(numbers, [APPLICANT, "observed"])
     model = BoostedRegression(seed=seed).fit(packed.where("observed IS NOT NULL"), "observed", [APPLICANT])
     predicted = model.transform(packed).selectExpr(
-        APPLICANT, "observed", "observed IS NULL AS was_missing", PREDICTION, f"coalesce(observed, {PREDICTION}) AS filled"
+        APPLICANT,
+        "observed",
+        "observed IS NULL AS was_missing",
+        PREDICTION,
+        f"coalesce(observed, {PREDICTION}) AS filled",
     )
     folder = job_folder(spark, "model-imputation", output_dir)
     stored = write_table(predicted, folder, "imputed")

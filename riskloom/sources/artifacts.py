@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 from collections.abc import Sequence
 from typing import TypeVar
 
@@ -11,40 +12,46 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from riskloom.operators.small_tables import small_table
-from riskloom.sources.tables import write_table
+from riskloom.sources.editions import current_edition, new_edition
+from riskloom.sources.tables import read_stored, write_table
+
+log = logging.getLogger(__name__)
 
 Settings = TypeVar("Settings")
 
 _FEATURE_LIST_SCHEMA = "position int, feature string"
 
 
-def write_model(model: PipelineModel, folder: str, name: str = "model") -> None:
+def write_model(spark: SparkSession, model: PipelineModel, folder: str, name: str = "model") -> None:
     """Save a fitted pipeline, preparation and classifier as one unit."""
-    model.write().overwrite().save(f"{folder}/{name}")
+    with new_edition(spark, f"{folder}/{name}") as path:
+        model.save(path)
 
 
-def read_model(folder: str, name: str = "model") -> PipelineModel:
+def read_model(spark: SparkSession, folder: str, name: str = "model") -> PipelineModel:
     """The fitted pipeline saved in a job's folder."""
-    return PipelineModel.load(f"{folder}/{name}")
+    return PipelineModel.load(current_edition(spark, f"{folder}/{name}"))
 
 
 def write_feature_list(spark: SparkSession, features: Sequence[str], folder: str) -> None:
     """Save an ordered list of features."""
-    write_table(small_table(spark, enumerate(features), _FEATURE_LIST_SCHEMA), folder, "features")
+    write_table(small_table(spark, enumerate(features), _FEATURE_LIST_SCHEMA), folder, "feature_list")
 
 
 def read_feature_list(spark: SparkSession, folder: str) -> list[str]:
     """The feature list saved in a job's folder, in its order."""
-    rows = spark.read.schema(_FEATURE_LIST_SCHEMA).parquet(f"{folder}/features").collect()
+    rows = read_stored(spark, folder, "feature_list", _FEATURE_LIST_SCHEMA).collect()
     return [feature for _, feature in sorted(rows)]
 
 
 def write_settings(spark: SparkSession, settings: Settings, folder: str) -> None:
     """Save a settings dataclass as one line of JSON, in which integers stay integers."""
     line = json.dumps(dataclasses.asdict(settings))
-    small_table(spark, [(line,)], "value string").write.mode("overwrite").text(f"{folder}/settings")
+    with new_edition(spark, f"{folder}/settings") as path:
+        small_table(spark, [(line,)], "value string").write.text(path)
+    log.info("settings: %s", line)
 
 
 def read_settings(spark: SparkSession, folder: str, kind: type[Settings]) -> Settings:
     """The settings saved in a job's folder."""
-    return kind(**json.loads(spark.read.text(f"{folder}/settings").first().value))
+    return kind(**json.loads(spark.read.text(current_edition(spark, f"{folder}/settings")).first().value))

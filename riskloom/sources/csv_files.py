@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions.columns import nan_to_null
+from riskloom.sources.editions import current_edition, new_edition
 from riskloom.sources.schemas import APPLICANT, SUBMISSION_SCHEMA, TARGET
 
 SUBMISSION = "submission"
@@ -38,13 +39,13 @@ def read_csv(
     reader = spark.read.options(
         **DIALECT, encoding=encoding, multiLine=multiline, enforceSchema=not check_header, mode="FAILFAST"
     )
-    return nan_to_null(reader.csv(path, schema, inferSchema=schema is None))
+    return nan_to_null(reader.csv(current_edition(spark, path), schema, inferSchema=schema is None))
 
 
 def write_csv(frame: DataFrame, folder: str, name: str, encoding: str = "UTF-8") -> str:
     """Write ``name`` in a job's folder as CSV parts that each have the header, and return its path."""
-    path = f"{folder}/{name}"
-    frame.write.options(**DIALECT, encoding=encoding).csv(path, mode="overwrite")
+    with new_edition(frame.sparkSession, f"{folder}/{name}") as path:
+        frame.write.options(**DIALECT, encoding=encoding).csv(path)
     return path
 
 

@@ -6,9 +6,11 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.operators.checks import DataQualityError
 from riskloom.operators.reshape import stack
+from riskloom.sources.editions import current_edition, new_edition
 from riskloom.sources.schemas import APPLICATION_TABLES, SCHEMAS, SOURCE_SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -16,14 +18,20 @@ log = logging.getLogger(__name__)
 LOGGED_ROWS = 50
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table, as one file or as a folder of files."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def read_stored(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+    """The table ``name`` of a folder, by default under the schema that it was written with."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(current_edition(spark, f"{folder}/{name}"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_stored(spark, data_dir, f"{name}.parquet", SCHEMAS[name])
+
+
+def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder with the columns that its files really have."""
+    return read_stored(spark, data_dir, f"{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = SOURCE_SCHEMAS) -> dict[str, DataFrame]:
@@ -48,7 +56,7 @@ def read_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def require_declared_columns(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail if a stored table lacks a declared column, which Parquet would read as all null."""
-    stored = {column.lower() for column in spark.read.parquet(table_path(data_dir, name)).columns}
+    stored = {column.lower() for column in read_as_delivered(spark, data_dir, name).columns}
     if absent := [column for column in SCHEMAS[name].names if column not in stored]:
         raise DataQualityError(f"{name} lacks the declared columns {absent}")
 
@@ -57,15 +65,20 @@ def write_table(
     frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Store a job's table under ``name`` in its folder, replacing an earlier run's, and read it back."""
-    path = f"{folder}/{name}"
-    writer = frame.write.options(partitionOverwriteMode="static", **(options or {}))
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    with new_edition(frame.sparkSession, f"{folder}/{name}") as path:
+        frame.write.options(**(options or {})).parquet(path, partitionBy=list(partition_by))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def deliver(frame: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """The table, stored under ``name`` first if the caller has named a folder for it."""
+    return frame if output_dir is None else write_table(frame, output_dir, name)
+
+
 def write_report(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Store a table that people read, such as a model's metrics, and show its start in the log."""
     stored = write_table(frame, folder, name)
     if log.isEnabledFor(logging.INFO):
-        log.info("%s/%s\n%s", folder, name, stored.limit(LOGGED_ROWS).toPandas().to_string(index=False))
+        start = stored.orderBy(*stored.columns[:3]).limit(LOGGED_ROWS).toPandas()
+        log.info("%s:\n%s", name, start.to_string(index=False))
     return stored

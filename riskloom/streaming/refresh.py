@@ -65,7 +65,8 @@ class IncrementalRollup:
 
         numbers = number_columns(rows, [self.key, self.via])
         self.totals.append(self._loan_totals(rows, numbers, pairs), delivery)
-        touched = self.totals.read().join(self.totals.read([delivery]).select(self.key).distinct(), self.key, "left_semi")
+        keys = self.totals.read([delivery]).select(self.key).distinct()
+        touched = self.totals.read().join(keys, self.key, "left_semi")
         features = self._key_features(touched, numbers, len(pairs))
         self.features.upsert(features.withColumn(LAST_DELIVERY, F.lit(delivery).cast("long")), delivery)
 

@@ -26,7 +26,7 @@ def stream_application_scoring(
     ``logistic_regression_scores`` or ``baseline_model_scores``. Nothing is learned from the stream.
     """
     applications = read_deliveries(spark, source_dir, "application_test", files_per_batch)
-    scores = read_model(model_dir).transform(applications).select(APPLICANT, PROBABILITY)
+    scores = read_model(spark, model_dir).transform(applications).select(APPLICANT, PROBABILITY)
     path = f"{output_dir}/scores"
     run_stream(scores.writeStream.format("parquet").option("path", path), output_dir, poll_seconds)
     return spark.read.schema(scores.schema).parquet(path)

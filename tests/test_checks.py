@@ -2,7 +2,15 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from riskloom.operators.checks import DataQualityError, enforce, guard_unique, key_coverage, key_uniqueness, lost_keys
+from riskloom.operators.checks import (
+    DataQualityError,
+    enforce,
+    guard_unique,
+    key_coverage,
+    key_uniqueness,
+    lost_keys,
+    rows_per_key,
+)
 from riskloom.plans import dataset, quality
 from tests.support import copy_data, rows
 
@@ -25,8 +33,9 @@ def test_the_guard_fails_the_job_that_reads_a_bad_key(table, keys, named):
 def test_coverage_counts_lost_rows_and_bare_parents(table):
     parents = table("id int", (1,), (2,), (None,))
     children = {"loans": table("id int", (1,), (9,), (9,), (None,)), "cards": table("id int")}
-    assert rows(key_coverage(parents, children, "id")) == [("cards", 0, 0, 0, 2, True), ("loans", 2, 1, 3, 1, False)]
-    assert rows(lost_keys(parents, children, "id")) == [("loans", None, 1), ("loans", 9, 2)]
+    per_key = rows_per_key(parents, children, "id")
+    assert rows(key_coverage(per_key)) == [("cards", 0, 0, 0, 2, True), ("loans", 2, 1, 3, 1, False)]
+    assert rows(lost_keys(per_key)) == [("loans", None, 1), ("loans", 9, 2)]
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,7 @@ from riskloom.plans import ingestion, scoring
 from riskloom.sources.csv_files import read_csv, read_submission, write_csv
 from riskloom.sources.csv_lines import judge_lines
 from riskloom.sources.schemas import SOURCE_SCHEMAS
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_stored, read_table
 from tests.support import AWKWARD_LEVELS, NAN, rows
 
 GOOD_LINES = {
@@ -55,7 +55,7 @@ def test_lines_are_typed_strictly_and_bad_ones_get_a_reason(table):
 
 def test_good_bad_and_header_lines_add_up(spark, data_dir, tmp_path):
     good = ingestion.ingest_application_csv(spark, data_dir, str(tmp_path))
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantine = read_stored(spark, tmp_path, "quarantine")
     lines = read_table(spark, data_dir, "application_csv_lines")
     headers = lines.where(lines.line_text == ",".join(ingestion.APPLICATION_SCHEMA.names))
     assert good.count() + quarantine.count() + headers.count() == lines.count()
@@ -65,7 +65,8 @@ def test_good_bad_and_header_lines_add_up(spark, data_dir, tmp_path):
 
 
 def test_text_and_numbers_survive_a_csv_round_trip(spark, table, tmp_path):
-    texts = [*AWKWARD_LEVELS, None, '"', '""', "\\", 'end\\"', "#hash", "a\r\nb", "a\rb", "\n", "\t pad ", "null", "x" * 20_000]
+    texts = [*AWKWARD_LEVELS, None, '"', '""', "\\", 'end\\"', "#hash", "null"]
+    texts += ["a\r\nb", "a\rb", "\n", "\t pad ", "x" * 20_000]
     frame = table("s string, i long, d double", *((text, 2**62 + i, 0.1 * i or NAN) for i, text in enumerate(texts)))
     loaded = read_csv(spark, write_csv(frame, str(tmp_path), "file"), frame.schema)
     assert sorted(map(tuple, loaded.collect()), key=lambda row: row[1]) == [

@@ -9,13 +9,22 @@ import pytest
 from riskloom.models.classifiers import BoostedTrees, boosted_stages
 from riskloom.models.network import Network
 from riskloom.operators.feature_tables import feature_names, to_long
-from riskloom.plans import dataset, experiments, explanations, network_models, score_checks, scoring, tree_models, tuning
+from riskloom.plans import (
+    dataset,
+    experiments,
+    explanations,
+    network_models,
+    score_checks,
+    scoring,
+    tree_models,
+    tuning,
+)
 from riskloom.plans.applications_sql import BASELINE_FEATURES, JOINT_ENCODING
 from riskloom.plans.dataset_sql import DATASET_VALUES
 from riskloom.plans.splits import split_and_save_applications
 from riskloom.sources.artifacts import read_feature_list, read_model, read_settings, write_settings
 from riskloom.sources.csv_files import read_submission
-from riskloom.sources.tables import read_unlabelled
+from riskloom.sources.tables import read_stored, read_unlabelled
 from tests.support import assert_matches_sql, newton_logistic, pair_auc, rows, run_sql
 
 
@@ -61,7 +70,8 @@ def assert_saved_model_gives_the_submission(spark, data_dir, folder, dataset_dir
 
 
 def test_stored_splits_share_one_schema_and_read_back_under_their_feature_names(spark, data_dir, dataset_dir):
-    schemas = [spark.read.parquet(f"{dataset_dir}/dataset/split={name}").schema for name in ("train", "dev", "test", "score")]
+    folders = [f"{dataset_dir}/dataset/v1/split={name}" for name in ("train", "dev", "test", "score")]
+    schemas = [spark.read.parquet(folder).schema for folder in folders]
     assert all(schema == schemas[0] for schema in schemas)
     assert len({name.lower() for name in schemas[0].names}) == len(schemas[0])
     stored = to_long(dataset.read_dataset(spark, dataset_dir))
@@ -80,10 +90,12 @@ def test_stored_splits_share_one_schema_and_read_back_under_their_feature_names(
     ],
     ids=lambda job: job.__name__,
 )
-def test_models_beat_chance_report_their_auc_and_can_be_reused(spark, data_dir, dataset_dir, tmp_path, check_scores, job):
+def test_models_beat_chance_report_their_auc_and_can_be_reused(
+    spark, data_dir, dataset_dir, tmp_path, check_scores, job
+):
     scores = check_scores(job(spark, data_dir, str(tmp_path)), tmp_path)
     assert auc_on(scores, "dev", "test") > 0.65
-    reported = dict(spark.read.parquet(str(tmp_path / "metrics")).select("split", "auc").collect())
+    reported = dict(read_stored(spark, tmp_path, "metrics").select("split", "auc").collect())
     assert reported == pytest.approx({"train": auc_on(scores, "train"), "dev": auc_on(scores, "dev")})
     assert_saved_model_gives_the_submission(spark, data_dir, tmp_path, dataset_dir)
 
@@ -108,14 +120,14 @@ def test_calibrated_external_score_keeps_the_order_and_matches_the_default_rate(
 def test_model_imputation_beats_the_mean_and_keeps_what_was_observed(spark, data_dir, tmp_path):
     imputed = tree_models.model_impute_external_score(spark, data_dir, str(tmp_path)).toPandas()
     assert imputed.filled.equals(imputed.observed.fillna(imputed.prediction)) and imputed.filled.notna().all()
-    errors = spark.read.parquet(str(tmp_path / "errors")).toPandas().set_index("predictor").mse
+    errors = read_stored(spark, tmp_path, "errors").toPandas().set_index("predictor").mse
     assert errors["prediction"] == pytest.approx(((imputed.prediction - imputed.observed) ** 2).mean())
     assert errors["prediction"] < 0.9 * errors["mean"] and errors["mean"] == pytest.approx(imputed.observed.var(ddof=0))
 
 
 def test_the_fixed_network_records_every_epoch(spark, data_dir, tmp_path, check_scores):
     scores = check_scores(network_models.fixed_network_scores(spark, data_dir, str(tmp_path), epochs=12), tmp_path)
-    last, *earlier = spark.read.parquet(str(tmp_path / "history")).orderBy("epoch", ascending=False).collect()
+    last, *earlier = read_stored(spark, tmp_path, "history").orderBy("epoch", ascending=False).collect()
     dev = scores[scores.split == "dev"]
     assert len(earlier) == 11 and auc_on(scores, "dev", "test") > 0.65
     assert last.dev_loss == pytest.approx(-np.log(np.where(dev.target, dev.probability, 1 - dev.probability)).mean())
@@ -123,7 +135,8 @@ def test_the_fixed_network_records_every_epoch(spark, data_dir, tmp_path, check_
 
 
 def test_training_history_marks_the_best_and_the_closest_epoch(spark, data_dir, dataset_dir):
-    history = network_models.network_training_history(spark, data_dir, dataset_dir, epochs=8).orderBy("epoch").toPandas()
+    result = network_models.network_training_history(spark, data_dir, dataset_dir, epochs=8)
+    history = result.orderBy("epoch").toPandas()
     assert list(history.epoch) == list(range(1, 9)) and history.train_loss.min() < history.train_loss[0]
     assert history.is_best.equals(history.dev_auc == history.dev_auc.max())
     assert history.is_closest.equals(history.auc_gap == (history.train_auc - history.dev_auc).abs().min())
@@ -134,7 +147,8 @@ def test_the_ensemble_averages_both_models(spark, data_dir, dataset_dir, tmp_pat
     assert scores.probability.equals((scores.tree_probability + scores.network_probability) / 2)
     assert auc_on(scores, "test") > 0.65
 
-    cells = np.minimum(scores[scores.split == "score"][["tree_probability", "network_probability"]] * 32, 31).astype(int)
+    pairs = scores[scores.split == "score"][["tree_probability", "network_probability"]]
+    cells = np.minimum(pairs * 32, 31).astype(int)
     grid = score_checks.ensemble_agreement(spark, data_dir, str(tmp_path))
     assert {(x, y): n for x, y, n, _ in grid.collect()} == Counter(map(tuple, cells.to_numpy()))
     at_top = scores.network_probability == scores.groupby("split").network_probability.transform("max")
@@ -149,7 +163,7 @@ def test_calibrating_on_dev_restores_the_default_rate(spark, data_dir, dataset_d
     assert dev.dev_calibrated.mean() == pytest.approx(dev.target.mean(), abs=1 / len(dev))
     assert scores.dev_calibrated.is_monotonic_increasing and scores.train_calibrated.is_monotonic_increasing
     for report in ("calibration_curves", "metrics", "log_loss"):
-        assert spark.read.parquet(str(tmp_path / report)).select("split", "output").distinct().count() == 6
+        assert read_stored(spark, tmp_path, report).select("split", "output").distinct().count() == 6
     assert_saved_model_gives_the_submission(spark, data_dir, tmp_path, dataset_dir)
 
     curves = score_checks.calibrated_score_densities(spark, data_dir, str(tmp_path))
@@ -191,12 +205,13 @@ def test_importances_cover_every_feature(spark, data_dir, dataset_dir, few_trees
 
 
 def test_feature_reduction_keeps_every_steps_model_and_features(spark, data_dir, few_trees, tmp_path):
-    report = experiments.feature_reduction(spark, data_dir, str(tmp_path), few_trees, steps=2).orderBy("round").toPandas()
+    result = experiments.feature_reduction(spark, data_dir, str(tmp_path), few_trees, steps=2)
+    report = result.orderBy("round").toPandas()
     assert list(report.n_dropped) == [0, *-np.diff(report.n_features)] and np.isnan(report.cutoff[0])
     for number, n_features in enumerate(report.n_features):
         features = read_feature_list(spark, f"{tmp_path}/steps/{number}")
         assert len(features) == n_features
-        assert boosted_stages(read_model(f"{tmp_path}/steps/{number}"))[0].features == features
+        assert boosted_stages(read_model(spark, f"{tmp_path}/steps/{number}"))[0].features == features
     assert len(read_feature_list(spark, str(tmp_path))) == report.n_features[report.dev_auc.idxmax()]
 
 
@@ -220,10 +235,10 @@ def test_selection_and_search_hand_their_choices_to_the_refit(spark, data_dir, d
     tuned, final = str(tmp_path / "tuned"), str(tmp_path / "final")
     check_scores(tuning.select_tune_and_score(spark, data_dir, tuned, dataset_dir, steps=1, trials=4, folds=2), tuned)
     scores = check_scores(tree_models.refit_on_train_and_dev(spark, data_dir, final, dataset_dir, tuned, tuned), final)
-    vectorizer, trees = boosted_stages(read_model(final))
+    vectorizer, trees = boosted_stages(read_model(spark, final))
     assert vectorizer.features == read_feature_list(spark, tuned)
     assert trees.getStepSize() == read_settings(spark, tuned, BoostedTrees).learning_rate
-    assert spark.read.parquet(f"{final}/metrics").first().auc == pytest.approx(auc_on(scores, "train", "dev"))
+    assert read_stored(spark, final, "metrics").first().auc == pytest.approx(auc_on(scores, "train", "dev"))
     assert auc_on(scores, "test") > 0.65
 
 
@@ -255,6 +270,8 @@ def test_the_network_search_resumes_from_its_folder(spark, data_dir, dataset_dir
 
 
 def test_the_balanced_search_retrains_and_calibrates_its_winner(spark, data_dir, dataset_dir, tmp_path, check_scores):
-    result = tuning.balanced_network_search(spark, data_dir, str(tmp_path), dataset_dir, trials=4, epochs=3, final_epochs=5)
+    result = tuning.balanced_network_search(
+        spark, data_dir, str(tmp_path), dataset_dir, trials=4, epochs=3, final_epochs=5
+    )
     assert auc_on(check_scores(result, tmp_path, "dev_calibrated"), "dev", "test") > 0.65
     assert read_settings(spark, str(tmp_path), Network).epochs == 5

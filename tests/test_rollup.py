@@ -22,7 +22,12 @@ def test_levels_are_counted_with_zeros_even_if_only_keyless_rows_have_them(table
 def test_statistics_names_and_levels_can_be_chosen(table):
     frame = table("id int, `a.b` long, other int, c string", (1, 2**62, 0, "x"), (1, 2**62, 0, "y"))
     result = rollup(
-        frame, "id", exclude=["other"], levels={"c": ["y", "new"]}, statistics=["sum"], name_pattern="{statistic}_{column}"
+        frame,
+        "id",
+        exclude=["other"],
+        levels={"c": ["y", "new"]},
+        statistics=["sum"],
+        name_pattern="{statistic}_{column}",
     )
     assert result.columns == ["id", "sum_a_b", "count_c_y", "count_c_new"]
     assert rows(result) == [(1, 2.0**63, 1, 0)]
@@ -32,13 +37,15 @@ def test_two_levels_weigh_every_loan_alike(table):
     payments = [(1, 1, 10, "a"), (1, 1, 30, "a"), (1, 2, 50, "a"), (1, 3, None, None), (2, 2, 7, "b")]
     result = two_level_rollup(table("id int, loan int, x int, c string", *payments), "id", "loan")
     first, second = result.orderBy("id").collect()
-    assert (first.x_mean_mean, first.x_sum_mean, first.x_sum_min, first.x_sum_sum, first.x_max_min) == (35, 30, 0, 90, 30)
+    assert (first.x_mean_mean, first.x_max_min) == (35, 30)
+    assert (first.x_sum_mean, first.x_sum_min, first.x_sum_sum) == (30, 0, 90)
     assert (first.count_count_c_a, first.count_count_c_b) == (3, 0)
     assert (second.x_max_max, second.count_count_c_b) == (7, 1)
 
 
 def test_a_key_with_a_third_of_the_rows_is_rolled_up_whole(spark):
-    frame = spark.range(0, 90_000, numPartitions=6).selectExpr("IF(id % 3 = 0, -1, id % 500) AS key", "id % 9000 AS loan", "id AS x")
+    ids = spark.range(0, 90_000, numPartitions=6)
+    frame = ids.selectExpr("IF(id % 3 = 0, -1, id % 500) AS key", "id % 9000 AS loan", "id AS x")
     hot = two_level_rollup(frame, "key", "loan").where(F.col("key") == -1).first()
     assert hot.x_sum_sum == sum(range(0, 90_000, 3))
     assert hot.x_mean_mean == pytest.approx(hot.x_sum_sum / 30_000)
@@ -47,7 +54,8 @@ def test_a_key_with_a_third_of_the_rows_is_rolled_up_whole(spark):
 def test_loan_standing_follows_the_latest_month_only(table):
     reports = [(1, -2, "0"), (1, -1, "4"), (2, -1, "5"), (2, 0, "1"), (3, -5, "2"), (4, 0, "c"), (4, 0, None)]
     loans = loan_status_table(table("sk_id_bureau long, months_balance long, status string", *reports))
-    names = ["month_count", "age_of_latest_bureau_loan_status", "latest_in_arrears", "latest_in_default", "total_status_c"]
+    names = ["month_count", "age_of_latest_bureau_loan_status"]
+    names += ["latest_in_arrears", "latest_in_default", "total_status_c"]
     assert rows(loans.select("sk_id_bureau", *(f"bureau_balance_{name}" for name in names))) == [
         (1, 2, 1, 1, 1, 0),
         (2, 2, 0, 0, 0, 0),

@@ -14,7 +14,7 @@ from riskloom.operators.sampling import (
     train_dev_test,
 )
 from riskloom.plans import splits
-from riskloom.sources.tables import read_labelled
+from riskloom.sources.tables import read_labelled, read_stored
 from tests.support import NAN, rows
 
 
@@ -24,7 +24,14 @@ def assigned(frame, expression):
 
 @pytest.mark.parametrize(
     ("n_rows", "sizes"),
-    [(0, (0, 0, 0)), (1, (1, 0, 0)), (2, (1, 1, 0)), (11, (3, 2, 6)), (15, (3, 3, 9)), (300_001, (60_001, 60_000, 180_000))],
+    [
+        (0, (0, 0, 0)),
+        (1, (1, 0, 0)),
+        (2, (1, 1, 0)),
+        (11, (3, 2, 6)),
+        (15, (3, 3, 9)),
+        (300_001, (60_001, 60_000, 180_000)),
+    ],
 )
 def test_splits_have_exact_sizes(spark, n_rows, sizes):
     frame = spark.range(n_rows)
@@ -110,12 +117,13 @@ def test_all_jobs_share_the_saved_split_and_a_rerun_replaces_it(spark, data_dir,
     saved = splits.split_and_save_applications(spark, data_dir, str(tmp_path)).toPandas()
     labelled = read_labelled(spark, data_dir)
     assert len(saved) == labelled.count()
-    assert spark.read.parquet(str(tmp_path / "splits" / "split=dev")).columns == labelled.columns
+    assert spark.read.parquet(f"{tmp_path}/splits/v2/split=dev").columns == labelled.columns
 
     balance = splits.class_balance(spark, data_dir).toPandas().set_index("split")
     for name, part in [("all", saved), *saved.groupby("split")]:
         defaults, others = part.target.sum(), (part.target == 0).sum()
-        assert list(balance.loc[name]) == pytest.approx([len(part), defaults, others, others - defaults, part.target.mean()])
+        expected = [len(part), defaults, others, others - defaults, part.target.mean()]
+        assert list(balance.loc[name]) == pytest.approx(expected)
 
     held_out = splits.holdout_split(spark, data_dir).where("held_out").toPandas()
     assert set(held_out.sk_id_curr) == set(saved.sk_id_curr[saved.split == "test"])
@@ -136,7 +144,7 @@ def test_splits_are_compared_on_shared_bins(spark, damaged_data_dir):
 
 def test_the_balanced_table_has_every_column_and_a_row_per_copy(spark, small_data_dir, tmp_path):
     copies = splits.oversample_defaults(spark, small_data_dir, str(tmp_path)).toPandas()
-    balanced = spark.read.parquet(str(tmp_path / "balanced"))
+    balanced = read_stored(spark, tmp_path, "balanced")
     assert balanced.columns == [*read_labelled(spark, small_data_dir).columns, "copy"]
     assert balanced.count() == copies.copies.sum() == 2 * (copies.target == 0).sum()
     assert set(splits.stratified_folds(spark, small_data_dir).toPandas().sk_id_curr) == set(copies.sk_id_curr)

@@ -50,7 +50,7 @@ def test_upserts_replace_rows_across_snapshots_and_ignore_replays(spark, table,
         expected.update(changes)
         assert rows(stored.read()) == sorted(expected.items())
     assert stored.snapshots.versions() == [1, 3]
-    assert {file.split("/")[-2] for file in stored.read().inputFiles()} == {"version=3", "version=4"}
+    assert {file.split("/")[-3] for file in stored.read().inputFiles()} == {"version=3", "version=4"}
 
 
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
@@ -64,7 +64,9 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
 
 
 @pytest.mark.parametrize("after_writing", [False, True])
-def test_loan_statuses_equal_the_batch_result_after_a_stop(spark, damaged_data_dir, tmp_path, monkeypatch, after_writing):
+def test_loan_statuses_equal_the_batch_result_after_a_stop(
+    spark, damaged_data_dir, tmp_path, monkeypatch, after_writing
+):
     source, output = deliver(damaged_data_dir, "bureau_balance", tmp_path / "in", [0, 1]), str(tmp_path / "out")
     stop_at_upsert(monkeypatch, 1, after_writing)
     with pytest.raises(Exception, match="stopped by the test"):

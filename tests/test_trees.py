@@ -62,12 +62,16 @@ def test_a_fit_ignores_row_order_and_survives_saving(packed, model, tmp_path):
     assert rows(again.select("id", "probability")) == rows(model.transform(packed).select("id", "probability"))
 
 
-def test_logistic_regression_refuses_gaps_and_follows_a_single_class(packed):
+def test_logistic_regression_refuses_gaps(packed):
     with pytest.raises(Exception, match="gaps filled"):
         Logistic().fit(packed, "y", ["id"])
+
+
+@pytest.mark.parametrize("learner", [Logistic(), RandomForest(trees=3)])
+def test_a_single_class_is_predicted_with_certainty(packed, learner):
     whole = select_features(packed, ["a", "b"])
     for label in (0, 1):
-        scored = Logistic().fit(whole.where(F.col("y") == label), "y", ["id"]).transform(whole)
+        scored = learner.fit(whole.where(F.col("y") == label), "y", ["id"]).transform(whole)
         assert rows(scored.select("probability").distinct()) == [(label,)]
 
 
@@ -106,9 +110,12 @@ def test_contributions_equal_brute_force_shapley_values(packed, model, nodes, n_
     explained = explain(model, packed.where(F.col("id") >= 1200 - n_explained).coalesce(1)).collect()
     subsets = [frozenset(known) for size in range(6) for known in itertools.combinations(range(5), size)]
     for row, x in zip(explained[:6], matrix(explained)):
-        worth = {s: 2 * sum(w * expected(t, nodes[t, 0], training, x, s) for t, w in enumerate(weights)) for s in subsets}
+        worth = {
+            s: 2 * sum(w * expected(t, nodes[t, 0], training, x, s) for t, w in enumerate(weights)) for s in subsets
+        }
         shapley = [
-            sum((worth[s | {i}] - worth[s]) / (5 * math.comb(4, len(s))) for s in subsets if i not in s) for i in range(5)
+            sum((worth[s | {i}] - worth[s]) / (5 * math.comb(4, len(s))) for s in subsets if i not in s)
+            for i in range(5)
         ]
         assert row.contributions == pytest.approx(shapley, abs=1e-10)
         assert row.base_value == pytest.approx(worth[frozenset()], abs=1e-10)
@@ -148,7 +155,8 @@ def test_learning_curve_fits_nested_subsets_and_skips_those_with_one_class(packe
         subsets.append({row.id for row in subset.collect()})
         return SMALL_TREES.fit(subset, "y", ["id"])
 
-    tiny, half, whole = quality_by_size(fit, packed.where("id < 300"), "y", "id", [1, 50, 100], folds=2).sort("percent").collect()
+    curve = quality_by_size(fit, packed.where("id < 300"), "y", "id", [1, 50, 100], folds=2)
+    tiny, half, whole = curve.orderBy("percent").collect()
     assert (tiny.n_rows, tiny.cv_auc_mean, tiny.fit_seconds_std) == (1, None, None)
     assert (half.n_rows, whole.n_rows) == pytest.approx((75, 150), abs=0.5)
     assert whole.train_auc_mean > whole.cv_auc_mean > 0.7 and whole.fit_seconds_mean > 0
