@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.feature_tables import FEATURES, feature_names
 from riskloom.operators.metrics import exact_auc
+from riskloom.operators.reshape import melt_numbers
 from riskloom.workspace import checkpoint
 
 LABEL = "label"
@@ -97,3 +98,12 @@ def model_auc(model: Transformer, rows: DataFrame, label: str) -> float | None:
 def model_auc_by(model: Transformer, rows: DataFrame, label: str, group: str) -> dict[object, float | None]:
     """The same for each value of a column with a few values, such as the split, in one pass."""
     return dict(exact_auc(model.transform(rows), PROBABILITY, label, [group]).select(group, "auc").collect())
+
+
+def model_aucs(models: Sequence[Transformer], rows: DataFrame, label: str) -> list[float | None]:
+    """The same for each of several classifiers of a packed table, in one pass."""
+    names = [f"_score_{number}" for number in range(len(models))]
+    for name, model in zip(names, models):
+        rows = model.transform(rows).withColumnRenamed(PROBABILITY, name)
+    areas = exact_auc(melt_numbers(rows, names, [label], "model"), "value", label, ["model"])
+    return list(map(dict(areas.select("model", "auc").collect()).get, names))

@@ -1,6 +1,6 @@
 """The three layouts of a feature table, and joins between feature tables.
 
-* **Wide**: one column per feature. Builders deliver this, and it is what gets stored.
+* **Wide**: one column per feature. Roll-ups and encoders give this, and it is what gets stored.
 * **Packed**: one ``features`` array of nullable doubles, with the names in its column metadata. Joins
   and models use this, so that their plans stay a few columns wide whatever the number of features.
 * **Long**: one row per entity and feature, a schema that does not depend on the data.

@@ -9,6 +9,7 @@ from riskloom.functions.categories import keep_levels
 from riskloom.functions.columns import number
 from riskloom.jobs import job
 from riskloom.operators.checks import guard_unique, report_offenders
+from riskloom.operators.feature_tables import pack
 from riskloom.operators.joins import latest_rows
 from riskloom.operators.rollup import rollup
 from riskloom.plans.history import deliver_features
@@ -57,17 +58,17 @@ def loan_status_table(reports: DataFrame) -> DataFrame:
 
 
 def bureau_feature_table(loans: DataFrame, reports: DataFrame) -> DataFrame:
-    """One wide row for every applicant with a bureau loan, checked to miss and repeat no one."""
+    """One packed row for every applicant with a bureau loan, checked to miss and repeat no one."""
     category = keep_levels(F.col("credit_type"), MAIN_CREDIT_TYPES, "Other")
     described = loans.withColumn("credit_type_category", category).join(loan_status_table(reports), BUREAU_LOAN, "left")
     features = rollup(described, APPLICANT, BUREAU_PREFIX, exclude=[BUREAU_LOAN])
     applicants = loans.select(APPLICANT).dropna().distinct()
     report_offenders(applicants.join(features, APPLICANT, "left_anti"), "The bureau roll-up lost applicants")
-    return guard_unique(features, APPLICANT, "The bureau roll-up")
+    return guard_unique(pack(features, [APPLICANT]), APPLICANT, "The bureau roll-up")
 
 
 def read_bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide bureau features of a data folder."""
+    """The packed bureau features of a data folder."""
     return bureau_feature_table(read_table(spark, data_dir, "bureau"), read_table(spark, data_dir, "bureau_balance"))
 
 

@@ -90,7 +90,7 @@ def modeling_dataset(spark: SparkSession, data_dir: str, output_dir: str | None
     and keep their feature in the column metadata. Returns the stored values, one row per feature.
     """
     map_concurrently(spark, partial(require_declared_columns, spark, data_dir), SOURCE_SCHEMAS)
-    wide = unpack(build_dataset(spark, data_dir, seed=seed))
+    wide = unpack(build_dataset(spark, data_dir, seed=seed).sortWithinPartitions(SPLIT))
     stored = write_table(wide, job_folder(spark, "dataset", output_dir), DATASET_TABLE, [SPLIT], _PLAIN_ENCODING)
     return to_long(pack(stored, NOT_FEATURES)).select(APPLICANT, "feature", SPLIT, TARGET, "value")
 
@@ -147,5 +147,4 @@ def fitted_state_roundtrip(
 
 
 def _packed_history(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    wide = read_bureau_features(spark, data_dir) if name == "bureau" else read_history_features(spark, data_dir, name)
-    return pack(wide, [APPLICANT])
+    return read_bureau_features(spark, data_dir) if name == "bureau" else read_history_features(spark, data_dir, name)

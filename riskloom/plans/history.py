@@ -16,7 +16,7 @@ from riskloom.operators.feature_tables import join_features, pack, to_long, unpa
 from riskloom.operators.ordering import with_row_number
 from riskloom.operators.rollup import rollup, two_level_rollup
 from riskloom.sources.schemas import APPLICANT, LOAN, LOAN_RECORD_TABLES
-from riskloom.sources.tables import deliver, read_table
+from riskloom.sources.tables import deliver, read_table, write_table
 
 # The histories share column names, so each has a prefix of its own.
 PREFIXES = {
@@ -28,7 +28,7 @@ PREFIXES = {
 
 
 def history_feature_table(name: str, history: DataFrame) -> DataFrame:
-    """One wide row per applicant of the named history, checked to repeat no one.
+    """One packed row per applicant of the named history, checked to repeat no one.
 
     Payments and months are rolled up per loan first, so that a long loan weighs no more than a short one.
     """
@@ -36,24 +36,25 @@ def history_feature_table(name: str, history: DataFrame) -> DataFrame:
         features = two_level_rollup(history, APPLICANT, LOAN, PREFIXES[name])
     else:
         features = rollup(history, APPLICANT, PREFIXES[name], exclude=[LOAN])
-    return guard_unique(features, APPLICANT, f"The roll-up of {name}")
+    return guard_unique(pack(features, [APPLICANT]), APPLICANT, f"The roll-up of {name}")
 
 
 def read_history_features(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The wide features of one history of a data folder."""
+    """The packed features of one history of a data folder."""
     return history_feature_table(name, read_table(spark, data_dir, name))
 
 
 def all_history_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row for every applicant who is in any of the four histories."""
+    """One packed row for every applicant who is in any of the four histories."""
     tables = map_concurrently(spark, partial(read_history_features, spark, data_dir), PREFIXES)
-    joined = join_features([pack(table, [APPLICANT]) for table in tables], APPLICANT, "full")
-    return unpack(guard_unique(joined, APPLICANT, "The join of the histories"))
+    return guard_unique(join_features(tables, APPLICANT, "full"), APPLICANT, "The join of the histories")
 
 
-def deliver_features(wide: DataFrame, output_dir: str | None) -> DataFrame:
-    """Deliver a wide table of applicants, and list it with one row per applicant and feature."""
-    return to_long(pack(deliver(wide, output_dir, "features"), [APPLICANT]))
+def deliver_features(packed: DataFrame, output_dir: str | None) -> DataFrame:
+    """List features with one row per applicant and feature, after storing them wide if there is a folder."""
+    if output_dir is not None:
+        packed = pack(write_table(unpack(packed), output_dir, "features"), [APPLICANT])
+    return to_long(packed)
 
 
 @job
@@ -68,7 +69,7 @@ def installment_features(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Payments have no categories, so unlike the other histories these columns never depend on the data.
     """
-    return deliver(read_history_features(spark, data_dir, "installments_payments"), output_dir, "features")
+    return deliver(unpack(read_history_features(spark, data_dir, "installments_payments")), output_dir, "features")
 
 
 @job
