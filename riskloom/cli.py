@@ -37,6 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         command.add_argument("--result", help="a new folder for the job's result as Parquet; without it, it is shown")
         command.add_argument("--show", type=int, default=20, help="rows to show (default: %(default)s)")
+        command.add_argument("--conf", nargs=2, action="append", metavar=("KEY", "VALUE"), help="a Spark setting")
     return parser
 
 
@@ -54,11 +55,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and store or show its result."""
     options = vars(build_parser().parse_args(arguments))
     name, result_dir, shown_rows = options.pop("job"), options.pop("result"), options.pop("show")
+    settings = dict(options.pop("conf") or [])
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
 
     try:
-        result = JOBS[name](build_session(f"riskloom {name}"), **options)
+        result = JOBS[name](build_session(f"riskloom {name}", settings), **options)
         if result_dir is None:
             result.show(shown_rows, truncate=60)
         else:

@@ -107,7 +107,8 @@ def join_features(tables: Sequence[DataFrame], key: str, how: str) -> DataFrame:
         found = [F.first(quoted(name), ignorenulls=True).alias(name) for name in stacked.columns if name != key]
         joined = stacked.groupBy(key).agg(*found)
     else:
-        joined = join_all(renamed, key, how)
+        # Spark sizes an array as one element, and would broadcast tables far beyond its own limit.
+        joined = join_all([renamed[0], *(table.hint("merge") for table in renamed[1:])], key, how)
     padded = [f"coalesce({part}, array_repeat(double(NULL), {len(own)}))" for part, own in zip(parts, names)]
     values = F.expr(f"concat({', '.join(padded)})")
     return with_features(joined, values, [name for own in names for name in own]).drop(*parts)

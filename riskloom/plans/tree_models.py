@@ -1,7 +1,7 @@
-"""Boosted-tree models of default, from the application form alone up to all eight sources.
+"""Models of default that MLlib fits, from the application form alone up to all eight sources.
 
-Each job leaves ``model``, ``scores``, ``metrics`` and ``submission`` in its folder and returns the scores.
-``settings_dir`` names the folder of a search whose winning settings should replace the defaults.
+A boosted-tree job leaves ``model``, ``scores``, ``metrics`` and ``submission`` in its folder and returns the
+scores. ``settings_dir`` names the folder of a search whose winning settings should replace the defaults.
 """
 
 from __future__ import annotations

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that SQL, on clean and on damaged tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskloom.plans import (
@@ -82,9 +84,24 @@ DEFINITIONS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, damaged_data_dir):
+    """The selected comparisons, running a few at a time: on small tables a job mostly waits on Spark."""
+    folders = {"clean": data_dir, "damaged": damaged_data_dir}
+
+    def compare(job, tables):
+        assert_matches_sql(job(spark, folders[tables]), DEFINITIONS[job], folders[tables])
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["clean", "damaged"])
 @pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, any_data_dir, job):
-    assert_matches_sql(job(spark, any_data_dir), DEFINITIONS[job], any_data_dir)
+def test_job_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()
 
 
 def test_modeling_dataset_values_match_their_sql(spark, any_data_dir):
