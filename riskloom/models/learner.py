@@ -29,14 +29,16 @@ MAX_PARTITION_CELLS = 32_000_000
 _SMALL_TABLE_CELLS = 250_000
 
 
-def partition_count(n_rows: int, width: int) -> int:
+def partition_count(n_rows: int, width: int, side_by_side: bool = False) -> int:
     """How many partitions to train on. It depends on the data alone, so any cluster fits the same model.
 
     Every iteration pays for each partition, so the count grows with the square root of the data at
-    first, and in proportion once partitions are full.
+    first, and in proportion once partitions are full. Fits that run ``side_by_side`` fill the cluster
+    together, so each of them does with half as many.
     """
     cells = max(n_rows * width, _SMALL_TABLE_CELLS)
-    return max(2 ** round(math.log2(cells / _SMALL_TABLE_CELLS) / 2), math.ceil(cells / MAX_PARTITION_CELLS), 2)
+    spread = 2 ** round(math.log2(cells / _SMALL_TABLE_CELLS) / 2)
+    return max(spread // 2 if side_by_side else spread, math.ceil(cells / MAX_PARTITION_CELLS), 2)
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,9 @@ class Learner(ABC):
             return self.train(data)
 
     @contextmanager
-    def training_set(self, packed: DataFrame, label: str, keys: Sequence[str]) -> Iterator[TrainingSet]:
+    def training_set(
+        self, packed: DataFrame, label: str, keys: Sequence[str], side_by_side: bool = False
+    ) -> Iterator[TrainingSet]:
         """Spread and order the rows by key, and cache them until the block ends.
 
         The layout follows from the keys, so the fit does not depend on how the table was stored. The
@@ -75,7 +79,7 @@ class Learner(ABC):
         features, n_rows = feature_names(packed), packed.count()
         if not n_rows or not features:
             raise ValueError(f"Cannot fit on {n_rows} rows with {len(features)} features.")
-        n_partitions = partition_count(n_rows, len(features))
+        n_partitions = partition_count(n_rows, len(features), side_by_side)
         ordered = packed.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
         rows = checkpoint(self._as_input(ordered.select(F.col(label).cast("double").alias(LABEL), FEATURES))).persist()
         try:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import literal, quoted, string_columns
 from riskloom.operators.feature_tables import project_features
 from riskloom.operators.levels import Levels, find_levels
+from riskloom.operators.ordering import with_positions
+from riskloom.operators.reshape import melt_levels
+from riskloom.operators.small_tables import broadcast_if_small
 from riskloom.operators.stages import SavedStage
 
 NULL_LEVEL = "nan"
@@ -107,3 +110,27 @@ class FlagEncoderModel(SavedStage, Model):
 
     def _is_unseen(self, name: str) -> str:
         return f"{self._place(name)} <=> 0"
+
+
+def set_flags_by_join(train: DataFrame, frame: DataFrame, key: str) -> DataFrame:
+    """What ``set_flags`` gives with a catch-all flag, for more levels than an encoder can hold.
+
+    The levels stay a distributed table, numbered in their order and joined to the cells.
+    """
+    columns, null_as_level = string_columns(train, [key]), {"level": NULL_LEVEL}
+    levels = melt_levels(train, columns).fillna(null_as_level).distinct()
+    placed = with_positions(levels.withColumn("n", F.lit(1)), ["column_name"], "level")
+    sizes = broadcast_if_small(placed.select("column_name", "n_total").distinct())
+    return (
+        melt_levels(frame, columns, keep=[key])
+        .fillna(null_as_level)
+        .join(placed.drop("n_total"), ["column_name", "level"], "left")
+        .join(sizes, "column_name", "left")
+        .selectExpr(
+            quoted(key),
+            "column_name",
+            "int(coalesce(n_before, n_total, 0)) AS flag_index",
+            "int(coalesce(n_total, 0) + 1) AS n_flags",
+            "n_before IS NULL AS is_unseen",
+        )
+    )

@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 MAX_BROADCAST_ROWS = 200_000
 
 
+class TooManyRows(ValueError):
+    """A table that had to be small is not."""
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Python rows as a table that lives in the plan itself and needs no Python worker to read."""
     struct = StructType.fromDDL(schema)
@@ -24,7 +28,7 @@ def collect_at_most(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a table that has to be small. One that is not is an error, never cut short."""
     rows = frame.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"Found more than {max_rows:,} {what}.")
+        raise TooManyRows(f"Found more than {max_rows:,} {what}.")
     return rows
 
 

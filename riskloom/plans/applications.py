@@ -13,12 +13,12 @@ from riskloom.functions.columns import nan_to_null, number_columns, string_colum
 from riskloom.functions.names import clean_name, feature_of
 from riskloom.jobs import job
 from riskloom.operators.checks import category_nulls, report_offenders
-from riskloom.operators.encoding import FlagEncoder, FlagEncoderModel
+from riskloom.operators.encoding import FlagEncoder, FlagEncoderModel, set_flags_by_join
 from riskloom.operators.feature_tables import pack, to_long, unpack
 from riskloom.operators.preparation import FeaturePacker, MeanImputer, ModeImputer, RangeScaler, SparseColumnDropper
 from riskloom.operators.reshape import stack
 from riskloom.operators.sampling import SPLIT
-from riskloom.operators.small_tables import small_table
+from riskloom.operators.small_tables import TooManyRows, small_table
 from riskloom.operators.stages import FunctionStage
 from riskloom.sources.artifacts import read_model, write_model
 from riskloom.sources.schemas import APPLICANT, TARGET
@@ -139,11 +139,20 @@ def encode_with_training_levels(
     A level that training never had sets the catch-all flag, or fails the job if ``strict``.
     ``output_dir`` gets the 0/1 flags, in the same order, as ``features``.
     """
-    encoder = FlagEncoder(unseen="error" if strict else "catch_all").fit(read_labelled(spark, data_dir))
-    unlabelled = read_unlabelled(spark, data_dir)
+    labelled, unlabelled = read_labelled(spark, data_dir), read_unlabelled(spark, data_dir)
+    try:
+        encoder = FlagEncoder(unseen="catch_all").fit(labelled)
+        flags = encoder.set_flags(unlabelled, APPLICANT)
+    except TooManyRows:
+        # Free text has too many levels for a column each, but their positions can still be given.
+        if output_dir is not None:
+            raise
+        flags = set_flags_by_join(labelled, unlabelled, APPLICANT)
+    if strict:
+        report_offenders(flags.where("is_unseen").select(APPLICANT, "column_name"), "Levels unseen in training")
     if output_dir is not None:
         write_table(encoder.transform(unlabelled), output_dir, "features")
-    return encoder.set_flags(unlabelled, APPLICANT)
+    return flags
 
 
 @job

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.schemas import SCHEMAS
 
@@ -110,3 +110,11 @@ def newton_logistic(x: np.ndarray, y: np.ndarray, penalty: float) -> Callable[[n
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Drop all shuffle output and cached blocks, as the loss of the only executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)

@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml import Pipeline, PipelineModel
@@ -7,7 +8,7 @@ from riskloom.operators.checks import DataQualityError
 from riskloom.operators.dense_input import DenseScaler, DenseScalerModel
 from riskloom.operators.encoding import FlagEncoder
 from riskloom.operators.feature_tables import feature_names, pack
-from riskloom.operators.levels import find_levels
+from riskloom.operators.levels import MAX_LEVELS, find_levels
 from riskloom.operators.preparation import (
     ColumnDropper,
     FeaturePacker,
@@ -19,8 +20,9 @@ from riskloom.operators.preparation import (
 )
 from riskloom.operators.stages import FunctionStage
 from riskloom.plans import applications
+from riskloom.plans.applications_sql import TRAINING_LEVEL_FLAGS
 from riskloom.sources.tables import read_applicants, read_labelled, read_unlabelled
-from tests.support import AWKWARD_LEVELS, NAN, rows
+from tests.support import AWKWARD_LEVELS, NAN, assert_matches_sql, copy_data, rows
 
 
 @pytest.mark.parametrize(
@@ -148,3 +150,20 @@ def test_offenders_are_logged_and_strict_jobs_fail_on_them(spark, data_dir, capl
     assert offender in caplog.text
     with pytest.raises(DataQualityError, match=offender):
         job(spark, data_dir, strict=True)
+
+
+def test_strict_encoding_fails_on_an_unseen_level(spark, data_dir):
+    with pytest.raises(DataQualityError, match="organization_type"):
+        applications.encode_with_training_levels(spark, data_dir, strict=True)
+
+
+def test_free_text_with_too_many_levels_for_columns_still_gets_its_positions(spark, damaged_data_dir, tmp_path):
+    def add_free_text(name, table):
+        if name != "application_train":
+            return table
+        ids = range(MAX_LEVELS + 1)
+        typed = pa.table({"sk_id_curr": ids, "organization_type": [f"employer {number}" for number in ids]})
+        return pa.concat_tables([table, typed], promote_options="default")
+
+    folder = copy_data(damaged_data_dir, tmp_path, add_free_text)
+    assert_matches_sql(applications.encode_with_training_levels(spark, folder), TRAINING_LEVEL_FLAGS, folder)

@@ -15,7 +15,7 @@ from riskloom.operators.sampling import (
 )
 from riskloom.plans import splits
 from riskloom.sources.tables import read_labelled, read_stored
-from tests.support import NAN, rows
+from tests.support import NAN, lose_executor_data, rows
 
 
 def assigned(frame, expression):
@@ -92,7 +92,10 @@ def test_oversampling_adds_only_what_the_ratio_lacks(table, labels, ratio, size)
 
 def test_row_numbers_run_through_all_slices_and_a_hot_first_key(spark):
     frame = spark.range(0, 3000, numPartitions=5).selectExpr("IF(id % 3 = 0, 7, id % 50) AS a", "-id AS b")
-    assert [number for *_, number in rows(with_row_number(frame, ["a", "b"], "number"))] == list(range(1, 3001))
+    numbered = with_row_number(frame, ["a", "b"], "number")
+    assert [number for *_, number in rows(numbered)] == list(range(1, 3001))
+    lose_executor_data(spark)
+    assert [number for *_, number in rows(numbered)] == list(range(1, 3001))
 
 
 def test_positions_restart_in_every_group_including_the_null_one(table):
