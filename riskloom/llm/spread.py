@@ -1,0 +1,47 @@
+"""Joining per-key facts back to the rows that they were gathered from, however unevenly the keys are used."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.workspace import checkpoint
+
+N_ROWS = "n_rows"
+MAX_BROADCAST_CELLS = 250_000
+MAX_HOT_KEYS = 100_000
+MIN_ROWS_PER_SALT = 256
+
+
+def lookup(rows: DataFrame, facts: DataFrame, key: str, how: str = "left", width: str = "1") -> DataFrame:
+    """Give each row the facts of its key.
+
+    ``facts`` has one row per key, and ``n_rows`` says how many of ``rows`` carry that key. It is computed once and
+    measured, with the SQL expression ``width`` as the size of a row in cells of a few dozen bytes. A small table is
+    broadcast. A large one is joined by shuffle, with every frequent key salted in proportion to its rows.
+    """
+    facts = checkpoint(facts)
+    cells, total = facts.agg(F.sum(F.expr(width)), F.sum(N_ROWS)).first()
+    if (cells or 0) <= MAX_BROADCAST_CELLS:
+        return rows.join(F.broadcast(facts), key, how)
+    return salted_join(rows, facts, key, salt_counts(facts, key, total), how)
+
+
+def salt_counts(counts: DataFrame, key: str, total: int) -> DataFrame:
+    """Into how many parts to split each frequent key. Fewer than ``MAX_HOT_KEYS`` keys can be that frequent."""
+    rows_per_salt = max(MIN_ROWS_PER_SALT, total // MAX_HOT_KEYS + 1)
+    frequent = counts.where(F.col(N_ROWS) > rows_per_salt)
+    return frequent.select(key, F.ceil(F.col(N_ROWS) / rows_per_salt).alias("_salts"))
+
+
+def salted_join(rows: DataFrame, facts: DataFrame, key: str, salts: DataFrame, how: str) -> DataFrame:
+    """A shuffle join in which the facts of a frequent key are copied to each of its parts.
+
+    A row's salt comes from the partition it is in, not from its place there, so a retried task salts alike.
+    """
+    n_salts = F.coalesce("_salts", F.lit(1))
+    rows = rows.join(F.broadcast(salts), key, "left")
+    rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts)).drop("_salts")
+    facts = facts.join(F.broadcast(salts), key, "left")
+    facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("_salts")
+    return rows.join(facts, [key, "_salt"], how).drop("_salt")
