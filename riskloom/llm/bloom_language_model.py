@@ -22,7 +22,7 @@ from riskloom.llm.documents import digest, text_or_empty, with_decisions
 from riskloom.llm.kernels import distinct, find, list_array, members, offsets_of, per_chunk
 from riskloom.llm.log_bloom import LogFrequencyFilter, Quantiser
 from riskloom.llm.ngram_counts import BLOCK_BYTES, filter_shards, longer_grams, spare_keys, tokens_of
-from riskloom.llm.spread import N_ROWS, lookup
+from riskloom.operators.spread import N_ROWS, lookup
 from riskloom.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 256 << 20

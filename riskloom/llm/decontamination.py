@@ -29,7 +29,7 @@ from riskloom.llm.kernels import (
     members,
     run_starts,
 )
-from riskloom.llm.spread import N_ROWS
+from riskloom.operators.spread import N_ROWS
 
 # Points for an equal word, and what a changed word and an added or missing word cost.
 MATCH, MISMATCH, GAP = 2, 1, 1

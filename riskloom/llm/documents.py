@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.spread import N_ROWS, lookup
+from riskloom.operators.spread import N_ROWS, lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
 

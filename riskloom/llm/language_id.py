@@ -22,7 +22,7 @@ from riskloom.functions.randomness import SEED, random_draw
 from riskloom.llm.documents import let, text_or_empty
 from riskloom.llm.kernels import chunk_slices, decoded, per_chunk
 from riskloom.llm.kneser_ney import Order, character_grams, cross_entropies, estimate
-from riskloom.llm.spread import N_ROWS, lookup
+from riskloom.operators.spread import N_ROWS, lookup
 from riskloom.workspace import checkpoint
 
 UNDETERMINED = "und"

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import WORD, digest, let, with_decisions
-from riskloom.llm.spread import N_ROWS, lookup
 from riskloom.llm.suffix_array import PLACE, SEQUENCE, suffix_array, with_intervals
+from riskloom.operators.spread import N_ROWS, lookup
 from riskloom.workspace import checkpoint
 
 MIN_LINES = 3

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import number_array, string_array
 from riskloom.functions.randomness import SEED, random_draw
 from riskloom.llm.documents import WORD, document_key, text_or_empty, with_decisions
-from riskloom.llm.spread import N_ROWS, lookup
 from riskloom.operators.ordering import with_positions, with_row_number
+from riskloom.operators.spread import N_ROWS, lookup
 from riskloom.workspace import checkpoint
 
 # Expected copies are summed as whole numbers with so many binary places, so that no order of summing changes them.

@@ -23,7 +23,7 @@ from riskloom.llm.bag_minhash import band_keys, shingle_bags, weighted_jaccard
 from riskloom.llm.components import connect, lowest_parents
 from riskloom.llm.documents import digest, text_or_empty, with_decisions
 from riskloom.llm.kernels import chunk_slices, decoded, list_array, per_chunk
-from riskloom.llm.spread import N_ROWS, lookup
+from riskloom.operators.spread import N_ROWS, lookup, shuffle_lookup
 from riskloom.workspace import checkpoint
 
 
@@ -124,7 +124,7 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     """
     banded = sketches.select("node", "load", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("parent"), F.count("*").alias(N_ROWS))
-    anchored = lookup(banded, buckets.where(F.col(N_ROWS) > 1), "band", "inner")
+    anchored = shuffle_lookup(banded, buckets.where(F.col(N_ROWS) > 1), "band", "inner")
     anchored = checkpoint(anchored.select("node", "load", "parent").distinct())
     homes = lowest_parents(anchored).withColumnsRenamed({"vertex": "parent", "lowest": "hood"})
     members = checkpoint(lookup(anchored, homes, "parent").select("hood", "node", "load").distinct())

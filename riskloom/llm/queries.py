@@ -13,8 +13,8 @@ from riskloom.llm.line_dedup import line_dedup_report
 from riskloom.llm.mixing import plan_mix, repeating_weights
 from riskloom.llm.near_duplicates import duplicate_classes
 from riskloom.llm.secret_scan import PATTERNS, find_secrets
-from riskloom.llm.spread import N_ROWS
 from riskloom.llm.unigram_baseline import with_unigram_scores
+from riskloom.operators.spread import N_ROWS
 
 SOURCE_WEIGHTS = (5, 2, 1)
 

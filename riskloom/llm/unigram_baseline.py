@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.documents import text_or_empty
 from riskloom.llm.kernels import chunk_slices, find, list_array, per_chunk
 from riskloom.llm.ngram_counts import BLOCK_BYTES, tokens_of
-from riskloom.llm.spread import N_ROWS, lookup
+from riskloom.operators.spread import N_ROWS, lookup
 from riskloom.workspace import checkpoint
 
 MAX_BROADCAST_WORDS = 2_000_000
