@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.spread import N_ROWS, lookup
+from riskloom.operators.spread import N_ROWS, SALT, salt_counts, salted
 from riskloom.workspace import checkpoint
 
 
@@ -27,11 +27,13 @@ def connect(links: DataFrame) -> DataFrame:
     while True:
         links = checkpoint(links.where(F.col("node") != F.col("parent")).distinct())
         shared = checkpoint(lowest_parents(links).where(F.col(N_ROWS) > 1))
-        if not shared.agg(F.count("lowest")).first()[0]:
+        n_unsettled, total = shared.agg(F.count("lowest"), F.sum(N_ROWS)).first()
+        if not n_unsettled:
             return links
         for end in ("node", "parent"):
             facts = shared.withColumnsRenamed({"vertex": end, "lowest": f"above_{end}"})
-            links = lookup(links, facts, end).drop(N_ROWS)
+            links, facts = salted(links, facts.dropna(), end, salt_counts(facts, end, total))
+            links = links.join(facts, [end, SALT], "left").drop(SALT, N_ROWS)
         above_node, above_parent = F.coalesce("above_node", "parent"), F.coalesce("above_parent", "parent")
         moved = F.when(above_node == F.col("parent"), F.col("node")).otherwise(above_node)
         links = links.select(F.greatest(moved, above_parent).alias("node"), F.least(moved, above_parent).alias("parent"))
