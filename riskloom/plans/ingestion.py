@@ -11,7 +11,7 @@ from riskloom.jobs import job
 from riskloom.operators.profiling import exact_distinct
 from riskloom.operators.reshape import stack_tagged
 from riskloom.operators.small_tables import small_table
-from riskloom.sources.csv_files import read_csv
+from riskloom.sources.csv_files import read_large_csv
 from riskloom.sources.csv_lines import REASON, judge_lines
 from riskloom.sources.dictionary import nested_lookup, read_dictionary_file
 from riskloom.sources.schemas import APPLICANT, SOURCE_SCHEMAS
@@ -60,9 +60,7 @@ def rejected_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def load_source_csv_files(
-    spark: SparkSession, csv_dir: str, output_dir: str | None = None, multiline: bool = True
-) -> DataFrame:
+def load_source_csv_files(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load ``<table>.csv`` of all eight sources into a data folder, and account for every column.
 
     A header that differs from the declared schema fails the load. The returned counts are measured
@@ -71,7 +69,7 @@ def load_source_csv_files(
     folder = job_folder(spark, "sources", output_dir)
 
     def load(name: str) -> DataFrame:
-        source = read_csv(spark, f"{csv_dir}/{name}.csv", SOURCE_SCHEMAS[name], multiline=multiline)
+        source = read_large_csv(spark, f"{csv_dir}/{name}.csv", SOURCE_SCHEMAS[name])
         return write_table(source, folder, f"{name}.parquet")
 
     stored = dict(zip(SOURCE_SCHEMAS, map_concurrently(spark, load, SOURCE_SCHEMAS)))

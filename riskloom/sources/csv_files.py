@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions.columns import nan_to_null
+from riskloom.operators.checks import report_offenders
+from riskloom.operators.small_tables import broadcast_if_small
 from riskloom.sources.editions import current_edition, new_edition
 from riskloom.sources.schemas import APPLICANT, SUBMISSION_SCHEMA, TARGET
 
@@ -33,7 +35,7 @@ def read_csv(
 
     A malformed record, or a header that differs from ``schema`` in more than case, fails the read.
     Without a schema the types are inferred in an extra pass. Spark cannot split a file whose fields
-    may hold line breaks, so turn ``multiline`` off for very large files that have none. In a file with
+    may hold line breaks, so very large files are for ``read_large_csv``. In a file with
     Windows line ends, Spark reads those inside a field as plain line feeds.
     """
     reader = spark.read.options(
@@ -42,6 +44,47 @@ def read_csv(
     return nan_to_null(reader.csv(current_edition(spark, path), schema, inferSchema=schema is None))
 
 
+def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read UTF-8 files of any size in many tasks each, with line breaks inside quoted fields kept as they are.
+
+    A line with an odd number of quotes opens or closes such a field. A first pass counts those lines in each
+    block of a file, which tells every block whether it begins inside a record. Files without any need no shuffle.
+    A header that is not exactly that of ``schema``, an unclosed quote or a malformed record fails the read.
+    """
+    header, value = ",".join(schema.names), F.col("value")
+    lines = spark.read.text(current_edition(spark, path), lineSep="\n").select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        ((F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"')))) % 2).alias("odd"),
+    )
+    is_header = (F.col("block") == 0) & (F.regexp_replace(value, '^\ufeff|"|\r$', "") == header)
+    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd"), F.min_by(is_header, "line").alias("headed"))
+    blocks = broadcast_if_small(blocks)
+    files = blocks.groupBy("file").agg(F.max("headed").alias("has_header"), (F.sum("odd") % 2 == 0).alias("quotes_close"))
+    report_offenders(files.where("NOT (has_header AND quotes_close)"), f"CSV files need the header {header} and closed quotes")
+
+    records = lines if blocks.where("odd > 0").isEmpty() else _join_broken_lines(lines, blocks)
+    options = {name: str(setting) for name, setting in (DIALECT | {"header": False, "mode": "FAILFAST"}).items()}
+    text = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    fields = F.from_csv(text, schema.toDDL(), options)
+    return nan_to_null(records.where(~is_header & ~value.isin("", "\r")).select(F.inline(F.array(fields))))
+
+
+def _join_broken_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Whole records. The n-th broken record of a file runs from its odd line 2n - 1 to its odd line 2n."""
+    earlier = F.sum("odd").over(Window.partitionBy("file").orderBy("block")) - F.col("odd")
+    starts = broadcast_if_small(blocks.select("file", "block", earlier.alias("earlier")))
+    n_odd = F.col("earlier") + F.sum("odd").over(Window.partitionBy("file", "block").orderBy("line"))
+    counted = lines.join(starts, ["file", "block"]).withColumn("n_odd", n_odd)
+    is_whole = (F.col("odd") == 0) & (F.col("n_odd") % 2 == 0)
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
+    broken = counted.where(~is_whole).groupBy("file", F.expr("(n_odd + 1) div 2"))
+    mended = broken.agg(F.min("block").alias("block"), F.array_join(pieces["value"], "\n").alias("value"))
+    return counted.where(is_whole).select("block", "value").unionByName(mended.select("block", "value"))
+
+
 def write_csv(frame: DataFrame, folder: str, name: str, encoding: str = "UTF-8") -> str:
     """Write ``name`` in a job's folder as CSV parts that each have the header, and return its path."""
     with new_edition(frame.sparkSession, f"{folder}/{name}") as path:

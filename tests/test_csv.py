@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from riskloom.plans import ingestion, scoring
-from riskloom.sources.csv_files import read_csv, read_submission, write_csv
+from riskloom.sources.csv_files import read_csv, read_large_csv, read_submission, write_csv
 from riskloom.sources.csv_lines import judge_lines
 from riskloom.sources.schemas import SOURCE_SCHEMAS
 from riskloom.sources.tables import read_stored, read_table
@@ -88,6 +88,27 @@ def test_a_wrong_header_or_record_fails_the_read(spark, tmp_path, text):
         read_csv(spark, str(tmp_path / "file.csv"), StructType.fromDDL("id long, x double")).collect()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_loads_unchanged_in_many_tasks(spark, tmp_path, line_end):
+    texts = ["plain", 'say "a"\nand "b"', "a\r\nb", "\n\n", "id,text\nid,text\nid,text", "é😀,\n" * 300, "#x", '"']
+    records = list(enumerate(texts * 10))
+    with open(tmp_path / "file.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "text"), *records])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert spark.read.text(str(tmp_path / "file.csv")).selectExpr("spark_partition_id()").distinct().count() > 20
+        assert rows(read_large_csv(spark, str(tmp_path / "file.csv"), StructType.fromDDL("id long, text string"))) == records
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("text", ["ID,x\n1,2\n", "1,2\nid,x\n", 'id,x\n1,"2\n', "id,x\n1,two\n", "id,x\n1,2,3\n"])
+def test_a_wrong_header_quote_or_record_fails_a_split_read(spark, tmp_path, text):
+    (tmp_path / "file.csv").write_text(text)
+    with pytest.raises(Exception, match="need the header|MALFORMED"):
+        read_large_csv(spark, str(tmp_path / "file.csv"), StructType.fromDDL("id long, x double")).collect()
+
+
 def test_sources_load_unchanged_and_a_rerun_doubles_nothing(spark, damaged_data_dir, tmp_path):
     expected = {}
     for name, schema in SOURCE_SCHEMAS.items():
