@@ -10,31 +10,33 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import number_columns, quoted, string_columns
 from riskloom.jobs import job
 from riskloom.operators.feature_tables import aggregate_features, pack, project_features, to_long
-from riskloom.operators.levels import find_levels, level_pairs
+from riskloom.operators.levels import MAX_LEVELS, find_levels, level_pairs
+from riskloom.operators.reshape import stack
 from riskloom.operators.rollup import count_feature, level_column, lower_level, upper_statistics, with_prefix
-from riskloom.operators.small_tables import small_table
+from riskloom.operators.small_tables import collect_at_most, small_table
 from riskloom.plans.history import PREFIXES
 from riskloom.sources.schemas import APPLICANT, LOAN, SCHEMAS
 from riskloom.sources.versions import KeyedTable, VersionLog
 
 LAST_DELIVERY = "last_delivery"
 
-# What a delivery stores per loan and number column, and how a loan's statistics follow from all of those.
-_TOTALS = ("count", "sum", "min", "max")
+# What is stored per loan and number column, how two of those merge, and how a loan's statistics follow.
+_TOTALS = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
 _STATISTICS_FROM_TOTALS = {
-    "mean": "try_divide(sum({sum}), sum({count}))",
-    "sum": "coalesce(sum({sum}), 0D)",
-    "min": "min({min})",
-    "max": "max({max})",
+    "mean": "try_divide({sum}, {count})",
+    "sum": "coalesce({sum}, 0D)",
+    "min": "{min}",
+    "max": "{max}",
 }
 
 
 class IncrementalRollup:
     """A stored ``two_level_rollup`` that takes new rows in numbered deliveries.
 
-    A mean of means cannot be updated from itself, so each delivery also stores mergeable ``totals``
-    per loan. A merge recomputes only the keys that it touches from those, and upserts them into
-    ``features`` as its last step: until that is complete, readers see the earlier table.
+    A mean of means cannot be updated from itself, so mergeable running ``totals`` are stored too, one
+    row per loan. A merge reads only the delivery and the totals before it, however many deliveries there
+    were. It recomputes the keys that it touches and upserts them into ``features`` as its last step:
+    until that is complete, readers see the earlier table.
 
     Level counts are stored by position in a list that only grows, so a new level adds a column
     without rewriting anyone.
@@ -64,9 +66,11 @@ class IncrementalRollup:
         self.levels.append(small_table(self.spark, listed, "position int, column_name string, level string"), delivery)
 
         numbers = number_columns(rows, [self.key, self.via])
-        self.totals.append(self._loan_totals(rows, numbers, pairs), delivery)
-        keys = self.totals.read([delivery]).select(self.key).distinct()
-        touched = self.totals.read().join(keys, self.key, "left_semi")
+        earlier = [version for version in self.totals.versions() if version < delivery][-1:]
+        parts = [self._loan_totals(rows, numbers, pairs), *(self.totals.read([version]) for version in earlier)]
+        self.totals.append(self._merged_totals(stack(parts), numbers, len(pairs)), delivery)
+        keys = rows.select(self.key, self.via).dropna().select(self.key).distinct()
+        touched = self.totals.read([delivery]).join(keys, self.key, "left_semi")
         features = self._key_features(touched, numbers, len(pairs))
         self.features.upsert(features.withColumn(LAST_DELIVERY, F.lit(delivery).cast("long")), delivery)
 
@@ -79,23 +83,28 @@ class IncrementalRollup:
         return project_features(stored, others, with_prefix(self.prefix, counts))
 
     def _level_pairs(self, delivery: int | None) -> list[tuple[str, str]]:
-        listed = [] if delivery is None else sorted(self.levels.read([delivery]).collect())
+        listed = [] if delivery is None else sorted(collect_at_most(self.levels.read([delivery]), MAX_LEVELS, "levels"))
         return [(row.column_name, row.level) for row in listed]
 
     def _loan_totals(self, rows: DataFrame, numbers: Sequence[str], pairs: Sequence[tuple[str, str]]) -> DataFrame:
         totals = [(f"{name}_{total}", f"{total}({quoted(name)})") for name in numbers for total in _TOTALS]
         return lower_level(rows, [self.key, self.via], numbers, totals, pairs)
 
+    def _merged_totals(self, totals: DataFrame, numbers: Sequence[str], n_levels: int) -> DataFrame:
+        merges = {f"{name}_{total}": merge for name in numbers for total, merge in _TOTALS.items()}
+        merges |= dict.fromkeys(map(level_column, range(n_levels)), "sum")
+        merged = [F.expr(f"{merge}({quoted(name)}) AS {quoted(name)}") for name, merge in merges.items()]
+        return totals.groupBy(self.key, self.via).agg(*merged)
+
     def _key_features(self, totals: DataFrame, numbers: Sequence[str], n_levels: int) -> DataFrame:
-        statistics = [
-            (f"{name}_{statistic}", sql.format(**{total: quoted(f"{name}_{total}") for total in _TOTALS}))
+        statistics = {
+            f"{name}_{statistic}": F.expr(sql.format(**{total: quoted(f"{name}_{total}") for total in _TOTALS}))
             for name in numbers
             for statistic, sql in _STATISTICS_FROM_TOTALS.items()
-        ]
-        counts = [(name, f"sum({name})") for name in map(level_column, range(n_levels))]
-        merged = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in statistics + counts]
+        }
+        counts = [(name, f"coalesce(sum({name}), 0L)") for name in map(level_column, range(n_levels))]
         features = with_prefix(self.prefix, upper_statistics(numbers))
-        return aggregate_features(totals.groupBy(self.key, self.via).agg(*merged), self.key, [*features, *counts])
+        return aggregate_features(totals.withColumns(statistics), self.key, [*features, *counts])
 
 
 @job

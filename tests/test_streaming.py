@@ -122,10 +122,26 @@ def test_merged_deliveries_equal_a_full_rollup_and_touch_only_their_keys(spark,
         stored.merge(delivery, number)
     assert features(stored.read()) == features(two_level_rollup(first.union(second), "id", "loan", "p_"))
     assert rows(stored.features.changes.read([2]).select("id")) == [(1,), (3,)]
+    assert rows(stored.totals.read([2]).select("id", "loan", "x_count")) == [(1, 1, 2), (1, 2, 0), (2, 3, 1), (3, 4, 1)]
     with pytest.raises(ValueError, match="greater number"):
         stored.merge(first, 0)
 
 
+def test_a_merge_reads_only_the_latest_totals(spark, table, tmp_path, monkeypatch):
+    stored, read, versions_read = IncrementalRollup(spark, str(tmp_path), "id", "loan"), VersionLog.read, []
+
+    def noting_read(log, versions=None, schema=None):
+        if log == stored.totals:
+            versions_read.extend(versions)
+        return read(log, versions, schema)
+
+    monkeypatch.setattr(VersionLog, "read", noting_read)
+    for delivery in (1, 2, 3):
+        versions_read.clear()
+        stored.merge(table("id int, loan int, x double", (1, 1, 2.0)), delivery)
+    assert versions_read == [2, 3] and rows(stored.totals.read([3]).select("x_sum")) == [(6,)]
+
+
 def test_card_features_can_start_from_an_empty_delivery(spark, damaged_data_dir, tmp_path):
     cards = read_table(spark, damaged_data_dir, "credit_card_balance")
     for number, condition in enumerate(["false", "months_balance < -12", "months_balance >= -12"]):
