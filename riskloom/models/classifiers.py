@@ -5,19 +5,20 @@ from __future__ import annotations
 import sys
 from abc import abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.randomness import SEED
-from riskloom.models.learner import LABEL, PROBABILITY, Learner, TrainingSet
-from riskloom.operators.feature_tables import feature_names, feature_values
+from riskloom.models.learner import FOLD, LABEL, PROBABILITY, Learner, TrainingSet
+from riskloom.operators.feature_tables import FEATURES, feature_cells, feature_names, feature_values
 from riskloom.operators.stages import FunctionStage, SavedStage
 
 VECTOR = "vector"
@@ -26,21 +27,37 @@ PREDICTION = "prediction"
 # MLlib takes no missing values. Placed below every real value, they can be split off on their own.
 MISSING = -sys.float_info.max
 
+# That works while a feature's gaps fill a bin. Rarer ones would share it with the lowest values, so they get a flag.
+MIN_BINS = 16
+RARE_SHARE = 2 / MIN_BINS
+
 
 @dataclass(eq=False)
 class Vectorizer(SavedStage, Transformer):
     """Adds the MLlib ``vector`` of the named features, wherever they stand in the packed table.
 
-    Gaps become ``missing``; without that stand-in they are an error.
+    Gaps become ``missing``; without that stand-in they are an error. After the features comes a 0/1 flag
+    for the gaps of each ``flagged`` one.
     """
 
     features: Sequence[str]
     missing: float | None = MISSING
+    flagged: Sequence[str] = ()
+
+    def sources(self) -> list[int]:
+        """For each place in the vector, the position of the feature that it tells about."""
+        positions = {name: position for position, name in enumerate(self.features)}
+        return [*range(len(self.features)), *(positions[name] for name in self.flagged)]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         gap = F.raise_error("This model needs its gaps filled first.") if self.missing is None else F.lit(self.missing)
         filled = F.transform(feature_values(dataset, self.features), lambda value: F.coalesce(value, gap))
-        return dataset.withColumn(VECTOR, array_to_vector(filled))
+        flags = F.transform(feature_values(dataset, self.flagged), lambda value: value.isNull().cast("double"))
+        # MLlib draws thresholds from a sample, which may hold no gap; declared as binary, a flag needs none.
+        binary = [{"idx": len(self.features) + number} for number in range(len(self.flagged))]
+        described = {"ml_attr": {"attrs": {"binary": binary}, "num_attrs": len(self.sources())}} if binary else {}
+        vector = array_to_vector(F.concat(filled, flags)).alias(VECTOR, metadata=described)
+        return dataset.drop(VECTOR).select("*", vector)
 
 
 def keep_probability(scored: DataFrame) -> DataFrame:
@@ -57,26 +74,45 @@ class _VectorLearner(Learner):
     def _estimator(self, data: TrainingSet) -> Estimator:
         """The MLlib estimator for these settings."""
 
-    def _as_input(self, labelled: DataFrame) -> DataFrame:
-        return Vectorizer(feature_names(labelled), self._missing).transform(labelled).select(LABEL, VECTOR)
+    def _as_input(self, labelled: DataFrame, flagged: Sequence[str]) -> DataFrame:
+        vectorizer = Vectorizer(feature_names(labelled), self._missing, flagged)
+        return vectorizer.transform(labelled).select(LABEL, FOLD, VECTOR)
+
+    def _flagged(self, packed: DataFrame, n_rows: int) -> Sequence[str]:
+        if self._missing is None:
+            return ()
+        names, gaps = feature_names(packed), feature_cells(packed.select(FEATURES)).where("value IS NULL")
+        return [names[at] for at, n in sorted(gaps.groupBy("position").count().collect()) if n < RARE_SHARE * n_rows]
 
     def train(self, data: TrainingSet) -> PipelineModel:
-        fitted = self._estimator(data).fit(data.rows)
-        return PipelineModel([Vectorizer(data.features, self._missing), fitted, FunctionStage.of(keep_probability)])
+        vectorizer = Vectorizer(data.features, self._missing, data.flagged)
+        return PipelineModel([vectorizer, self._estimator(data).fit(data.rows), FunctionStage.of(keep_probability)])
+
+    def narrowed(self, data: TrainingSet, features: Sequence[str]) -> TrainingSet:
+        """Some of a training set's features, in their present order, as a view of the same cache."""
+        kept = set(features)
+        places = [place for place, name in enumerate([*data.features, *data.flagged]) if name in kept]
+        slicer = VectorSlicer(inputCol="whole", outputCol=VECTOR, indices=places)
+        return replace(
+            data,
+            rows=slicer.transform(data.rows.withColumnRenamed(VECTOR, "whole")).drop("whole"),
+            features=[name for name in data.features if name in kept],
+            flagged=[name for name in data.flagged if name in kept],
+        )
 
 
 @dataclass(frozen=True)
 class BoostedTrees(_VectorLearner):
     """Gradient-boosted trees on log loss.
 
-    MLlib grows trees level by level, so they get the greatest depth that stays within ``max_leaves``.
+    MLlib grows trees level by level, so they get the least ``depth`` that has room for ``max_leaves``.
     ``feature_share`` is drawn for each split and ``row_share`` for each tree. ``min_gain`` is the
     penalty that a split has to overcome, and ``bins`` the resolution at which splits are searched.
     """
 
-    trees: int = 30
-    max_leaves: int = 8
-    learning_rate: float = 0.2
+    trees: int = 100
+    max_leaves: int = 31
+    learning_rate: float = 0.1
     min_leaf_rows: int = 40
     feature_share: float = 0.5
     row_share: float = 1.0
@@ -84,6 +120,15 @@ class BoostedTrees(_VectorLearner):
     bins: int = 32
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if self.bins < MIN_BINS:
+            raise ValueError(f"With fewer than {MIN_BINS} bins, gaps could not be told from low values.")
+
+    @property
+    def depth(self) -> int:
+        """The most splits on the way to a leaf."""
+        return (self.max_leaves - 1).bit_length()
+
     def _estimator(self, data: TrainingSet) -> Estimator:
         return GBTClassifier(**self._mllib_settings())
 
@@ -91,7 +136,7 @@ class BoostedTrees(_VectorLearner):
         return {
             "featuresCol": VECTOR,
             "maxIter": self.trees,
-            "maxDepth": self.max_leaves.bit_length() - 1,
+            "maxDepth": self.depth,
             "stepSize": self.learning_rate,
             "minInstancesPerNode": self.min_leaf_rows,
             "featureSubsetStrategy": str(float(self.feature_share)),
@@ -110,7 +155,7 @@ class BoostedRegression(BoostedTrees):
         return GBTRegressor(**self._mllib_settings())
 
     def train(self, data: TrainingSet) -> PipelineModel:
-        return PipelineModel([Vectorizer(data.features), self._estimator(data).fit(data.rows)])
+        return PipelineModel(super().train(data).stages[:-1])
 
 
 @dataclass(frozen=True)

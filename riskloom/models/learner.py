@@ -10,10 +10,10 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.feature_tables import FEATURES, feature_names
@@ -23,32 +23,35 @@ from riskloom.workspace import checkpoint
 
 LABEL = "label"
 PROBABILITY = "probability"
+FOLD = "fold"
 
 # A partition of training rows holds about this many numbers at most, which is 256 MB as doubles.
 MAX_PARTITION_CELLS = 32_000_000
-_SMALL_TABLE_CELLS = 250_000
+MIN_PARTITIONS = 2
 
 
-def partition_count(n_rows: int, width: int, side_by_side: bool = False) -> int:
-    """How many partitions to train on. It depends on the data alone, so any cluster fits the same model.
-
-    Every iteration pays for each partition, so the count grows with the square root of the data at
-    first, and in proportion once partitions are full. Fits that run ``side_by_side`` fill the cluster
-    together, so each of them does with half as many.
-    """
-    cells = max(n_rows * width, _SMALL_TABLE_CELLS)
-    spread = 2 ** round(math.log2(cells / _SMALL_TABLE_CELLS) / 2)
-    return max(spread // 2 if side_by_side else spread, math.ceil(cells / MAX_PARTITION_CELLS), 2)
+def partition_count(n_rows: int, width: int) -> int:
+    """As few partitions as hold the rows. It depends on the data alone, so any cluster fits the same model."""
+    return max(math.ceil(n_rows * width / MAX_PARTITION_CELLS), MIN_PARTITIONS)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows in the form that one kind of learner reads, ready for any number of fits."""
+    """Cached rows in the form that one kind of learner reads, ready for any number of fits.
+
+    ``flagged`` names the features whose gaps also have an input of their own.
+    """
 
     rows: DataFrame
     features: Sequence[str]
     n_rows: int
     n_partitions: int
+    flagged: Sequence[str] = ()
+
+    def without_fold(self, fold: int) -> TrainingSet:
+        """The rows of the other folds, as a view of the same cache."""
+        rows = self.rows.where(F.col(FOLD) != fold)
+        return replace(self, rows=rows, n_rows=rows.count())
 
 
 class Learner(ABC):
@@ -59,8 +62,12 @@ class Learner(ABC):
         """Fit on rows that ``training_set`` has laid out."""
 
     @abstractmethod
-    def _as_input(self, labelled: DataFrame) -> DataFrame:
-        """Convert ``label`` and ``features`` to what ``train`` reads."""
+    def _as_input(self, labelled: DataFrame, flagged: Sequence[str]) -> DataFrame:
+        """Convert ``label`` and ``features`` to what ``train`` reads, keeping ``fold``."""
+
+    def _flagged(self, packed: DataFrame, n_rows: int) -> Sequence[str]:
+        """The features whose gaps need an input of their own."""
+        return ()
 
     def fit(self, packed: DataFrame, label: str, keys: Sequence[str]) -> PipelineModel:
         """Fit once on every row of ``packed``, whose rows ``keys`` tell apart."""
@@ -69,7 +76,7 @@ class Learner(ABC):
 
     @contextmanager
     def training_set(
-        self, packed: DataFrame, label: str, keys: Sequence[str], side_by_side: bool = False
+        self, packed: DataFrame, label: str, keys: Sequence[str], fold: Column | int = 0
     ) -> Iterator[TrainingSet]:
         """Spread and order the rows by key, and cache them until the block ends.
 
@@ -79,11 +86,12 @@ class Learner(ABC):
         features, n_rows = feature_names(packed), packed.count()
         if not n_rows or not features:
             raise ValueError(f"Cannot fit on {n_rows} rows with {len(features)} features.")
-        n_partitions = partition_count(n_rows, len(features), side_by_side)
+        n_partitions, flagged = partition_count(n_rows, len(features)), self._flagged(packed, n_rows)
         ordered = packed.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
-        rows = checkpoint(self._as_input(ordered.select(F.col(label).cast("double").alias(LABEL), FEATURES))).persist()
+        labelled = ordered.select(F.col(label).cast("double").alias(LABEL), F.lit(fold).alias(FOLD), FEATURES)
+        rows = checkpoint(self._as_input(labelled, flagged)).persist()
         try:
-            yield TrainingSet(rows, features, n_rows, n_partitions)
+            yield TrainingSet(rows, features, n_rows, n_partitions, flagged)
         finally:
             rows.unpersist()
 

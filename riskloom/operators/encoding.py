@@ -7,15 +7,16 @@ from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import literal, quoted, string_columns
-from riskloom.operators.feature_tables import project_features
+from riskloom.functions.columns import column, quoted, string_array, string_columns
+from riskloom.operators.feature_tables import project_features, with_features
 from riskloom.operators.levels import Levels, find_levels
 from riskloom.operators.ordering import with_positions
 from riskloom.operators.reshape import melt_levels
 from riskloom.operators.small_tables import broadcast_if_small
+from riskloom.operators.spread import N_ROWS, lookup
 from riskloom.operators.stages import SavedStage
 
 NULL_LEVEL = "nan"
@@ -31,19 +32,21 @@ class FlagEncoder(SavedStage, Estimator):
 
     ``null_flag`` says when null counts as the level ``nan``: ``never``, so that it sets no flag,
     ``if_seen`` while fitting, or ``always``. ``unseen`` says what a new level does later: it gives all
-    ``zeros``, sets a last ``catch_all`` flag, or is an ``error``.
+    ``zeros``, sets a last ``catch_all`` flag, or is an ``error``. With ``packed``, the flags come as the
+    ``features`` array, from one expression per column however many levels it has.
     """
 
     exclude: Sequence[str] = ()
     null_flag: NullFlag = "if_seen"
     unseen: Unseen = "zeros"
+    packed: bool = False
 
     def _fit(self, dataset: DataFrame) -> FlagEncoderModel:
         null_level = {"never": None, "if_seen": NULL_LEVEL, "always": NULL_LEVEL}[self.null_flag]
         levels = find_levels(dataset, string_columns(dataset, self.exclude), null_level)
         if self.null_flag == "always":
             levels = {name: sorted({*own, NULL_LEVEL}) for name, own in levels.items()}
-        return FlagEncoderModel(levels, null_level, self.unseen)
+        return FlagEncoderModel(levels, null_level, self.unseen, self.packed)
 
 
 @dataclass(eq=False)
@@ -53,78 +56,90 @@ class FlagEncoderModel(SavedStage, Model):
     levels: Levels
     null_level: str | None = NULL_LEVEL
     unseen: Unseen = "zeros"
+    packed: bool = False
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        flags = []
-        for name, levels in self.levels.items():
-            flags += [(f"{name}_{level}", f"int({self._value(name)} <=> {literal(level)})") for level in levels]
-            if self.unseen == "catch_all":
-                flags.append((f"{name}_{CATCH_ALL_LEVEL}", f"int({self._is_unseen(name)})"))
-        others = [name for name in dataset.columns if name not in self.levels]
-        return project_features(self._checked(dataset), others, flags)
+        rows, others = self._checked(dataset), [name for name in dataset.columns if name not in self.levels]
+        names = [f"{name}_{level}" for name in self.levels for level in self._flag_levels(name)]
+        if self.packed:
+            flags = F.concat(F.array().cast("array<double>"), *map(self._flags, self.levels))
+            return with_features(rows, flags, names).drop(*self.levels)
+        indexed = rows.withColumns({name: self._flag_index(name) for name in self.levels})
+        flags = [f"int({quoted(name)} <=> {at})" for name in self.levels for at in range(len(self._flag_levels(name)))]
+        return project_features(indexed, others, list(zip(names, flags)))
 
     def set_flags(self, frame: DataFrame, key: str) -> DataFrame:
         """The sparse form of the flags: per row and column, the position of the one that is set."""
-        has_catch_all = self.unseen == "catch_all"
         cells = [
-            f"{literal(name)}, {self._place(name)}, {len(levels) + has_catch_all}"
-            for name, levels in self.levels.items()
+            F.struct(
+                F.lit(name).alias("column_name"),
+                self._flag_index(name).alias("flag_index"),
+                F.lit(len(self._flag_levels(name))).alias("n_flags"),
+                self._is_unseen(name).alias("is_unseen"),
+            )
+            for name in self.levels
         ]
-        places = self._checked(frame).selectExpr(
-            quoted(key), f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, place, n_flags)"
-        )
-        return places.selectExpr(
-            quoted(key),
-            "column_name",
-            f"IF(place = 0, {'n_flags' if has_catch_all else 'NULL'}, place) - 1 AS flag_index",
-            "n_flags",
-            "place <=> 0 AS is_unseen",
-        )
+        return self._checked(frame).select(quoted(key), F.inline(F.array(*cells)))
 
     def unseen_levels(self, frame: DataFrame) -> DataFrame:
         """The levels of ``frame`` that fitting never met, with their number of rows."""
-        cells = [
-            f"IF({self._is_unseen(name)}, array({literal(name)}, {self._value(name)}), NULL)" for name in self.levels
-        ]
-        unseen = frame.selectExpr(f"explode(CAST(array({', '.join(cells)}) AS array<array<string>>)) AS cell").dropna()
+        cells = [F.when(self._is_unseen(name), F.array(F.lit(name), self._value(name))) for name in self.levels]
+        unseen = frame.select(F.explode(F.array(*cells).cast("array<array<string>>")).alias("cell")).dropna()
         levels = unseen.selectExpr("cell[0] AS column_name", "cell[1] AS level")
         return levels.groupBy("column_name", "level").agg(F.count("*").alias("n"))
 
+    def n_unseen(self) -> Column:
+        """How many of a row's columns hold a level that fitting never met."""
+        return sum((self._is_unseen(name).cast("int") for name in self.levels), F.lit(0))
+
     def _checked(self, frame: DataFrame) -> DataFrame:
         if self.unseen != "error" or not self.levels:
             return frame
-        failures = [
-            f"WHEN {self._is_unseen(name)}"
-            f" THEN raise_error({literal(name)} || ' has the unseen level ' || {self._value(name)})"
+        complaints = [
+            F.when(self._is_unseen(name), F.concat(F.lit(f"{name} has the unseen level "), self._value(name)))
             for name in self.levels
         ]
-        return frame.where(f"CASE {' '.join(failures)} ELSE true END")
+        complaint = F.coalesce(*complaints)
+        return frame.where(F.when(complaint.isNull(), True).otherwise(F.raise_error(complaint)))
+
+    def _flag_levels(self, name: str) -> list[str]:
+        return [*self.levels[name], CATCH_ALL_LEVEL] if self.unseen == "catch_all" else self.levels[name]
 
-    def _value(self, name: str) -> str:
-        return quoted(name) if self.null_level is None else f"coalesce({quoted(name)}, {literal(self.null_level)})"
+    def _value(self, name: str) -> Column:
+        return F.coalesce(column(name), F.lit(self.null_level))
 
-    def _place(self, name: str) -> str:
-        """SQL for the value's place among the levels from 1: 0 if unseen, null for a null that is no level."""
-        levels = f"CAST(array({', '.join(map(literal, self.levels[name]))}) AS array<string>)"
-        return f"int(array_position({levels}, {self._value(name)}))"
+    def _place(self, name: str) -> Column:
+        """The value's place among the levels from 1: 0 if unseen, null for a null that is no level."""
+        return F.array_position(string_array(self.levels[name]), self._value(name)).cast("int")
 
-    def _is_unseen(self, name: str) -> str:
-        return f"{self._place(name)} <=> 0"
+    def _is_unseen(self, name: str) -> Column:
+        return self._place(name).eqNullSafe(0)
+
+    def _flag_index(self, name: str) -> Column:
+        catch_all = len(self.levels[name]) if self.unseen == "catch_all" else None
+        return F.when(self._is_unseen(name), F.lit(catch_all)).otherwise(self._place(name) - 1)
+
+    def _flags(self, name: str) -> Column:
+        """The flags of a column, cut from a constant row of zeros with a single one in its middle."""
+        n_flags = len(self._flag_levels(name))
+        zeros = F.array_repeat(F.lit(0.0), n_flags)
+        start = n_flags + 1 - F.coalesce(self._flag_index(name), F.lit(n_flags))
+        return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), start, n_flags)
 
 
 def set_flags_by_join(train: DataFrame, frame: DataFrame, key: str) -> DataFrame:
-    """What ``set_flags`` gives with a catch-all flag, for more levels than an encoder can hold.
+    """What ``set_flags`` gives with a catch-all flag, for any number of levels.
 
-    The levels stay a distributed table, numbered in their order and joined to the cells.
+    The levels stay a distributed table, numbered in their order and joined to the cells, with common ones salted.
     """
-    columns, null_as_level = string_columns(train, [key]), {"level": NULL_LEVEL}
-    levels = melt_levels(train, columns).fillna(null_as_level).distinct()
-    placed = with_positions(levels.withColumn("n", F.lit(1)), ["column_name"], "level")
+    columns, cell = string_columns(train, [key]), F.struct("column_name", "level").alias("cell")
+    placed = with_positions(_cells(train, columns).distinct().withColumn("n", F.lit(1)), ["column_name"], "level")
     sizes = broadcast_if_small(placed.select("column_name", "n_total").distinct())
+    cells = _cells(frame, columns, key)
+    used = cells.groupBy("column_name", "level").agg(F.count("*").alias(N_ROWS))
+    places = used.join(placed, ["column_name", "level"], "left").select(cell, N_ROWS, "n_before")
     return (
-        melt_levels(frame, columns, keep=[key])
-        .fillna(null_as_level)
-        .join(placed.drop("n_total"), ["column_name", "level"], "left")
+        lookup(cells.select(quoted(key), "column_name", cell), places, "cell", width="1 + length(cell.level) div 32")
         .join(sizes, "column_name", "left")
         .selectExpr(
             quoted(key),
@@ -134,3 +149,20 @@ def set_flags_by_join(train: DataFrame, frame: DataFrame, key: str) -> DataFrame
             "n_before IS NULL AS is_unseen",
         )
     )
+
+
+def dense_flags(set_flags: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """From the sparse form to one row per ``key``, with each column's 0/1 flags as an array under its name."""
+    flags = F.expr("transform(sequence(0, n_flags - 1), place -> tinyint(place <=> flag_index))")
+    return set_flags.withColumn("flags", flags).groupBy(quoted(key)).pivot("column_name", list(columns)).agg(F.first("flags"))
+
+
+def new_levels(train: DataFrame, frame: DataFrame) -> DataFrame:
+    """The levels of ``frame`` that ``train`` lacks, with their number of rows, however many there are."""
+    columns = string_columns(train)
+    counted = _cells(frame, columns).groupBy("column_name", "level").agg(F.count("*").alias("n"))
+    return counted.join(_cells(train, columns).distinct(), ["column_name", "level"], "left_anti")
+
+
+def _cells(frame: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    return melt_levels(frame, columns, keep).fillna({"level": NULL_LEVEL})

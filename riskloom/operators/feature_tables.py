@@ -46,11 +46,15 @@ def with_features(frame: DataFrame, values: Column, names: Sequence[str]) -> Dat
 
 
 def pack(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Wide to packed: every column that is not listed in ``keep`` is a feature."""
-    fields = [field for field in wide.schema if field.name not in keep]
-    values = _array_of([number_sql(field.name) for field in fields])
-    kept = [quoted(name) for name in wide.columns if name in keep]
-    return wide.select(*kept, _features_column(values, [feature_of(field) for field in fields]))
+    """Wide to packed: every column that is not listed in ``keep`` is a feature.
+
+    Features that the table holds packed already come after the others.
+    """
+    fields = [field for field in wide.schema if field.name not in (*keep, FEATURES)]
+    values, names = _array_of([number_sql(field.name) for field in fields]), [feature_of(field) for field in fields]
+    if FEATURES in wide.columns:
+        values, names = F.concat(values, FEATURES), names + feature_names(wide)
+    return wide.select(*(quoted(name) for name in wide.columns if name in keep), _features_column(values, names))
 
 
 def unpack(packed: DataFrame) -> DataFrame:

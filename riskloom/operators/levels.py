@@ -1,4 +1,4 @@
-"""Finding the levels of categories, which decide the columns of encoded and rolled-up tables."""
+"""Finding the levels of categories, which decide the features of encoded and rolled-up tables."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from riskloom.operators.small_tables import collect_at_most
 
 Levels = dict[str, list[str]]
 
-MAX_LEVELS = 20_000
+# Feature names live in a table's schema. At this many, one row of features takes 8 MB.
+MAX_LEVELS = 1_000_000
 
 
 def find_levels(
@@ -19,7 +20,7 @@ def find_levels(
 ) -> Levels:
     """The distinct values of each column in code point order, from one pass over all of them.
 
-    Null is left out, or counts as ``null_level`` if that is given. Every level becomes a column, so
+    Null is left out, or counts as ``null_level`` if that is given. Every level becomes a feature, so
     more than ``max_levels`` in all is an error: such free text has to be bucketed first.
     """
     if not columns:

@@ -1,20 +1,22 @@
 """Rolling child rows up to one wide feature row per parent.
 
 Everything is a plain mergeable aggregate, so each task reduces its own rows before the shuffle and
-a parent that owns much of the table costs no more than any other. Statistics and category counts
-share one aggregation, and no per-row flags are ever materialised.
+a parent that owns much of the table costs no more than any other. Categories are counted sparsely,
+by parent and level, so their cost follows the rows and not the number of levels.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import literal, number_columns, number_sql, quoted, string_columns
-from riskloom.operators.feature_tables import Definitions, aggregate_features
+from riskloom.functions.columns import FLOATING_TYPES, literal, number_columns, number_sql, quoted, string_columns
+from riskloom.operators.feature_tables import Definitions, aggregate_features, pack, unpack, with_features
 from riskloom.operators.levels import Levels, find_levels, level_pairs
+from riskloom.operators.reshape import melt_levels
+from riskloom.operators.small_tables import small_table
 
 # Missing values are skipped. With nothing left, the sum is 0 and the others are null. The mean is
 # spelled out so that it shares the sum's buffer, which takes a fifth off every shuffled row.
@@ -25,8 +27,11 @@ STATISTICS = {
     "max": "max({0})",
 }
 
+# Gives an aggregation something to compute when a table has no number column.
+_ROW_COUNT = ("_n_rows", "count(*)")
 
-def rollup(
+
+def packed_rollup(
     frame: DataFrame,
     key: str,
     prefix: str = "",
@@ -36,7 +41,7 @@ def rollup(
     statistics: Sequence[str] = tuple(STATISTICS),
     name_pattern: str = "{column}_{statistic}",
 ) -> DataFrame:
-    """One row per non-null ``key``: statistics of every number column and a count of every level.
+    """One packed row per non-null ``key``: statistics of every number column and a count of every level.
 
     Counts are named ``count_<column>_<level>``. Passing ``levels`` fixes the schema and saves the pass
     that finds them.
@@ -44,24 +49,41 @@ def rollup(
     skipped = {key, *exclude}
     numbers = number_columns(frame, skipped)
     pairs = level_pairs(find_levels(frame, string_columns(frame, skipped)) if levels is None else levels)
-    counts = [(f"count_{name}_{level}", _count_level(name, level)) for name, level in pairs]
-    features = _statistics(numbers, statistics, name_pattern) + counts
-    return aggregate_features(_usable_rows(frame, [key], numbers), key, with_prefix(prefix, features))
+    features = with_prefix(prefix, _statistics(numbers, statistics, name_pattern))
+    names = [f"{prefix}count_{name}_{level}" for name, level in pairs]
+    return _packed(_usable_rows(frame, [key], numbers), features, frame, key, pairs, names)
 
 
-def two_level_rollup(
+def packed_two_level_rollup(
     frame: DataFrame, key: str, via: str, prefix: str = "", *, levels: Levels | None = None
 ) -> DataFrame:
-    """Roll rows up to (``key``, ``via``) pairs, and those, unweighted, to one row per ``key``.
+    """Roll rows up to (``key``, ``via``) pairs, and those, unweighted, to one packed row per ``key``.
 
     A number column gives sixteen features, ``<column>_<pair statistic>_<key statistic>``, and a level
     gives its number of rows as ``count_count_<column>_<level>``.
     """
     numbers = number_columns(frame, {key, via})
     pairs = level_pairs(find_levels(frame, string_columns(frame, {key, via})) if levels is None else levels)
-    per_pair = lower_level(frame, [key, via], numbers, _statistics(numbers), pairs)
-    counts = [(count_feature(*pair), f"sum({level_column(position)})") for position, pair in enumerate(pairs)]
-    return aggregate_features(per_pair, key, with_prefix(prefix, upper_statistics(numbers) + counts))
+    per_pair = lower_level(frame, [key, via], numbers, [_ROW_COUNT, *_statistics(numbers)], [])
+    features, names = with_prefix(prefix, upper_statistics(numbers)), [prefix + count_feature(*pair) for pair in pairs]
+    return _packed(per_pair, features, _usable_rows(frame, [via], []), key, pairs, names)
+
+
+def rollup(frame: DataFrame, key: str, prefix: str = "", **options) -> DataFrame:
+    """``packed_rollup`` with a column for each feature."""
+    return unpack(packed_rollup(frame, key, prefix, **options))
+
+
+def two_level_rollup(frame: DataFrame, key: str, via: str, prefix: str = "", **options) -> DataFrame:
+    """``packed_two_level_rollup`` with a column for each feature."""
+    return unpack(packed_two_level_rollup(frame, key, via, prefix, **options))
+
+
+def single_statistic(frame: DataFrame, key: str, statistic: str, name: str) -> DataFrame:
+    """One row per non-null ``key`` with ``<statistic>_<name>``. The least and greatest of integers stay integers."""
+    is_exact = statistic in ("min", "max") and dict(frame.dtypes)[name] not in FLOATING_TYPES
+    rows = _usable_rows(frame, [key], [] if is_exact else [name])
+    return aggregate_features(rows, key, _statistics([name], [statistic], "{statistic}_{column}"))
 
 
 def lower_level(
@@ -97,6 +119,43 @@ def with_prefix(prefix: str, features: Definitions) -> Definitions:
     return [(prefix + name, sql) for name, sql in features]
 
 
+def _packed(
+    numbers: DataFrame,
+    statistics: Definitions,
+    categories: DataFrame,
+    key: str,
+    pairs: Sequence[tuple[str, str]],
+    count_names: Sequence[str],
+) -> DataFrame:
+    """Per key, the ``statistics`` of one table followed by the count of each (column, level) in another."""
+    wide = aggregate_features(numbers, key, [_ROW_COUNT, *statistics]).drop(_ROW_COUNT[0])
+    if not pairs:
+        return pack(wide, [key])
+    listed = [(position, *pair) for position, pair in enumerate(pairs)]
+    positions = small_table(categories.sparkSession, listed, "_position int, column_name string, level string")
+    counted = (
+        melt_levels(_usable_rows(categories, [key], []), list(dict(pairs)), [key])
+        .join(F.broadcast(positions), ["column_name", "level"])
+        .groupBy(quoted(key), "_position")
+        .agg(F.count("*").cast("double").alias("_n"))
+        .groupBy(quoted(key))
+        .agg(F.sort_array(F.collect_list(F.struct("_position", "_n"))).alias("_counts"))
+    )
+    dense = F.coalesce(_with_zeros(F.col("_counts"), len(pairs)), F.array_repeat(F.lit(0.0), len(pairs)))
+    return pack(with_features(wide.join(counted.hint("merge"), key, "left"), dense, count_names).drop("_counts"), [key])
+
+
+def _with_zeros(counts: Column, length: int) -> Column:
+    """Sparse counts in the order of their positions as an array of ``length`` values."""
+
+    def with_zeros_before(entry: Column, place: Column) -> Column:
+        n_zeros = entry["_position"] - F.coalesce(F.get(counts, place - 1)["_position"], F.lit(-1)) - 1
+        return F.concat(F.array_repeat(F.lit(0.0), n_zeros), F.array(entry["_n"]))
+
+    n_trailing = length - 1 - F.element_at(counts, -1)["_position"]
+    return F.concat(F.flatten(F.transform(counts, with_zeros_before)), F.array_repeat(F.lit(0.0), n_trailing))
+
+
 def _usable_rows(frame: DataFrame, keys: Sequence[str], numbers: Collection[str]) -> DataFrame:
     keyed = frame.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
     return keyed.selectExpr(

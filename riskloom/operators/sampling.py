@@ -122,7 +122,9 @@ def nested_subsets(frame: DataFrame, key: str, percents: Sequence[int], seed: in
     return F.get(F.lit(percents), random_parts(frame, draw, lambda n: [n * percent // 100 for percent in percents]))
 
 
-def oversample_positives(frame: DataFrame, key: str, label: str, ratio: float = 1.0, seed: int = SEED) -> DataFrame:
+def oversample_positives(
+    frame: DataFrame, key: str, label: str, ratio: float | Fraction = 1.0, seed: int = SEED
+) -> DataFrame:
     """Add uniform draws with replacement from the positives until there are ``ratio`` per negative.
 
     The result has one row per copy. ``copy`` is 0 for an original and the number of the draw
@@ -130,7 +132,7 @@ def oversample_positives(frame: DataFrame, key: str, label: str, ratio: float =
     """
     is_positive = F.col(label) == 1
     n_positive, n_negative = frame.agg(F.count_if(is_positive), F.count_if(F.col(label) == 0)).first()
-    n_draws = round(n_negative * ratio) - n_positive
+    n_draws = math.ceil(n_negative * Fraction(str(ratio))) - n_positive
     originals = frame.withColumn(COPY, F.lit(0).cast("long"))
     if n_positive == 0 or n_draws <= 0:
         return originals

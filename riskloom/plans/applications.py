@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +11,20 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.categories import keep_levels, recode
 from riskloom.functions.columns import nan_to_null, number_columns, string_columns
-from riskloom.functions.names import clean_name, feature_of
+from riskloom.functions.names import clean_name, safe_names
 from riskloom.jobs import job
 from riskloom.operators.checks import category_nulls, report_offenders
-from riskloom.operators.encoding import FlagEncoder, FlagEncoderModel, set_flags_by_join
-from riskloom.operators.feature_tables import pack, to_long, unpack
+from riskloom.operators.encoding import FlagEncoder, FlagEncoderModel, dense_flags, new_levels, set_flags_by_join
+from riskloom.operators.feature_tables import feature_names, pack, to_long, unpack
+from riskloom.operators.levels import Levels
 from riskloom.operators.preparation import FeaturePacker, MeanImputer, ModeImputer, RangeScaler, SparseColumnDropper
 from riskloom.operators.reshape import stack
 from riskloom.operators.sampling import SPLIT
-from riskloom.operators.small_tables import TooManyRows, small_table
+from riskloom.operators.small_tables import small_table
 from riskloom.operators.stages import FunctionStage
 from riskloom.sources.artifacts import read_model, write_model
 from riskloom.sources.schemas import APPLICANT, TARGET
-from riskloom.sources.tables import deliver, read_applicants, read_labelled, read_unlabelled, write_table
+from riskloom.sources.tables import read_applicants, read_labelled, read_unlabelled, write_table
 from riskloom.workspace import job_folder
 
 IS_LABELLED = "is_train_orig"
@@ -68,16 +70,26 @@ def cleaned_applications(applications: DataFrame, strict: bool = False) -> DataF
 def rule_based_encoding(applications: DataFrame, strict: bool = False) -> PipelineModel:
     """The category rules, followed by flags for every level that they leave in ``applications``.
 
-    It gives one wide row per applicant: the number columns as they are, then the flags.
+    It gives one row per applicant: the number columns as they are, and the flags packed.
     """
-    flags = FlagEncoder(NOT_FEATURES, null_flag="never").fit(cleaned_applications(applications, strict))
+    flags = FlagEncoder(NOT_FEATURES, null_flag="never", packed=True).fit(cleaned_applications(applications, strict))
     return PipelineModel([FunctionStage.of(repair_categories), flags])
 
 
 def jointly_encoded(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
-    """Both tables in one wide table, with flags for every level of either and for missing."""
+    """Both tables in one: the number columns, and packed flags for every level of either and for missing."""
     stacked = stack([labelled.withColumn(IS_LABELLED, F.lit(1)), unlabelled.withColumn(IS_LABELLED, F.lit(0))])
-    return FlagEncoder(NOT_FEATURES, null_flag="always").fit(stacked).transform(nan_to_null(stacked))
+    return form_encoder(form_levels(stacked)).transform(nan_to_null(stacked))
+
+
+def form_levels(applications: DataFrame) -> Levels:
+    """The levels of the application form; missing is one of them in every column."""
+    return FlagEncoder(NOT_FEATURES, null_flag="always").fit(applications).levels
+
+
+def form_encoder(levels: Levels) -> FlagEncoderModel:
+    """The encoder of these levels of the form. Any other level sets no flag."""
+    return FlagEncoderModel(levels, packed=True)
 
 
 def separate_by_origin(encoded: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,15 +97,14 @@ def separate_by_origin(encoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return encoded.where(F.col(IS_LABELLED) == 1), encoded.where(F.col(IS_LABELLED) == 0)
 
 
-def encoded_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The joint encoding of a data folder's applicants, packed beside their key and target."""
-    encoded = jointly_encoded(read_labelled(spark, data_dir), read_unlabelled(spark, data_dir))
-    return pack(encoded.drop(IS_LABELLED), NOT_FEATURES)
+def deliver_wide(packed: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """The packed table, stored under ``name`` with a column per feature first if there is a folder."""
+    return packed if output_dir is None else pack(write_table(unpack(packed), output_dir, name), NOT_FEATURES)
 
 
 def baseline_preparation() -> Pipeline:
     """Drop sparse columns, fill and scale the numbers, encode the categories, and pack the result."""
-    steps = (SparseColumnDropper, MeanImputer, RangeScaler, FlagEncoder, FeaturePacker)
+    steps = (SparseColumnDropper, MeanImputer, RangeScaler, partial(FlagEncoder, packed=True), FeaturePacker)
     return Pipeline(stages=[step(exclude=NOT_FEATURES) for step in steps])
 
 
@@ -113,8 +124,9 @@ def preprocess_applications(
     ``output_dir`` gets the wide table, numbers and then flags, as ``features``.
     """
     applicants = read_applicants(spark, data_dir)
-    wide = deliver(rule_based_encoding(applicants, strict).transform(applicants), output_dir, "features")
-    flags = wide.drop(*number_columns(applicants, [APPLICANT]))
+    encoded = rule_based_encoding(applicants, strict).transform(applicants)
+    deliver_wide(pack(encoded, NOT_FEATURES), output_dir, "features")
+    flags = encoded.drop(*number_columns(applicants, [APPLICANT]))
     return to_long(pack(flags, [APPLICANT])).select(APPLICANT, "feature", F.col("value").cast("int").alias("flag"))
 
 
@@ -125,8 +137,8 @@ def encode_applications_jointly(spark: SparkSession, data_dir: str, output_dir:
     ``output_dir`` gets the two wide tables as ``labelled`` and ``unlabelled``.
     """
     encoded = jointly_encoded(read_labelled(spark, data_dir), read_unlabelled(spark, data_dir))
-    tables = dict(zip(("labelled", "unlabelled"), separate_by_origin(encoded)))
-    long = stack(to_long(pack(deliver(table, output_dir, name), NOT_FEATURES)) for name, table in tables.items())
+    tables = dict(zip(("labelled", "unlabelled"), separate_by_origin(pack(encoded, NOT_FEATURES))))
+    long = stack(to_long(deliver_wide(table, output_dir, name)) for name, table in tables.items())
     return long.select(APPLICANT, "feature", IS_LABELLED, TARGET, "value")
 
 
@@ -137,35 +149,29 @@ def encode_with_training_levels(
     """Give the flag that each new applicant's categories set among those learned in training.
 
     A level that training never had sets the catch-all flag, or fails the job if ``strict``.
-    ``output_dir`` gets the 0/1 flags, in the same order, as ``features``.
+    The job's folder gets the 0/1 flags as ``features``, with an array for each column.
     """
     labelled, unlabelled = read_labelled(spark, data_dir), read_unlabelled(spark, data_dir)
-    try:
-        encoder = FlagEncoder(unseen="catch_all").fit(labelled)
-        flags = encoder.set_flags(unlabelled, APPLICANT)
-    except TooManyRows:
-        # Free text has too many levels for a column each, but their positions can still be given.
-        if output_dir is not None:
-            raise
-        flags = set_flags_by_join(labelled, unlabelled, APPLICANT)
+    flags = set_flags_by_join(labelled, unlabelled, APPLICANT)
     if strict:
         report_offenders(flags.where("is_unseen").select(APPLICANT, "column_name"), "Levels unseen in training")
-    if output_dir is not None:
-        write_table(encoder.transform(unlabelled), output_dir, "features")
+    folder = job_folder(spark, "training-levels", output_dir)
+    write_table(dense_flags(flags, APPLICANT, string_columns(labelled)), folder, "features")
     return flags
 
 
 @job
 def unseen_application_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the levels of new applicants that training never had, and that a model cannot know."""
-    return FlagEncoder().fit(read_labelled(spark, data_dir)).unseen_levels(read_unlabelled(spark, data_dir))
+    return new_levels(read_labelled(spark, data_dir), read_unlabelled(spark, data_dir))
 
 
 @job
 def sanitize_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the safe column name that each application feature gets, and where clean names clash."""
-    columns = unpack(encoded_applicants(spark, data_dir)).drop(*NOT_FEATURES).schema
-    final_names = {feature_of(field): field.name for field in columns}
+    encoded = jointly_encoded(read_labelled(spark, data_dir), read_unlabelled(spark, data_dir))
+    features = feature_names(pack(encoded, NOT_FEATURES))
+    final_names = dict(zip(features, safe_names(features, [APPLICANT, TARGET])))
     uses = Counter(clean_name(feature).lower() for feature in final_names)
     rows = [
         (feature, clean_name(feature), uses[clean_name(feature).lower()] > 1, final_name)

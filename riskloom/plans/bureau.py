@@ -9,12 +9,13 @@ from riskloom.functions.categories import keep_levels
 from riskloom.functions.columns import number
 from riskloom.jobs import job
 from riskloom.operators.checks import guard_unique, report_offenders
-from riskloom.operators.feature_tables import pack
 from riskloom.operators.joins import latest_rows
-from riskloom.operators.rollup import rollup
+from riskloom.operators.levels import Levels
+from riskloom.operators.rollup import packed_rollup
 from riskloom.plans.history import deliver_features
 from riskloom.sources.schemas import APPLICANT, BUREAU_LOAN, MONTH
 from riskloom.sources.tables import read_applicants, read_table
+from riskloom.workspace import checkpoint
 
 BUREAU_PREFIX = "bureau_"
 LOAN_PREFIX = "bureau_balance_"
@@ -57,14 +58,16 @@ def loan_status_table(reports: DataFrame) -> DataFrame:
     return reports.groupBy(BUREAU_LOAN).agg(*(F.expr(sql).alias(LOAN_PREFIX + name) for name, sql in features.items()))
 
 
-def bureau_feature_table(loans: DataFrame, reports: DataFrame) -> DataFrame:
-    """One packed row for every applicant with a bureau loan, checked to miss and repeat no one."""
-    category = keep_levels(F.col("credit_type"), MAIN_CREDIT_TYPES, "Other")
-    described = loans.withColumn("credit_type_category", category).join(loan_status_table(reports), BUREAU_LOAN, "left")
-    features = rollup(described, APPLICANT, BUREAU_PREFIX, exclude=[BUREAU_LOAN])
-    applicants = loans.select(APPLICANT).dropna().distinct()
-    report_offenders(applicants.join(features, APPLICANT, "left_anti"), "The bureau roll-up lost applicants")
-    return guard_unique(pack(features, [APPLICANT]), APPLICANT, "The bureau roll-up")
+def with_credit_category(loans: DataFrame) -> DataFrame:
+    """The loans with ``credit_type_category``, in which the rare credit types are one."""
+    return loans.withColumn("credit_type_category", keep_levels(F.col("credit_type"), MAIN_CREDIT_TYPES, "Other"))
+
+
+def bureau_feature_table(loans: DataFrame, reports: DataFrame, levels: Levels | None = None) -> DataFrame:
+    """One packed row for every applicant with a bureau loan, checked to repeat no one."""
+    described = with_credit_category(loans).join(loan_status_table(reports), BUREAU_LOAN, "left")
+    features = packed_rollup(described, APPLICANT, BUREAU_PREFIX, exclude=[BUREAU_LOAN], levels=levels)
+    return guard_unique(features, APPLICANT, "The bureau roll-up")
 
 
 def read_bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +91,12 @@ def bureau_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def bureau_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Roll bureau loans and their reports up to statistics and category counts per applicant.
 
-    ``output_dir`` gets the wide table as ``features``.
+    The computed rows are checked to miss no applicant. ``output_dir`` gets the wide table as ``features``.
     """
-    return deliver_features(read_bureau_features(spark, data_dir), output_dir)
+    features = checkpoint(read_bureau_features(spark, data_dir))
+    applicants = read_table(spark, data_dir, "bureau").select(APPLICANT).dropna().distinct()
+    report_offenders(applicants.join(features, APPLICANT, "left_anti"), "The bureau roll-up lost applicants")
+    return deliver_features(features, output_dir)
 
 
 @job

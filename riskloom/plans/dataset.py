@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import map_concurrently
-from riskloom.functions.columns import quoted
+from riskloom.concurrency import map_concurrently, run_together
+from riskloom.functions.columns import quoted, string_columns
 from riskloom.functions.names import feature_of
 from riskloom.functions.randomness import SEED
 from riskloom.jobs import job
@@ -17,17 +20,29 @@ from riskloom.operators.checks import guard_unique, report_offenders
 from riskloom.operators.correlation import correlate_features, rank_by_strength
 from riskloom.operators.dense_input import DenseScaler, DenseScalerModel
 from riskloom.operators.feature_tables import FEATURES, join_features, pack, select_features, to_long, unpack
+from riskloom.operators.levels import Levels, find_levels
 from riskloom.operators.sampling import SCORE, SPLIT
-from riskloom.plans.applications import NOT_FEATURES, encoded_applicants
-from riskloom.plans.bureau import BUREAU_PREFIX, read_bureau_features
-from riskloom.plans.history import PREFIXES, read_history_features
+from riskloom.operators.stages import SavedStage
+from riskloom.plans.applications import NOT_FEATURES, form_encoder, form_levels
+from riskloom.plans.bureau import BUREAU_PREFIX, bureau_feature_table, with_credit_category
+from riskloom.plans.history import PREFIXES, history_feature_table
 from riskloom.plans.splits import applicant_split
 from riskloom.sources.artifacts import read_feature_list
 from riskloom.sources.schemas import APPLICANT, SOURCE_SCHEMAS, TARGET
-from riskloom.sources.tables import deliver, read_labelled, read_stored, require_declared_columns, write_table
+from riskloom.sources.tables import (
+    deliver,
+    read_applicants,
+    read_labelled,
+    read_stored,
+    read_tables,
+    require_declared_columns,
+    write_table,
+)
 from riskloom.workspace import checkpoint, job_folder
 
 DATASET_TABLE = "dataset"
+FORM = "application"
+LEVELS_METADATA_KEY = "levels"
 
 BUREAU_ONLY = ("bureau",)
 ALL_HISTORIES = ("bureau", *PREFIXES)
@@ -37,19 +52,67 @@ HISTORY_PREFIXES = (BUREAU_PREFIX, *PREFIXES.values())
 _PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
 
-def build_dataset(
-    spark: SparkSession, data_dir: str, histories: Sequence[str] = ALL_HISTORIES, seed: int = SEED
+@dataclass(eq=False)
+class FeatureLevels(SavedStage, Transformer):
+    """The category levels of the form and of each history, which fix the features of a feature table.
+
+    It is saved as the first stage of a model, where it changes nothing, so that any later batch can be given
+    the very features that the model was fitted on.
+    """
+
+    levels: dict[str, Levels]
+
+    @classmethod
+    def of(cls, table: DataFrame) -> FeatureLevels | None:
+        """The levels that a feature table was built with, or None for any other table."""
+        stored = table.schema[APPLICANT].metadata.get(LEVELS_METADATA_KEY)
+        return None if stored is None else cls(json.loads(stored))
+
+    def histories(self) -> list[str]:
+        """The histories that the features draw on."""
+        return [name for name in self.levels if name != FORM]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset
+
+
+def read_histories(spark: SparkSession, data_dir: str, histories: Sequence[str] = ALL_HISTORIES) -> dict[str, DataFrame]:
+    """The tables behind the given histories, by name."""
+    return read_tables(spark, data_dir, [*histories, *(["bureau_balance"] if "bureau" in histories else [])])
+
+
+def feature_table(
+    applications: DataFrame, tables: Mapping[str, DataFrame], saved: FeatureLevels | None = None
 ) -> DataFrame:
-    """Every applicant's key, target, split and packed features from the form and the given histories.
+    """The applications' key, target and packed features from the form and the histories in ``tables``.
 
-    Each history is reduced to one row per applicant before any join, and all joins share that key,
-    so every roll-up's last shuffle also serves its join.
+    With ``saved`` levels nothing is learned, so a row does not depend on the others: a new level sets no flag and
+    enters no count. Each history is reduced to one row per applicant before any join, and all joins share that
+    key, so every roll-up's last shuffle also serves its join.
     """
-    steps = [partial(applicant_split, seed=seed), encoded_applicants]
-    steps += [partial(_packed_history, name=name) for name in histories]
-    split, *tables = map_concurrently(spark, lambda step: step(spark, data_dir), steps)
-    joined = guard_unique(join_features(tables, APPLICANT, "left"), APPLICANT, "The feature table")
-    return joined.select(APPLICANT, split.alias(SPLIT), TARGET, FEATURES)
+
+    def build(name: str) -> tuple[Levels, DataFrame]:
+        if name != FORM:
+            return _packed_history(tables, name, saved and saved.levels[name])
+        levels = form_levels(applications) if saved is None else saved.levels[name]
+        return levels, pack(form_encoder(levels).transform(applications), NOT_FEATURES)
+
+    names = [FORM, *(name for name in tables if name in ALL_HISTORIES)] if saved is None else list(saved.levels)
+    levels, parts = zip(*map_concurrently(applications.sparkSession, build, names))
+    joined = guard_unique(join_features(parts, APPLICANT, "left"), APPLICANT, "The feature table")
+    return joined.withMetadata(APPLICANT, {LEVELS_METADATA_KEY: json.dumps(dict(zip(names, levels)))})
+
+
+def build_dataset(
+    spark: SparkSession, data_dir: str, histories: Sequence[str] = ALL_HISTORIES, seed: int = SEED
+) -> DataFrame:
+    """The ``feature_table`` of all applicants of a data folder, with their split."""
+    split, table = run_together(
+        spark,
+        lambda: applicant_split(spark, data_dir, seed),
+        lambda: feature_table(read_applicants(spark, data_dir), read_histories(spark, data_dir, histories)),
+    )
+    return table.select(APPLICANT, split.alias(SPLIT), TARGET, FEATURES)
 
 
 def read_dataset(spark: SparkSession, dataset_dir: str, features: Sequence[str] | None = None) -> DataFrame:
@@ -77,7 +140,7 @@ def model_input(
     """
     features = None if features_dir is None else read_feature_list(spark, features_dir)
     if dataset_dir is not None:
-        return checkpoint(read_dataset(spark, dataset_dir, features))
+        return read_dataset(spark, dataset_dir, features)
     dataset = build_dataset(spark, data_dir, histories, seed)
     return checkpoint(dataset if features is None else select_features(dataset, features))
 
@@ -99,7 +162,8 @@ def modeling_dataset(spark: SparkSession, data_dir: str, output_dir: str | None
 def top_history_features(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Screen all history features for those most correlated with default."""
     labels = pack(read_labelled(spark, data_dir).select(APPLICANT, TARGET), NOT_FEATURES)
-    histories = map_concurrently(spark, partial(_packed_history, spark, data_dir), ALL_HISTORIES)
+    roll_up = partial(_packed_history, read_histories(spark, data_dir))
+    _, histories = zip(*map_concurrently(spark, roll_up, ALL_HISTORIES))
     correlations = correlate_features(join_features([labels, *histories], APPLICANT, "left"), TARGET)
     ranked = rank_by_strength(correlations.where("r IS NOT NULL"))
     return ranked.where(F.col("rank") <= top).select("feature", "rank", "n", "r")
@@ -146,5 +210,13 @@ def fitted_state_roundtrip(
     return state
 
 
-def _packed_history(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_bureau_features(spark, data_dir) if name == "bureau" else read_history_features(spark, data_dir, name)
+def _packed_history(
+    tables: Mapping[str, DataFrame], name: str, levels: Levels | None = None
+) -> tuple[Levels, DataFrame]:
+    """A history's levels, found unless they are given, and its features."""
+    if levels is None:
+        described = with_credit_category(tables[name]) if name == "bureau" else tables[name]
+        levels = find_levels(described, string_columns(described))
+    if name == "bureau":
+        return levels, bureau_feature_table(tables[name], tables["bureau_balance"], levels)
+    return levels, history_feature_table(name, tables[name], levels)

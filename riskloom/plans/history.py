@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.concurrency import map_concurrently
 from riskloom.jobs import job
 from riskloom.operators.checks import guard_unique
-from riskloom.operators.feature_tables import join_features, pack, to_long, unpack
+from riskloom.operators.feature_tables import join_features, to_long, unpack
+from riskloom.operators.joins import join_all
+from riskloom.operators.levels import Levels
 from riskloom.operators.ordering import with_row_number
-from riskloom.operators.rollup import rollup, two_level_rollup
+from riskloom.operators.rollup import packed_rollup, packed_two_level_rollup, single_statistic
+from riskloom.plans.applications import deliver_wide
 from riskloom.sources.schemas import APPLICANT, LOAN, LOAN_RECORD_TABLES
-from riskloom.sources.tables import deliver, read_table, write_table
+from riskloom.sources.tables import deliver, read_table
 
 # The histories share column names, so each has a prefix of its own.
 PREFIXES = {
@@ -26,17 +29,26 @@ PREFIXES = {
     "credit_card_balance": "credit_card_",
 }
 
+# The one statistic and column that stands for each history in the exposure summary.
+EXPOSURES = {
+    "bureau": ("sum", "amt_credit_debt"),
+    "previous_application": ("mean", "amt_credit"),
+    "installments_payments": ("min", "days_instalment"),
+    "pos_cash_balance": ("max", "days_past_due"),
+}
+
 
-def history_feature_table(name: str, history: DataFrame) -> DataFrame:
+def history_feature_table(name: str, history: DataFrame, levels: Levels | None = None) -> DataFrame:
     """One packed row per applicant of the named history, checked to repeat no one.
 
     Payments and months are rolled up per loan first, so that a long loan weighs no more than a short one.
+    Only the given ``levels`` are counted; without them, all that the history has.
     """
     if name in LOAN_RECORD_TABLES:
-        features = two_level_rollup(history, APPLICANT, LOAN, PREFIXES[name])
+        features = packed_two_level_rollup(history, APPLICANT, LOAN, PREFIXES[name], levels=levels)
     else:
-        features = rollup(history, APPLICANT, PREFIXES[name], exclude=[LOAN])
-    return guard_unique(pack(features, [APPLICANT]), APPLICANT, f"The roll-up of {name}")
+        features = packed_rollup(history, APPLICANT, PREFIXES[name], exclude=[LOAN], levels=levels)
+    return guard_unique(features, APPLICANT, f"The roll-up of {name}")
 
 
 def read_history_features(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,9 +64,7 @@ def all_history_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deliver_features(packed: DataFrame, output_dir: str | None) -> DataFrame:
     """List features with one row per applicant and feature, after storing them wide if there is a folder."""
-    if output_dir is not None:
-        packed = pack(write_table(unpack(packed), output_dir, "features"), [APPLICANT])
-    return to_long(packed)
+    return to_long(deliver_wide(packed, output_dir, "features"))
 
 
 @job
@@ -95,3 +105,10 @@ def loan_applicant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the distinct pairs of loan and applicant in the payments from 1, in key order."""
     pairs = read_table(spark, data_dir, "installments_payments").select(LOAN, APPLICANT).dropna().distinct()
     return with_row_number(pairs, [LOAN, APPLICANT], "comb_id")
+
+
+@job
+def applicant_exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put one statistic from each of four histories side by side, for the applicants known to all four."""
+    tables = [single_statistic(read_table(spark, data_dir, name), APPLICANT, *own) for name, own in EXPOSURES.items()]
+    return guard_unique(join_all(tables, APPLICANT, "inner"), APPLICANT, "The exposure summary")

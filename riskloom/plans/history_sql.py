@@ -64,3 +64,15 @@ LOAN_APPLICANT_NUMBERS = """
 SELECT *, row_number() OVER (ORDER BY sk_id_prev, sk_id_curr) AS comb_id
 FROM (SELECT DISTINCT sk_id_prev, sk_id_curr FROM installments_payments WHERE sk_id_curr IS NOT NULL)
 """
+
+EXPOSURE_SUMMARY = """
+SELECT * FROM (
+    SELECT sk_id_curr, coalesce(sum(nullif(amt_credit_debt, 'NaN')), 0) AS sum_amt_credit_debt FROM bureau GROUP BY 1
+) JOIN (
+    SELECT sk_id_curr, avg(nullif(amt_credit, 'NaN')) AS mean_amt_credit FROM previous_application GROUP BY 1
+) USING (sk_id_curr) JOIN (
+    SELECT sk_id_curr, min(days_instalment) AS min_days_instalment FROM installments_payments GROUP BY 1
+) USING (sk_id_curr) JOIN (
+    SELECT sk_id_curr, max(days_past_due) AS max_days_past_due FROM pos_cash_balance GROUP BY 1
+) USING (sk_id_curr)
+"""

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
 from riskloom.functions.columns import number
+from riskloom.functions.randomness import SEED
 from riskloom.jobs import job
 from riskloom.models.calibration import SigmoidCalibrator, SigmoidCalibratorModel
-from riskloom.models.classifiers import Vectorizer
-from riskloom.models.learner import PROBABILITY, Learner
-from riskloom.operators.dense_input import DenseScalerModel
+from riskloom.models.classifiers import BoostedTrees
+from riskloom.models.learner import PROBABILITY, Learner, chain
+from riskloom.operators.checks import report_offenders
 from riskloom.operators.metrics import exact_auc
+from riskloom.operators.reshape import stack
 from riskloom.operators.sampling import DEV, SCORE, SPLIT, TRAIN
-from riskloom.plans.dataset import model_input
+from riskloom.plans.applications import form_encoder
+from riskloom.plans.dataset import FORM, FeatureLevels, feature_table, read_histories
+from riskloom.plans.splits import applicant_split
 from riskloom.sources.artifacts import read_model, write_model
 from riskloom.sources.csv_files import read_submission, write_submission
 from riskloom.sources.schemas import APPLICANT, TARGET
-from riskloom.sources.tables import read_applicants, read_unlabelled, write_report, write_table
-from riskloom.workspace import job_folder
+from riskloom.sources.tables import read_applicants, read_labelled, read_unlabelled, write_report, write_table
+from riskloom.workspace import checkpoint, job_folder
 
 SCORES = "scores"
 
@@ -58,37 +64,73 @@ def publish_scores(scores: DataFrame, folder: str, fitted_on_dev: bool = False)
     return stored
 
 
+def save_model(model: PipelineModel, table: DataFrame, folder: str) -> None:
+    """Save a model of ``table``. If that is a feature table, its levels become part of the saved unit."""
+    levels = FeatureLevels.of(table)
+    write_model(table.sparkSession, model if levels is None else chain(levels, model), folder)
+
+
 def publish_model(model: PipelineModel, table: DataFrame, folder: str, fitted_on_dev: bool = False) -> DataFrame:
     """Save a ``model`` and publish its scores for all applicants of ``table``."""
     spark, scores = table.sparkSession, score_applicants(model, table)
     _, stored = run_together(
-        spark, lambda: write_model(spark, model, folder), lambda: publish_scores(scores, folder, fitted_on_dev)
+        spark, lambda: save_model(model, table, folder), lambda: publish_scores(scores, folder, fitted_on_dev)
     )
     return stored
 
 
-@job
-def score_with_saved_model(
-    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None, dataset_dir: str | None = None
-) -> DataFrame:
-    """Score the unlabelled applicants with the model that another job saved, and write the submission.
+def score_batch(model_dir: str, applications: DataFrame, histories: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Score raw applications with a saved model, and store the ``scores`` and their ``submission`` in ``folder``.
 
-    A model of the application form reads the applications themselves; any other gets the feature table.
+    Nothing is learned from the batch, so it may lack levels or bring new ones, and nobody's score depends on who
+    else is in it. A model of the application form alone does not read the histories.
     """
-    model = read_model(spark, model_dir)
-    if isinstance(model.stages[0], (Vectorizer, DenseScalerModel)):
-        applicants = in_splits(model_input(spark, data_dir, dataset_dir), SCORE)
-    else:
-        applicants = read_unlabelled(spark, data_dir)
-    last = model.stages[-1]
+    model = read_model(applications.sparkSession, model_dir)
+    first, last = model.stages[0], model.stages[-1]
+    rows = feature_table(applications, histories, first) if isinstance(first, FeatureLevels) else applications
     output = last.output if isinstance(last, SigmoidCalibratorModel) else PROBABILITY
-    folder = job_folder(spark, "scoring", output_dir)
-    scored = model.transform(applicants).select(APPLICANT, F.col(output).alias(PROBABILITY))
-    scores = write_table(scored, folder, SCORES)
+    scores = write_table(model.transform(rows).select(APPLICANT, F.col(output).alias(PROBABILITY)), folder, SCORES)
     write_submission(scores, folder)
     return scores
 
 
+@job
+def score_new_applicants(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score a folder's unlabelled applicants with the model that another job saved, and write the submission."""
+    first = read_model(spark, model_dir).stages[0]
+    histories = read_histories(spark, data_dir, first.histories() if isinstance(first, FeatureLevels) else ())
+    return score_batch(model_dir, read_unlabelled(spark, data_dir), histories, job_folder(spark, "scoring", output_dir))
+
+
+@job
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = BoostedTrees.trees, seed: int = SEED
+) -> DataFrame:
+    """Save a model of all sources that never saw the new applicants, then score both tables as separate batches.
+
+    ``n_unseen`` counts an application's categories that hold a level the model does not know. The job fails
+    unless the reloaded model gives the labelled applicants the probabilities of the fitted one.
+    """
+    folder, histories = job_folder(spark, "saved-model", output_dir), read_histories(spark, data_dir)
+    labelled, split = read_labelled(spark, data_dir), applicant_split(spark, data_dir, seed)
+    table = checkpoint(feature_table(labelled, histories))
+    model = fit_default_risk(BoostedTrees(trees=trees, seed=seed), table.where(split == TRAIN))
+    save_model(model, table, folder)
+
+    known, new = run_together(
+        spark,
+        lambda: score_batch(folder, labelled.drop(TARGET), histories, f"{folder}/labelled"),
+        lambda: score_batch(folder, read_unlabelled(spark, data_dir), histories, folder),
+    )
+    fitted = model.transform(table).select(APPLICANT, F.col(PROBABILITY).alias("fitted"))
+    agrees = F.coalesce(F.abs(F.col("fitted") - F.col(PROBABILITY)) < 1e-9, F.lit(False))
+    report_offenders(fitted.join(known, APPLICANT, "full").where(~agrees), "The reloaded model scores differently")
+
+    n_unseen = form_encoder(FeatureLevels.of(table).levels[FORM]).n_unseen().alias("n_unseen")
+    applicants = read_applicants(spark, data_dir).select(APPLICANT, split.alias(SPLIT), TARGET, n_unseen)
+    return applicants.join(stack([known, new]), APPLICANT)
+
+
 @job
 def blend_score_files(
     spark: SparkSession, first_file: str, second_file: str, output_dir: str | None = None

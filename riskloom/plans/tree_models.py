@@ -7,7 +7,6 @@ scores. ``settings_dir`` names the folder of a search whose winning settings sho
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +39,9 @@ from riskloom.sources.tables import (
 from riskloom.workspace import job_folder
 
 
-def tree_settings(
-    spark: SparkSession, settings_dir: str | None, seed: int = SEED, default: BoostedTrees = BoostedTrees()
-) -> BoostedTrees:
-    """The settings that a search saved, or else ``default``."""
-    return replace(default, seed=seed) if settings_dir is None else read_settings(spark, settings_dir, BoostedTrees)
+def tree_settings(spark: SparkSession, settings_dir: str | None, seed: int = SEED) -> BoostedTrees:
+    """The settings that a search saved, or else the default ones."""
+    return BoostedTrees(seed=seed) if settings_dir is None else read_settings(spark, settings_dir, BoostedTrees)
 
 
 def fit_on_baseline_features(learner: Learner, applications: DataFrame) -> PipelineModel:

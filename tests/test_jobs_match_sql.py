@@ -48,6 +48,7 @@ DEFINITIONS = {
     history.credit_card_features: history_sql.CREDIT_CARD_FEATURES,
     history.all_history_features: history_sql.ALL_HISTORY_FEATURES,
     history.loan_applicant_ids: history_sql.LOAN_APPLICANT_NUMBERS,
+    history.applicant_exposure_summary: history_sql.EXPOSURE_SUMMARY,
     dataset.top_history_features: dataset_sql.TOP_HISTORY_CORRELATIONS,
     dataset.dense_network_input: dataset_sql.DENSE_INPUT,
     profiles.null_profile: profiles_sql.MISSING_SHARES,

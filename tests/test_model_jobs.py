@@ -1,9 +1,12 @@
 """The model jobs end to end. Searches and long trainings run on small budgets here."""
 
+import inspect
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from riskloom.models.classifiers import BoostedTrees, boosted_stages
@@ -25,7 +28,7 @@ from riskloom.plans.splits import split_and_save_applications
 from riskloom.sources.artifacts import read_feature_list, read_model, read_settings, write_settings
 from riskloom.sources.csv_files import read_submission
 from riskloom.sources.tables import read_stored, read_unlabelled
-from tests.support import assert_matches_sql, newton_logistic, pair_auc, rows, run_sql
+from tests.support import assert_matches_sql, copy_data, newton_logistic, pair_auc, rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -64,8 +67,8 @@ def auc_on(scores, *splits, column="probability"):
     return pair_auc(chosen.target, chosen[column])
 
 
-def assert_saved_model_gives_the_submission(spark, data_dir, folder, dataset_dir):
-    rescored = scoring.score_with_saved_model(spark, data_dir, str(folder), dataset_dir=dataset_dir)
+def assert_saved_model_gives_the_submission(spark, data_dir, folder):
+    rescored = scoring.score_new_applicants(spark, data_dir, str(folder))
     assert dict(rescored.collect()) == pytest.approx(dict(read_submission(spark, f"{folder}/submission").collect()))
 
 
@@ -90,14 +93,12 @@ def test_stored_splits_share_one_schema_and_read_back_under_their_feature_names(
     ],
     ids=lambda job: job.__name__,
 )
-def test_models_beat_chance_report_their_auc_and_can_be_reused(
-    spark, data_dir, dataset_dir, tmp_path, check_scores, job
-):
+def test_models_beat_chance_report_their_auc_and_can_be_reused(spark, data_dir, tmp_path, check_scores, job):
     scores = check_scores(job(spark, data_dir, str(tmp_path)), tmp_path)
     assert auc_on(scores, "dev", "test") > 0.65
     reported = dict(read_stored(spark, tmp_path, "metrics").select("split", "auc").collect())
     assert reported == pytest.approx({"train": auc_on(scores, "train"), "dev": auc_on(scores, "dev")})
-    assert_saved_model_gives_the_submission(spark, data_dir, tmp_path, dataset_dir)
+    assert_saved_model_gives_the_submission(spark, data_dir, tmp_path)
 
 
 def test_logistic_scores_are_the_penalized_optimum(spark, any_data_dir):
@@ -164,7 +165,7 @@ def test_calibrating_on_dev_restores_the_default_rate(spark, data_dir, dataset_d
     assert scores.dev_calibrated.is_monotonic_increasing and scores.train_calibrated.is_monotonic_increasing
     for report in ("calibration_curves", "metrics", "log_loss"):
         assert read_stored(spark, tmp_path, report).select("split", "output").distinct().count() == 6
-    assert_saved_model_gives_the_submission(spark, data_dir, tmp_path, dataset_dir)
+    assert_saved_model_gives_the_submission(spark, data_dir, tmp_path)
 
     curves = score_checks.calibrated_score_densities(spark, data_dir, str(tmp_path))
     point = curves.where("column_name = 'dev_calibrated' AND point = 10").first()
@@ -233,10 +234,12 @@ def test_external_scores_lead_before_and_after_reduction(spark, data_dir, few_tr
 
 def test_selection_and_search_hand_their_choices_to_the_refit(spark, data_dir, dataset_dir, tmp_path, check_scores):
     tuned, final = str(tmp_path / "tuned"), str(tmp_path / "final")
-    check_scores(tuning.select_tune_and_score(spark, data_dir, tuned, dataset_dir, steps=1, trials=4, folds=2), tuned)
+    budget = {"steps": 1, "trials": 4, "folds": 2, "trees": 5}
+    check_scores(tuning.select_tune_and_score(spark, data_dir, tuned, dataset_dir, **budget), tuned)
     scores = check_scores(tree_models.refit_on_train_and_dev(spark, data_dir, final, dataset_dir, tuned, tuned), final)
     vectorizer, trees = boosted_stages(read_model(spark, final))
     assert vectorizer.features == read_feature_list(spark, tuned)
+    assert {boosted_stages(read_model(spark, own))[1].getNumTrees for own in (f"{tuned}/steps/1", tuned, final)} == {5}
     assert trees.getStepSize() == read_settings(spark, tuned, BoostedTrees).learning_rate
     assert read_stored(spark, final, "metrics").first().auc == pytest.approx(auc_on(scores, "train", "dev"))
     assert auc_on(scores, "test") > 0.65
@@ -244,7 +247,7 @@ def test_selection_and_search_hand_their_choices_to_the_refit(spark, data_dir, d
 
 def test_both_tree_searches_save_their_winner_and_can_be_compared(spark, data_dir, dataset_dir, tmp_path):
     random_dir, adaptive_dir = str(tmp_path / "random"), str(tmp_path / "adaptive")
-    folds = tuning.random_search(spark, data_dir, random_dir, dataset_dir, trials=4, folds=3).toPandas()
+    folds = tuning.random_search(spark, data_dir, random_dir, dataset_dir, trials=4, folds=3, trees=5).toPandas()
     means = folds.groupby("trial").fold_auc.mean()
     np.testing.assert_allclose(folds.mean_auc, means[folds.trial])
     assert len(folds) == 12 and folds.is_best.equals(folds.trial == means.idxmax())
@@ -252,9 +255,14 @@ def test_both_tree_searches_save_their_winner_and_can_be_compared(spark, data_di
 
     trials = tuning.adaptive_tree_search(spark, data_dir, adaptive_dir, dataset_dir, trials=22, trees=2).toPandas()
     assert trials.is_adaptive.sum() == 2 and trials.best_auc.max() > 0.7
-    random_auc, adaptive_auc, first_better = tuning.compare_searches(spark, random_dir, adaptive_dir).first()
-    assert adaptive_auc == trials.dev_auc.max()
-    assert first_better == min(trials.trial[trials.dev_auc > random_auc], default=None)
+    result = tuning.compare_searches(spark, data_dir, str(tmp_path), random_dir, adaptive_dir)
+    compared = result.orderBy("trial").toPandas()
+    random_auc = auc_on(read_stored(spark, random_dir, "scores").toPandas(), "dev")
+    assert list(compared.random_dev_auc) == pytest.approx([random_auc] * 22)
+    assert set(compared.random_trial) == {means.idxmax()} and compared.best_auc.max() == trials.dev_auc.max()
+    assert compared.beats_random.equals(compared.best_auc > compared.random_dev_auc)
+    assert result.first().trials_needed == min(trials.trial[trials.dev_auc > random_auc], default=None)
+    assert read_stored(spark, tmp_path, "winners").where("setting = 'trees'").first() == ("trees", 5, 2)
 
 
 def test_the_network_search_resumes_from_its_folder(spark, data_dir, dataset_dir, tmp_path):
@@ -265,7 +273,7 @@ def test_the_network_search_resumes_from_its_folder(spark, data_dir, dataset_dir
         return result.orderBy("trial").collect()
 
     first, extended = search(4), search(6)
-    assert extended[:4] == first and [trial.run for trial in extended] == [1, 1, 2, 2, 3, 3]
+    assert extended[:4] == first and [trial.run for trial in extended] == [1, 1, 2, 2, 2, 2]
     assert read_settings(spark, str(tmp_path), Network).units == max(extended, key=lambda trial: trial.dev_auc).units
 
 
@@ -275,3 +283,75 @@ def test_the_balanced_search_retrains_and_calibrates_its_winner(spark, data_dir,
     )
     assert auc_on(check_scores(result, tmp_path, "dev_calibrated"), "dev", "test") > 0.65
     assert read_settings(spark, str(tmp_path), Network).epochs == 5
+
+
+def test_every_tree_search_has_the_full_budget_by_default():
+    searches = ["random_search", "select_tune_and_score", "adaptive_tree_search", "compare_searches", "regularization_search"]
+    assert {inspect.signature(getattr(tuning, name)).parameters["trees"].default for name in searches} == {100}
+
+
+def test_regularization_removes_splits_and_its_winner_is_saved(spark, data_dir, dataset_dir, tmp_path):
+    result = tuning.regularization_search(spark, data_dir, str(tmp_path), dataset_dir, trials=4, folds=2, trees=2)
+    trials = result.orderBy("trial").toPandas()
+    assert list(trials.trial) == list(range(5)) and (trials.min_gain[0], trials.max_bins[0]) == (0, 255)
+    assert trials.n_splits[trials.min_gain.idxmax()] < trials.n_splits[0] and trials.auc_gap[0] > 0
+    assert trials.is_best.equals(trials.trial == trials.cv_auc.idxmax())
+    assert boosted_stages(read_model(spark, str(tmp_path)))[1].getMaxBins() == trials.max_bins[trials.cv_auc.idxmax()]
+    assert read_stored(spark, tmp_path, "grids").distinct().count() == 1014
+
+
+def test_oversampling_inflates_the_predicted_default_rate(spark, data_dir, dataset_dir, tmp_path):
+    write_settings(spark, Network(units=16, epochs=6, batch_size=32), str(tmp_path))
+    result = network_models.oversampling_tradeoff(spark, data_dir, str(tmp_path), dataset_dir, settings_dir=str(tmp_path))
+    report = result.orderBy("percent").toPandas()
+    wanted = -(-(report.n_train - report.n_defaults) * report.percent // (100 - report.percent))
+    assert list(report.n_added) == list((wanted - report.n_defaults).clip(lower=0))
+    assert report.mean_probability[5] > report.mean_probability[0] and (report.dev_auc > 0.6).all()
+    assert report.is_best.equals(report.dev_loss == report.dev_loss.min())
+    assert read_stored(spark, tmp_path, "calibration_curves").count() == 60
+
+
+def test_a_saved_model_scores_any_batch_alike_whatever_levels_it_lacks_or_brings(spark, data_dir, tmp_path, check_scores):
+    model_dir = str(tmp_path / "model")
+    scores = check_scores(scoring.score_with_saved_model(spark, data_dir, model_dir, trees=8), model_dir)
+    labelled, new = (pd.read_parquet(f"{data_dir}/application_{name}.parquet") for name in ("train", "test"))
+    n_unseen = sum(new[name].notna() & ~new[name].isin(labelled[name]) for name in new.select_dtypes(exclude="number"))
+    by_key = scores.set_index("sk_id_curr")
+    assert list(by_key.n_unseen[new.sk_id_curr]) == list(n_unseen) and scores.n_unseen.sum() == n_unseen.sum() > 0
+
+    def small_batch(name, table):
+        if name == "previous_application":
+            stranger = pa.table({"sk_id_prev": [-1], "sk_id_curr": [-1], "channel_type": ["A new channel"]})
+            own = table.filter(pc.field("sk_id_curr").isin(list(new.sk_id_curr[:5])))
+            return pa.concat_tables([own, stranger], promote_options="default")
+        return table.slice(0, {"application_train": 0, "application_test": 5}.get(name))
+
+    rescored = scoring.score_new_applicants(spark, copy_data(data_dir, tmp_path, small_batch), model_dir)
+    assert dict(rescored.collect()) == pytest.approx(by_key.probability[new.sk_id_curr[:5]].to_dict())
+
+
+def test_flipping_held_out_labels_changes_no_score(spark, data_dir, few_trees, tmp_path):
+    before = tree_models.encoded_only_model_scores(spark, data_dir, settings_dir=few_trees)
+    held_out = pa.array(row.sk_id_curr for row in before.where("split IN ('dev', 'test')").collect())
+
+    def flip(name, table):
+        if name != "application_train":
+            return table
+        flipped = pc.bit_wise_xor(table["target"], pc.is_in(table["sk_id_curr"], held_out).cast(pa.int32()))
+        return table.set_column(table.column_names.index("target"), "target", flipped)
+
+    after = tree_models.encoded_only_model_scores(spark, copy_data(data_dir, tmp_path, flip), settings_dir=few_trees)
+    assert rows(after.drop("target")) == rows(before.drop("target")) and rows(after) != rows(before)
+
+
+def test_permutation_importance_covers_every_feature(spark, data_dir, dataset_dir, few_trees):
+    report = experiments.permutation_importance(spark, data_dir, dataset_dir, few_trees).orderBy("rank").toPandas()
+    assert sorted(report.feature) == sorted(feature_names(dataset.read_dataset(spark, dataset_dir)))
+    assert (report.auc_loss[report.n_splits == 0] == 0).all() and report.auc_loss.is_monotonic_decreasing
+    assert report.feature[:5].str.startswith("ext_source").any()
+
+
+def test_with_enough_defaults_trees_and_network_rank_held_out_applicants_well(spark, large_data_dir):
+    scores = network_models.ensemble_scores(spark, large_data_dir).toPandas()
+    assert scores.target.sum() >= 1500
+    assert all(auc_on(scores, "test", column=f"{kind}probability") > 0.75 for kind in ("tree_", "network_", ""))

@@ -8,7 +8,7 @@ from riskloom.operators.checks import DataQualityError
 from riskloom.operators.dense_input import DenseScaler, DenseScalerModel
 from riskloom.operators.encoding import FlagEncoder
 from riskloom.operators.feature_tables import feature_names, pack
-from riskloom.operators.levels import MAX_LEVELS, find_levels
+from riskloom.operators.levels import find_levels
 from riskloom.operators.preparation import (
     ColumnDropper,
     FeaturePacker,
@@ -20,8 +20,8 @@ from riskloom.operators.preparation import (
 )
 from riskloom.operators.stages import FunctionStage
 from riskloom.plans import applications
-from riskloom.plans.applications_sql import TRAINING_LEVEL_FLAGS
-from riskloom.sources.tables import read_applicants, read_labelled, read_unlabelled
+from riskloom.plans.applications_sql import TRAINING_LEVEL_FLAGS, UNSEEN_LEVELS
+from riskloom.sources.tables import read_applicants, read_labelled, read_stored, read_unlabelled
 from tests.support import AWKWARD_LEVELS, NAN, assert_matches_sql, copy_data, rows
 
 
@@ -157,13 +157,19 @@ def test_strict_encoding_fails_on_an_unseen_level(spark, data_dir):
         applications.encode_with_training_levels(spark, data_dir, strict=True)
 
 
-def test_free_text_with_too_many_levels_for_columns_still_gets_its_positions(spark, damaged_data_dir, tmp_path):
+def test_free_text_with_thousands_of_levels_is_encoded_like_any_category(spark, damaged_data_dir, tmp_path):
     def add_free_text(name, table):
         if name != "application_train":
             return table
-        ids = range(MAX_LEVELS + 1)
-        typed = pa.table({"sk_id_curr": ids, "organization_type": [f"employer {number}" for number in ids]})
+        ids = range(37_500)
+        typed = pa.table({"sk_id_curr": ids, "organization_type": [f"employer {n % 3 and n}" for n in ids]})
         return pa.concat_tables([table, typed], promote_options="default")
 
     folder = copy_data(damaged_data_dir, tmp_path, add_free_text)
-    assert_matches_sql(applications.encode_with_training_levels(spark, folder), TRAINING_LEVEL_FLAGS, folder)
+    flags = applications.encode_with_training_levels(spark, folder, f"{folder}/out")
+    assert_matches_sql(flags, TRAINING_LEVEL_FLAGS, folder)
+    stored = rows(read_stored(spark, f"{folder}/out", "features").select("sk_id_curr", "organization_type"))
+    employers = flags.where("column_name = 'organization_type'").selectExpr("sk_id_curr", "flag_index", "n_flags", "1")
+    assert [(key, own.index(1), len(own), sum(own)) for key, own in stored] == rows(employers)
+    assert_matches_sql(applications.unseen_application_levels(spark, folder), UNSEEN_LEVELS, folder)
+    assert applications.sanitize_feature_names(spark, folder).select("final_name").distinct().count() > 25_000

@@ -1,7 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.rollup import rollup, two_level_rollup
+from riskloom.operators.checks import DataQualityError
+from riskloom.operators.feature_tables import to_long
+from riskloom.operators.rollup import packed_rollup, rollup, two_level_rollup
+from riskloom.plans import bureau
 from riskloom.plans.bureau import loan_status_table
 from tests.support import NAN, rows
 
@@ -69,3 +72,17 @@ def test_tied_reports_set_several_flags_on_one_loan(table):
     (loan,) = loans.collect()
     assert (loan.bureau_balance_latest_status_c, loan.bureau_balance_latest_status_3) == (1, 1)
     assert (loan.bureau_balance_latest_in_arrears, loan.bureau_balance_latest_in_default) == (1, 0)
+
+
+def test_thousands_of_levels_with_a_hot_one_are_all_counted(spark):
+    frame = spark.range(37_500).selectExpr("id % 7 AS key", "string(IF(id % 3 = 0, 0, id)) AS c")
+    counts = to_long(packed_rollup(frame, "key"))
+    assert counts.count() == 7 * 25_001
+    assert rows(counts.where("value > 0")) == rows(frame.groupBy("key", F.concat(F.lit("count_c_"), "c")).count())
+
+
+def test_the_bureau_job_notices_an_applicant_missing_from_its_result(spark, small_data_dir, monkeypatch):
+    whole = bureau.read_bureau_features(spark, small_data_dir)
+    monkeypatch.setattr(bureau, "read_bureau_features", lambda *_: whole.where("sk_id_curr % 50 != 3"))
+    with pytest.raises(DataQualityError, match="lost applicants"):
+        bureau.bureau_features(spark, small_data_dir)

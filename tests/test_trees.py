@@ -1,5 +1,6 @@
 import itertools
 import math
+import time
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.models.attribution import explain, rank_contributions
 from riskloom.models.classifiers import MISSING, BoostedTrees, Logistic, RandomForest, boosted_stages
 from riskloom.models.learner import MAX_PARTITION_CELLS, model_auc, partition_count
-from riskloom.models.selection import importance_cutoff, reduce_features, split_counts
+from riskloom.models.selection import importance_cutoff, reduce_features, shuffled_aucs, split_counts, total_splits
 from riskloom.models.validation import cross_validate, quality_by_size
 from riskloom.operators.feature_tables import pack, select_features
 from riskloom.operators.sampling import stratified_fold
@@ -21,11 +22,16 @@ SMALL_TREES = BoostedTrees(trees=4, max_leaves=16, min_leaf_rows=5, feature_shar
 
 
 @pytest.fixture(scope="module")
-def packed(spark):
+def gap_share():
+    return 0.3
+
+
+@pytest.fixture(scope="module")
+def packed(spark, gap_share):
     """Rows whose label depends on an interaction, and on whether a value is missing."""
     random = np.random.default_rng(0)
     a, b, noise = random.normal(size=(3, 1200))
-    gappy = np.where(random.random(1200) < 0.3, NAN, random.normal(size=1200))
+    gappy = np.where(random.random(1200) < gap_share, NAN, random.normal(size=1200))
     labels = (a + a * b + 2 * np.isnan(gappy) + random.normal(size=1200) / 2 > 1).astype(int)
     schema = "id long, y int, a double, b double, gappy double, noise double, constant int"
     return pack(small_table(spark, zip(range(1200), labels, a, b, gappy, noise, [1] * 1200), schema), ["id", "y"])
@@ -76,7 +82,9 @@ def test_a_single_class_is_predicted_with_certainty(packed, learner):
 
 
 def test_split_counts_agree_with_the_saved_nodes_and_leaves_stay_within_bounds(model, nodes):
-    splits = Counter(node.split.featureIndex for node in nodes.values() if node.leftChild >= 0)
+    sources = boosted_stages(model)[0].sources()
+    splits = Counter(sources[node.split.featureIndex] for node in nodes.values() if node.leftChild >= 0)
+    assert total_splits(model) == splits.total()
     assert list(split_counts(model).values()) == [splits[position] for position in range(5)]
     assert split_counts(model)["constant"] == 0
     assert max(Counter(tree for (tree, _), node in nodes.items() if node.leftChild < 0).values()) <= 16
@@ -91,6 +99,7 @@ def test_reduction_drops_ties_together_and_stops_before_nothing_is_left(packed):
         assert len(after.features) < len(before.features)
 
 
+@pytest.mark.parametrize("gap_share", [0.3, 0.05], scope="module")
 @pytest.mark.parametrize("n_explained", [3, 400])
 def test_contributions_equal_brute_force_shapley_values(packed, model, nodes, n_explained):
     def matrix(found):
@@ -102,8 +111,11 @@ def test_contributions_equal_brute_force_shapley_values(packed, model, nodes, n_
         if node.leftChild < 0:
             return node.prediction
         feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
-        goes_left = reaching[:, feature] <= threshold
-        share = float(x[feature] <= threshold) if feature in known else goes_left.mean()
+        if feature == 5:
+            feature, goes_left, own = 2, (reaching[:, 2] == MISSING) == threshold, (x[2] == MISSING) == threshold
+        else:
+            goes_left, own = reaching[:, feature] <= threshold, x[feature] <= threshold
+        share = float(own) if feature in known else goes_left.mean()
         left = expected(tree, nodes[tree, node.leftChild], reaching[goes_left], x, known)
         return share * left + (1 - share) * expected(tree, nodes[tree, node.rightChild], reaching[~goes_left], x, known)
 
@@ -149,16 +161,41 @@ def test_cross_validation_scores_each_fold_with_a_model_of_the_others(packed):
 
 
 def test_learning_curve_fits_nested_subsets_and_skips_those_with_one_class(packed):
-    subsets = []
+    subsets, spans = [], []
 
     def fit(subset):
+        started = time.perf_counter()
         subsets.append({row.id for row in subset.collect()})
-        return SMALL_TREES.fit(subset, "y", ["id"])
+        model = SMALL_TREES.fit(subset, "y", ["id"])
+        spans.append((started, time.perf_counter()))
+        return model
 
     curve = quality_by_size(fit, packed.where("id < 300"), "y", "id", [1, 50, 100], folds=2)
     tiny, half, whole = curve.orderBy("percent").collect()
     assert (tiny.n_rows, tiny.cv_auc_mean, tiny.fit_seconds_std) == (1, None, None)
     assert (half.n_rows, whole.n_rows) == pytest.approx((75, 150), abs=0.5)
     assert whole.train_auc_mean > whole.cv_auc_mean > 0.7 and whole.fit_seconds_mean > 0
-    *halves, first, second = sorted(subsets, key=len)
+    *halves, first, second = sorted(subsets[1:], key=len)
     assert not first & second and all(subset < first or subset < second for subset in halves)
+    assert len(spans) == 5 and all(end <= start for (_, end), (start, _) in itertools.pairwise(sorted(spans)))
+
+
+def test_the_default_learner_has_a_hundred_trees_with_room_for_their_leaves():
+    assert (BoostedTrees().trees, BoostedTrees().max_leaves, BoostedTrees().learning_rate) == (100, 31, 0.1)
+    assert [BoostedTrees(max_leaves=leaves).depth for leaves in (2, 31, 32, 33, 150)] == [1, 5, 5, 6, 8]
+
+
+@pytest.mark.parametrize("one_in", [100, 20_000])
+def test_rare_gaps_are_told_from_the_lowest_values(spark, one_in):
+    gap = f"id % {one_in} = 7"
+    table = pack(spark.range(40_000).selectExpr("id", f"int({gap}) AS y", "1 AS other", f"IF({gap}, NULL, id) AS x"), ["id", "y"])
+    history = reduce_features(BoostedTrees(trees=1, min_leaf_rows=1, feature_share=1.0), table, "y", ["id"], 1, 0.0)
+    assert [split_counts(step.model) for step in history] == [{"other": 0, "x": 1}, {"x": 1}]
+    assert [model_auc(step.model, table, "y") for step in history] == [1, 1]
+
+
+def test_shuffling_hurts_only_features_that_matter_whatever_the_layout(packed, model):
+    held_out, features = packed.where("id >= 800"), ["a", "noise", "constant"]
+    base, shuffled = model_auc(model, held_out, "y"), shuffled_aucs(model, held_out, "y", "id", features)
+    assert shuffled["constant"] == base and shuffled["a"] < base - 0.1 < shuffled["noise"]
+    assert shuffled == shuffled_aucs(model, held_out.orderBy(F.rand(1)).repartition(3), "y", "id", features)
