@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import digest, text_or_empty, with_decisions
-from riskloom.llm.kernels import distinct, find, list_array, members, offsets_of, per_chunk
+from riskloom.llm.kernels import distinct, find, list_array, offsets_of, per_chunk
 from riskloom.llm.log_bloom import LogFrequencyFilter, Quantiser
 from riskloom.llm.ngram_counts import BLOCK_BYTES, filter_shards, longer_grams, spare_keys, tokens_of
 from riskloom.operators.spread import N_ROWS, lookup
@@ -70,7 +70,8 @@ class Smoother:
             known = np.flatnonzero((total > 0) & (spare > 0))
             at, total, spare = at[known], total[known], spare[known]
             own = np.minimum(count(keys[known], length), np.minimum(total, counts[at]))
-            probability[at] = (np.maximum(own - settings.discount, 0) + np.minimum(spare, total) * probability[at]) / total
+            claimed = np.maximum(own - settings.discount, 0)
+            probability[at] = (claimed + np.minimum(spare, total) * probability[at]) / total
             counts = np.zeros(len(tokens))
             counts[at] = own
         return pa.array(np.add.reduceat(np.log10(np.minimum(probability, 1)), offsets[:-1]))
@@ -104,23 +105,26 @@ class BloomLanguageModel:
         if self.n_bytes > max_broadcast_bytes:
             return self._score_at_shards(docs.drop("score"))
         shared = docs.sparkSession.sparkContext.broadcast(self._whole_filter())
-        score = per_chunk(lambda texts: smoother.log10_probabilities(texts, shared.value.codes), "double")
-        return docs.withColumn("score", score(text_or_empty()))
 
-    def _whole_filter(self) -> LogFrequencyFilter:
+        def score_chunk(texts: pa.Array) -> pa.Array:
+            return smoother.log10_probabilities(texts, LogFrequencyFilter(*shared.value).codes)
+
+        return docs.withColumn("score", per_chunk(score_chunk, "double")(text_or_empty()))
+
+    def _whole_filter(self) -> tuple[np.ndarray, np.ndarray]:
         parts = [np.zeros(1, np.uint64)] * self.n_shards
         table = self.shards.toArrow()
         for shard, words in zip(table["shard"].to_pylist(), table["words"], strict=True):
             parts[shard] = np.frombuffer(words.as_buffer(), np.uint64)
-        return LogFrequencyFilter(np.concatenate(parts), offsets_of([len(part) for part in parts]))
+        return np.concatenate(parts), offsets_of([len(part) for part in parts])
 
     def _score_at_shards(self, docs: DataFrame) -> DataFrame:
         """Probe every distinct key once, where its shard is, and bring the codes back to the distinct texts."""
         smoother, text = self.smoother, text_or_empty()
         texts = docs.groupBy(digest(text).alias("doc"), text.alias("text")).agg(F.count("*").alias(N_ROWS))
         texts = checkpoint(texts)
-        needed = texts.select("doc", F.array_distinct(per_chunk(smoother.keys_needed, "array<long>")("text")).alias("all"))
-        needed = checkpoint(needed).select("doc", F.explode("all").alias("key"))
+        keys = F.array_distinct(per_chunk(smoother.keys_needed, "array<long>")("text"))
+        needed = checkpoint(texts.select("doc", keys.alias("keys"))).select("doc", F.explode("keys").alias("key"))
         codes = self._probe(checkpoint(needed.groupBy("key").agg(F.count("*").alias(N_ROWS))))
         answers = lookup(needed, codes.where("code > 0"), "key", "inner")
         answers = answers.groupBy("doc").agg(F.collect_list(F.struct("key", "code")).alias("answers"))
@@ -157,8 +161,8 @@ def fit_bloom_model(docs: DataFrame, settings: NgramSettings = NgramSettings())
     """
     texts = docs.select(text_or_empty().alias("text"))
     n_shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
-    quantiser = Quantiser(settings.quantiser_base)
-    shards = checkpoint(filter_shards(texts, n_shards, settings.order, settings.min_count, settings.discount, quantiser))
+    counting = (settings.order, settings.min_count, settings.discount, Quantiser(settings.quantiser_base))
+    shards = checkpoint(filter_shards(texts, n_shards, *counting))
     totals = shards.agg(F.sum(F.length("words")), F.sum("n_tokens"), F.sum("n_types")).first()
     n_bytes, n_tokens, n_types = (total or 0 for total in totals)
     return BloomLanguageModel(shards.select("shard", "words"), n_shards, n_bytes, Smoother(settings, n_tokens, n_types))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.documents import document_key, text_or_empty, with_decisions, without
 from riskloom.llm.kernels import (
+    broadcast_with_code,
     chunk_slices,
     decoded,
     distinct,
@@ -122,7 +123,7 @@ def _search_shard(rows: DataFrame, items: pa.Table, search: LeakSearch) -> DataF
     vocabulary, word_places = np.unique(words, return_inverse=True)
     chances = _word_frequencies(rows, vocabulary)[word_places]
     index = _SeedIndex(items["item_id"].to_pylist(), words, offsets, chances, search)
-    shared = rows.sparkSession.sparkContext.broadcast(index)
+    shared = broadcast_with_code(rows.sparkSession, index)
 
     def search_batches(batches):
         for batch in batches:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import number_array, string_array
 from riskloom.functions.randomness import SEED, random_draw
 from riskloom.llm.documents import let, text_or_empty
-from riskloom.llm.kernels import chunk_slices, decoded, per_chunk
+from riskloom.llm.kernels import broadcast_with_code, chunk_slices, decoded, per_chunk
 from riskloom.llm.kneser_ney import Order, character_grams, cross_entropies, estimate
 from riskloom.operators.spread import N_ROWS, lookup
 from riskloom.workspace import checkpoint
@@ -118,7 +118,7 @@ def fit_language_models(
     orders = [Order(*(parts[name][row].values.to_numpy() for name in _ORDER_ARRAYS)) for row in range(len(parts))]
     models = [orders[first : first + order] for first in range(0, len(orders), order)]
     languages = tuple(parts["lang"].to_pylist()[::order])
-    shared = labelled.sparkSession.sparkContext.broadcast(models)
+    shared = broadcast_with_code(labelled.sparkSession, models)
     uncalibrated = LanguageModels(languages, order, shared, 1.0, (0.0,) * len(models), (np.inf,) * len(models))
     return _calibrate(uncalibrated, sample.where("calibrates"), false_rejection_rate)
 
