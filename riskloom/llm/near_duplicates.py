@@ -6,8 +6,9 @@
 3. A task takes a tile of bounded size from a neighbourhood, computes exact similarities and emits a spanning forest,
    at most one link per text. Candidate pairs are never listed.
 4. A neighbourhood too large for one tile is dealt into tiles twice, in independent ways, which connects a large family
-   with linear work. The texts left outside its largest class are then compared with all of it, block by block, so
-   no link between two texts of a bucket is lost.
+   with linear work. Texts with too many shingles of their own to have any link are then set aside, which dissolves a
+   neighbourhood that only shares a passage. Those still outside the largest class are compared with all the others,
+   block by block, so no link between two texts of a bucket is lost.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from riskloom.llm.kernels import chunk_slices, decoded, list_array, per_chunk
 from riskloom.operators.spread import N_ROWS, lookup, shuffle_lookup
 from riskloom.workspace import checkpoint
 
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -86,7 +89,8 @@ def _with_classes(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
     links = connect(_verify(_dealt_tiles(members), texts, settings))
     large = members.where("n_blocks > 1")
     if not large.isEmpty():
-        links = connect(links.unionByName(_verify(_stray_tiles(large, links), texts, settings)))
+        tiles = _stray_tiles(_without_isolated(large, texts, settings), links)
+        links = connect(links.unionByName(_verify(tiles, texts, settings)))
 
     nodes = sketches.drop("bands").join(links, "node", "left").withColumn("root", F.coalesce("parent", "node"))
     nodes = checkpoint(nodes.select("doc", "doc_id", "root", F.col(N_ROWS).alias("n_copies")))
@@ -142,6 +146,30 @@ def _dealt_tiles(members: DataFrame) -> DataFrame:
     return dealt.select("node", F.xxhash64("hood", "deal", _block("n_blocks", F.col("deal"))).alias("tile"))
 
 
+def _without_isolated(members: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
+    """Leave out the members that cannot reach the threshold, even with every shingle that any other member has."""
+
+    def shares(batches):
+        for batch in batches:
+            for rows in chunk_slices(batch["text"]):
+                bags = shingle_bags(decoded(batch["text"][rows]), settings.shingle_words)
+                owners = {name: batch[name][rows].take(bags.owner) for name in ("hood", "node")}
+                share = bags.weight / np.bincount(bags.owner, bags.weight)[bags.owner]
+                yield pa.record_batch({**owners, "shingle": bags.element.view(np.int64), "share": share})
+
+    isolated = (
+        members.join(texts, "node")
+        .mapInArrow(shares, "hood long, node long, shingle long, share double")
+        .groupBy("hood", "shingle")
+        .agg(F.count("*").alias("n_owners"), F.min("node").alias("node"), F.min("share").alias("share"))
+        .where("n_owners = 1")
+        .groupBy("hood", "node")
+        .agg(F.sum("share").alias("unshared"))
+        .where(F.col("unshared") > 1 - settings.threshold + _ROUNDING)
+    )
+    return members.join(isolated, ["hood", "node"], "left_anti")
+
+
 def _stray_tiles(members: DataFrame, links: DataFrame) -> DataFrame:
     """Tiles in which each member outside its neighbourhood's largest class meets every other member."""
     members = checkpoint(members.join(links, "node", "left").withColumn("root", F.coalesce("parent", "node")))
@@ -149,15 +177,15 @@ def _stray_tiles(members: DataFrame, links: DataFrame) -> DataFrame:
     hoods = classes.groupBy("hood").agg(
         F.max_by("root", "load").alias("largest"),
         F.ceil(F.sum("load") - F.max("load")).alias("n_stray_blocks"),
+        F.ceil(F.max("load")).alias("n_settled_blocks"),
         F.sum(N_ROWS).alias(N_ROWS),
     )
     members = lookup(members, hoods.where("n_stray_blocks > 0"), "hood", "inner")
 
     is_stray, n_stray = F.col("root") != F.col("largest"), F.col("n_stray_blocks")
-    members = members.withColumn("n_settled_blocks", F.col("n_blocks") - n_stray + 1)
     own = F.when(is_stray, _block("n_stray_blocks")).otherwise(n_stray + _block("n_settled_blocks"))
     n_partners = n_stray + F.when(is_stray, F.col("n_settled_blocks")).otherwise(0)
-    met = members.select("node", "hood", own.alias("own"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("other"))
+    met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     return met.select("node", F.xxhash64("hood", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
 
 
@@ -168,7 +196,8 @@ def _verify(tiles: DataFrame, texts: DataFrame, settings: NearDuplicates) -> Dat
         tile = tile.sort_by("node")
         nodes, column = tile["node"].to_numpy(), tile["text"].combine_chunks()
         bags = [shingle_bags(decoded(column[rows]), settings.shingle_words) for rows in chunk_slices(column)]
-        return pa.table({"node": nodes, "parent": nodes[_first_reachable(weighted_jaccard(bags) >= settings.threshold)]})
+        linked = weighted_jaccard(bags) >= settings.threshold
+        return pa.table({"node": nodes, "parent": nodes[_first_reachable(linked)]})
 
     return tiles.join(texts, "node").groupBy("tile").applyInArrow(link_tile, "node long, parent long")
 

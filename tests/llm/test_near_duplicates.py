@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from riskloom.llm import near_duplicates
 from riskloom.llm.bag_minhash import Bags, shingle_bags, signatures, weighted_jaccard
 from riskloom.llm.kernels import mix
 from riskloom.llm.near_duplicates import NearDuplicates, drop_near_duplicates, duplicate_classes
@@ -43,7 +44,9 @@ def families():
     texts.append(prose(9, 150))
     for step in range(8):
         texts.append(edited(texts[-1], 100 + step, 2))
-    return [*texts, *("a b c d e f " * n for n in (10, 11, 30)), prose(0, 150).upper(), *(prose(n, 40) for n in (20, 21))]
+    return [
+        *texts, *("a b c d e f " * n for n in (10, 11, 30)), prose(0, 150).upper(), *(prose(n, 40) for n in (20, 21))
+    ]
 
 
 @pytest.mark.parametrize(
@@ -83,6 +86,19 @@ def test_tiny_blocks_and_shuffle_joins_lose_no_link(table, as_if_large):
     assert [found[doc_id].class_id for doc_id in range(len(texts))] == brute_force_classes(texts)
 
 
+def test_texts_that_share_only_a_passage_cost_linear_work(table, monkeypatch):
+    verify, shipped = near_duplicates._verify, []
+
+    def counting_verify(tiles, *arguments):
+        shipped.append(tiles.count())
+        return verify(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting_verify)
+    docs = table(DOCUMENTS, *((doc_id, f"{prose(-1, 60)} {prose(doc_id, 25)}") for doc_id in range(200)))
+    assert duplicate_classes(docs, NearDuplicates(block_texts=10)).where("is_duplicate").count() == 0
+    assert shipped[0] >= 200 and shipped[1] == 0
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(table):
     long, one, other = prose(1, 200_000), prose(2, 30), prose(3, 30)
     rows = [(1, None), (2, ""), (3, " \n"), (4, long), (5, edited(long, 1, 50)), (6, one), (6, one), (None, one)]
