@@ -122,7 +122,9 @@ def host_verdicts(judged: DataFrame, max_failure_rate: float) -> DataFrame:
     is_known = F.col("host.name").isNotNull()
     alpha, beta = beta_prior(hosts.where(is_known))
     rate = F.when(is_known, (F.col("n_failed") + alpha) / (F.col(N_ROWS) + alpha + beta))
-    return hosts.withColumns({"host_failure_rate": rate, "host_rejected": is_known & (rate > max_failure_rate)})
+    # The prior may excuse a host, but never condemns one whose own record is within the limit.
+    is_rejected = is_known & (F.least(rate, F.col("n_failed") / F.col(N_ROWS)) > max_failure_rate)
+    return hosts.withColumns({"host_failure_rate": rate, "host_rejected": is_rejected})
 
 
 def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:

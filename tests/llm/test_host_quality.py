@@ -24,7 +24,9 @@ def test_statistics_equal_brute_force(table):
     found = by_id(judge_documents(table(SOURCED, *((doc_id, text, "site") for doc_id, text in enumerate(texts)))))
     for doc_id, text in enumerate(texts):
         row = found[doc_id]
-        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == brute_force_statistics(text)
+        assert (
+            row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words
+        ) == brute_force_statistics(text)
 
 
 def test_each_rule_names_its_own_kind_of_junk(table):
@@ -41,16 +43,27 @@ def test_a_large_bad_host_is_rejected_and_a_small_unlucky_one_is_not(table, as_i
     hosts = {f"good{number}.example": (40, 3 + number % 3) for number in range(12)}
     hosts |= {"spam.example": (60, 48), "small.example": (3, 2)}
     pages = [(host, page < n_bad) for host, (n_pages, n_bad) in hosts.items() for page in range(n_pages)]
-    rows = [(at, "junk" if bad else prose(at, 20), f"https://WWW.{host}:443/{at}") for at, (host, bad) in enumerate(pages)]
+    rows = [
+        (at, "junk" if bad else prose(at, 20), f"https://WWW.{host}:443/{at}") for at, (host, bad) in enumerate(pages)
+    ]
     found = judge_documents(table(SOURCED, *rows)).collect()
     assert {row.host for row in found if row.host_rejected} == {"spam.example"}
-    assert {row.doc_id for row in found if row.kept} == {at for at, (host, bad) in enumerate(pages) if not bad and "spam" not in host}
+    assert {row.doc_id for row in found if row.kept} == {
+        at for at, (host, bad) in enumerate(pages) if not bad and "spam" not in host
+    }
+
+
+def test_a_clean_host_stays_in_a_corpus_of_junk(table):
+    rows = [(doc_id, "junk", f"host{doc_id % 5}") for doc_id in range(50)] + [(50, prose(1, 20), "clean")]
+    assert [row.doc_id for row in drop_rejected(table(SOURCED, *rows)).collect()] == [50]
 
 
 def test_the_prior_recovers_the_distribution_that_host_rates_were_drawn_from(table):
     draw = np.random.default_rng(1)
     sizes = draw.integers(5, 200, 4000)
-    hosts = table("n_rows long, n_failed long", *zip(sizes.tolist(), draw.binomial(sizes, draw.beta(2, 8, 4000)).tolist()))
+    hosts = table(
+        "n_rows long, n_failed long", *zip(sizes.tolist(), draw.binomial(sizes, draw.beta(2, 8, 4000)).tolist())
+    )
     assert beta_prior(hosts) == pytest.approx((2, 8), rel=0.1)
 
 
