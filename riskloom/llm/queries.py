@@ -85,8 +85,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*wanted: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*wanted))
 
+    def entry(span: Column) -> Column:
+        return F.concat_ws(":", F.substring_index(span["kind"], "_", 1), span["start"], span["end"])
+
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.transform(spans, entry), ",")
 
     return find_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
