@@ -15,7 +15,8 @@ def lowest_parents(links: DataFrame) -> DataFrame:
         F.struct(F.col("node").alias("vertex"), F.col("parent").alias("above")),
         F.struct(F.col("parent").alias("vertex"), F.lit(None).cast("long").alias("above")),
     )
-    return links.select(F.inline(ends)).groupBy("vertex").agg(F.min("above").alias("lowest"), F.count("*").alias(N_ROWS))
+    by_vertex = links.select(F.inline(ends)).groupBy("vertex")
+    return by_vertex.agg(F.min("above").alias("lowest"), F.count("*").alias(N_ROWS))
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -36,4 +37,5 @@ def connect(links: DataFrame) -> DataFrame:
             links = links.join(facts, [end, SALT], "left").drop(SALT, N_ROWS)
         above_node, above_parent = F.coalesce("above_node", "parent"), F.coalesce("above_parent", "parent")
         moved = F.when(above_node == F.col("parent"), F.col("node")).otherwise(above_node)
-        links = links.select(F.greatest(moved, above_parent).alias("node"), F.least(moved, above_parent).alias("parent"))
+        ends = (moved, above_parent)
+        links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))

@@ -152,7 +152,8 @@ def find_secrets(
         ordered = [sorted(found, key=lambda span: (span[1], kinds.index(span[0]))) for found in spans]
         return pa.array(ordered, pa.list_(_SPAN))
 
-    return docs.withColumn("secrets", per_chunk(scan, "array<struct<kind: string, start: int, end: int>>")(text_or_empty()))
+    spans_of = per_chunk(scan, "array<struct<kind: string, start: int, end: int>>")
+    return docs.withColumn("secrets", spans_of(text_or_empty()))
 
 
 def _matches(texts: pa.Array, hint: str, expression: str) -> Iterator[tuple[int, str, re.Match]]:

@@ -62,16 +62,18 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, turns_per_part: int =
 
 
 def ordered_calls(calls: Column) -> Column:
-    """A message's calls by ``wave``, the length of the longest chain of its calls that leads to each, then as listed."""
+    """A message's calls by ``wave``, the length of the longest chain that leads to each, then as listed."""
 
     def waves(parents: Column) -> Column:
         def release(done: Column, wave: Column) -> Column:
             def settle(own: Column, needed: Column) -> Column:
                 return F.coalesce(own, F.when(F.forall(needed, lambda parent: done[parent].isNotNull()), wave))
 
-            return F.when((wave == 0) | F.array_contains(done, wave - 1), F.zip_with(done, parents, settle)).otherwise(done)
+            is_moving = (wave == 0) | F.array_contains(done, wave - 1)
+            return F.when(is_moving, F.zip_with(done, parents, settle)).otherwise(done)
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(parents)), F.transform(parents, lambda _: F.lit(None).cast("int")), release)
+        waiting = F.transform(parents, lambda _: F.lit(None).cast("int"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(parents)), waiting, release)
 
     def order(listed: Column) -> Column:
         def parents(call: Column) -> Column:
@@ -93,9 +95,9 @@ def _link(call_id: str) -> Column:
 
 def _checked_calls(rows: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per call: where it stands as ``call``, its ``link``, and what is wrong with its tool or arguments."""
-    listed = rows.where(F.size("tool_calls") > 0).select("conv_id", "message", F.posexplode(ordered_calls(F.col("tool_calls"))))
-    calls = listed.select("conv_id", F.struct("message", F.col("pos").alias("step")).alias("call"), "col")
-    calls = calls.select("conv_id", "call", *(f"col.{name}" for name in ("id", "name", "arguments", "depends_on", "wave")))
+    listed = rows.select("conv_id", "message", F.posexplode(ordered_calls(F.col("tool_calls"))).alias("step", "own"))
+    fields = [f"own.{name}" for name in ("id", "name", "arguments", "depends_on", "wave")]
+    calls = listed.select("conv_id", F.struct("message", "step").alias("call"), *fields)
     used = rows.select(F.explode("tool_calls.name").alias("name")).groupBy("name").agg(F.count("*").alias(N_ROWS))
     schemas = used.join(tools.groupBy("name").agg(F.max("parameters").alias("schema")), "name", "left")
     described = lookup(calls, schemas, "name", width="1 + length(concat_ws('', name, schema)) div 32")
@@ -124,17 +126,15 @@ def _entries(rows: DataFrame, anchor: Column, step: Column, *more: Column) -> Da
 
     def canonical(call: Column) -> Column:
         arguments = F.coalesce(F.try_parse_json(call["arguments"]), call["arguments"].cast("variant"))
-        return F.struct(
-            arguments.alias("arguments"),
-            F.when(F.size(call["depends_on"]) > 0, F.sort_array(F.array_distinct(call["depends_on"]))).alias("depends_on"),
-            call["id"].alias("id"),
-            call["name"].alias("name"),
-        )
+        needed = F.when(F.size(call["depends_on"]) > 0, F.sort_array(F.array_distinct(call["depends_on"])))
+        fields = {"arguments": arguments, "depends_on": needed, "id": call["id"], "name": call["name"]}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     n_calls = F.coalesce(F.array_size(F.array_compact("tool_calls")), F.lit(0))
     calls = F.when(n_calls > 0, F.transform(ordered_calls(F.col("tool_calls")), canonical))
     text = F.to_json(F.struct(F.col("text").alias("content"), "role", "tool_call_id", calls.alias("tool_calls")))
-    entry = F.struct(anchor.alias("anchor"), step.alias("step"), "message", n_calls.alias("n_calls"), text.alias("json"))
+    place = [anchor.alias("anchor"), step.alias("step"), "message"]
+    entry = F.struct(*place, n_calls.alias("n_calls"), text.alias("json"))
     return rows.select("conv_id", anchor.alias("anchor"), entry.alias("entry"), *more)
 
 
@@ -172,10 +172,12 @@ def _problems(call_id: str, *listed: Column, **conditions: Column) -> Column:
 
 def _transcripts(entries: DataFrame, rows: DataFrame, turns_per_part: int) -> DataFrame:
     def section(message: str) -> Column:
-        return F.struct("conv_id", F.expr(f"coalesce(nullif({message}.turn, {_LAST_TURN}), 0) div {turns_per_part}").alias("part"))
+        part = F.expr(f"coalesce(nullif({message}.turn, {_LAST_TURN}), 0) div {turns_per_part}")
+        return F.struct("conv_id", part.alias("part"))
 
     sizes = rows.groupBy(section("message").alias("section")).agg(F.count("*").alias(N_ROWS))
-    placed = lookup(entries.withColumn("section", section("anchor")), sizes.where(F.col(N_ROWS) > turns_per_part), "section")
+    crowded = sizes.where(F.col(N_ROWS) > turns_per_part)
+    placed = lookup(entries.withColumn("section", section("anchor")), crowded, "section")
     piece = F.coalesce(F.pmod("anchor.content", F.ceil(F.col(N_ROWS) / turns_per_part)), F.lit(0))
     gathered = placed.groupBy("section", piece.alias("piece")).agg(
         F.sort_array(F.collect_set("entry")).alias("entries"),

@@ -32,7 +32,9 @@ def exact_scorer(training, order):
     counts = Counter()
     for text in training:
         padded = [None, *tokens(text)]
-        counts.update(tuple(padded[end - n : end]) for end in range(2, len(padded) + 1) for n in range(1, min(order, end) + 1))
+        counts.update(
+            tuple(padded[end - n : end]) for end in range(2, len(padded) + 1) for n in range(1, min(order, end) + 1)
+        )
     unigrams = [n for gram, n in counts.items() if len(gram) == 1]
     claimed = Counter()
     for gram, n in counts.items():
@@ -47,7 +49,9 @@ def exact_scorer(training, order):
 
     def score(text):
         padded = [None, *tokens(text)]
-        return sum(math.log10(probability(tuple(padded[max(end - order, 0) : end]))) for end in range(2, len(padded) + 1))
+        return sum(
+            math.log10(probability(tuple(padded[max(end - order, 0) : end]))) for end in range(2, len(padded) + 1)
+        )
 
     return score
 
@@ -100,7 +104,9 @@ def test_unigram_scores_are_exact_whatever_is_broadcast(table, max_broadcast_wor
     found = by_id(with_unigram_scores(docs, table(DOCUMENTS, *enumerate(training)), 0.1, max_broadcast_words))
     for doc_id, own in enumerate(map(tokens, texts)):
         score = sum(math.log10((counts[token] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for token in own)
-        assert found[doc_id][-4:] == (len(own), sum(token in counts for token in own), counts.total(), pytest.approx(score))
+        assert found[doc_id][-4:] == (
+            len(own), sum(token in counts for token in own), counts.total(), pytest.approx(score)
+        )
 
 
 def test_the_model_beats_unigrams_on_held_out_documents(spark, data_dir):

@@ -19,7 +19,8 @@ def textbook_probability(counts, gram):
     followers = [n for seen, n in counts.items() if seen[:-1] == gram[:-1]]
     once, twice = (sum(n == times for n in counts.values()) for times in (1, 2))
     discount = (once + 1) / (once + 2 * twice + 2)
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    own = max(counts[gram] - discount, 0)
+    return (own + discount * len(followers) * lower) / sum(followers) if followers else lower
 
 
 def as_rows(grams):
@@ -39,7 +40,9 @@ def test_probabilities_equal_the_textbook_recursion_and_sum_to_one():
     model = estimate(grams.rows, np.bincount(grams.places))
     counts = Counter(padded[start : start + 3] for start in range(len(padded) - 2))
     asked = [*counts, "zzz", "zab", "abz", "z a"]
-    assert probabilities([model], as_rows(asked))[0] == pytest.approx([textbook_probability(counts, gram) for gram in asked])
+    assert probabilities([model], as_rows(asked))[0] == pytest.approx(
+        [textbook_probability(counts, gram) for gram in asked]
+    )
     assert probabilities([model], as_rows(f"ab{chr(last)}" for last in range(ALPHABET_SIZE))).sum() == pytest.approx(1)
 
 
@@ -64,7 +67,9 @@ def test_odd_rows(table, models):
 
 
 def test_ties_and_small_bounds_still_learn_every_language(table):
-    models = fit_language_models(table(LABELLED, ("same words", "b"), ("same words", "a")), sample_bytes=1, max_ngrams=8)
+    models = fit_language_models(
+        table(LABELLED, ("same words", "b"), ("same words", "a")), sample_bytes=1, max_ngrams=8
+    )
     assert models.predict(table(DOCUMENTS, (1, "same"))).select("lang_pred", "score").first() == ("a", 0.5)
 
 

@@ -21,7 +21,9 @@ def brute_force(texts, min_lines, min_chars):
                 if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
                     deleted.update(range(start, end))
                 seen.add(run)
-        gone = {n for at in deleted for n in range(numbers[at], numbers[at + 1] if at + 1 in deleted else numbers[at] + 1)}
+        gone = {
+            n for at in deleted for n in range(numbers[at], numbers[at + 1] if at + 1 in deleted else numbers[at] + 1)
+        }
         results.append("\n".join(line for number, line in enumerate(lines) if number not in gone))
     return results
 
@@ -30,7 +32,9 @@ def test_the_suffix_array_and_its_common_prefixes_equal_sorting(table):
     draw = random.Random(3)
     base = "".join(draw.choices("ab", k=30))
     sequences = [base, base, base[:21] + "c" + base[22:], base[5:], "a" * 19, "ab" * 8 + "_" + "ab" * 4, "c"]
-    symbols = [(doc, 0, at, symbol) for doc, own in enumerate(sequences) for at, symbol in enumerate(own) if symbol != "_"]
+    symbols = [
+        (doc, 0, at, symbol) for doc, own in enumerate(sequences) for at, symbol in enumerate(own) if symbol != "_"
+    ]
     ordered = sorted((sequences[doc][at:].split("_")[0], doc, at) for doc, _, at, _ in symbols)
     expected = [
         (rank, doc, at, len(commonprefix([suffix, ordered[rank - 1][0]])) if rank else 0)

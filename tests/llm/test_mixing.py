@@ -42,7 +42,9 @@ def test_sources_come_within_one_document_of_their_targets(table):
 
 def test_the_mix_depends_on_the_seed_and_not_on_the_layout(table, as_if_large):
     def mixed(docs, seed):
-        return sorted(mix_sources(docs, named_weights({"a": 1, "é": 1}), seed=seed).select("doc_id", "copy", "source").collect())
+        return sorted(
+            mix_sources(docs, named_weights({"a": 1, "é": 1}), seed=seed).select("doc_id", "copy", "source").collect()
+        )
 
     first = mixed(table(SOURCED, *corpus()), 1)
     assert {row.source for row in first} == {"a", "é"} and len(set(first)) == len(first)
@@ -50,9 +52,13 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_layout(table, as_if_large):
 
 
 def test_odd_rows(table):
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", None), (2, "w " * 300_000, "y"), (3, None, "x"), (4, " ", "z")]
+    rows = [
+        (1, "a b", "x"), (1, "a b", "x"), (None, "c", None), (2, "w " * 300_000, "y"), (3, None, "x"), (4, " ", "z")
+    ]
     docs = with_working_names(table(SOURCED, *rows)).selectExpr("*", "'old' AS copy")
     mixed = mix_sources(docs, repeating_weights((1,)), share=5.0).collect()
-    assert Counter((*row[:3], row.copy) for row in mixed) == Counter((*row, copy) for row in rows[:4] for copy in (1, 2, 3))
+    assert Counter((*row[:3], row.copy) for row in mixed) == Counter(
+        (*row, copy) for row in rows[:4] for copy in (1, 2, 3)
+    )
     assert_own_columns_survive(mixed)
     assert mix_sources(table(SOURCED), repeating_weights((1,))).collect() == []

@@ -3,6 +3,7 @@
 import corpus_pipeline
 from riskloom.sources.tables import read_stored
 from tests.llm.support import edited, prose
+from tests.support import lose_executor_data
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, doc string"
 PASSAGE, ITEM = prose(100, 60), prose(101, 30)
@@ -16,7 +17,18 @@ def run_on(spark, table, folder, rows):
     return [read_stored(spark, f"{folder}/out", name) for name, _ in corpus_pipeline.STAGES]
 
 
-def test_every_stage_removes_its_own_cases_and_nothing_else(spark, table, tmp_path):
+def test_every_stage_removes_its_own_cases_and_nothing_else_while_executors_get_lost(
+    spark, table, tmp_path, monkeypatch
+):
+    frames = type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def checkpoint_then_lose(frame):
+        stored = checkpoint(frame)
+        lose_executor_data(spark)
+        return stored
+
+    monkeypatch.setattr(frames, "checkpoint", checkpoint_then_lose)
     clean = [(doc_id, prose(doc_id, 100), "ab"[doc_id % 2]) for doc_id in range(10)]
     clean += [(10, f"{prose(10, 20)}\n{PASSAGE}", None), (None, prose(11, 50_000), "b")]
     junk = [(20, None, "a"), (21, "", "b"), (22, "spam " * 50, "a")]

@@ -20,7 +20,9 @@ ODD_TEXTS = [None, "", " \t\x0b\r\n", "É É a A a A a A a A", f'😀 token = "{
 def corpus_dir(small_data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     odd = pa.table({"doc_id": range(-len(ODD_TEXTS), 0), "text": ODD_TEXTS})
-    documents = pa.concat_tables([pq.read_table(f"{small_data_dir}/documents.parquet"), odd], promote_options="permissive")
+    documents = pa.concat_tables(
+        [pq.read_table(f"{small_data_dir}/documents.parquet"), odd], promote_options="permissive"
+    )
     pq.write_table(documents, folder / "documents.parquet")
     return str(folder)
 

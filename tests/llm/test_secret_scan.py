@@ -44,7 +44,12 @@ def test_patterns(table):
 
 @pytest.mark.parametrize(
     "alphabet",
-    [string.ascii_letters + string.digits + "+/", "0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_lowercase + string.digits],
+    [
+        string.ascii_letters + string.digits + "+/",
+        "0123456789ABCDEF",
+        string.ascii_uppercase + "234567",
+        string.ascii_lowercase + string.digits,
+    ],
 )
 def test_random_keys_are_found_by_entropy_alone(table, alphabet):
     keys = [made_up_key(seed, alphabet) for seed in range(200)]
@@ -60,7 +65,9 @@ def test_a_window_finds_a_key_inside_a_dull_string(table):
 def test_harmless_strings_are_left_alone(table):
     key = made_up_key(2, string.ascii_letters + string.digits)
     texts = [prose(1, 500), "Donaudampfschifffahrtsgesellschaftskapitän", "getHttpServletRequestWrapper2Factory"]
-    texts += ["src/main/java/org/Widget_builder-v2", "123E4567-e89b-12d3-A456-426614174000", f"image/png;base64,{key[::-1]}"]
+    texts += [
+        "src/main/java/org/Widget_builder-v2", "123E4567-e89b-12d3-A456-426614174000", f"image/png;base64,{key[::-1]}"
+    ]
     texts += [f"sha384-{key[5:]}", string.ascii_letters, "4417744280351547123456789", key]
     assert scan(table, texts, allow=AllowList(values=frozenset([key]))) == [[]] * len(texts)
 

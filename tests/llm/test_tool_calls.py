@@ -12,7 +12,8 @@ from tests.llm.support import with_working_names
 
 MESSAGES = (
     "conv_id long, turn long, role string, text string,"
-    " tool_calls array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>, tool_call_id string"
+    " tool_calls array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>,"
+    " tool_call_id string"
 )
 SCHEMA = {
     "type": "object",
@@ -20,7 +21,9 @@ SCHEMA = {
         "n": {"type": "integer", "minimum": 1, "maximum": 9},
         "unit": {"enum": ["m", 2]},
         "note": {"type": ["string", "null"], "maxLength": 3},
-        "rows": {"type": "array", "minItems": 1, "items": {"properties": {"x.y": {"type": "number"}}, "required": ["x.y"]}},
+        "rows": {
+            "type": "array", "minItems": 1, "items": {"properties": {"x.y": {"type": "number"}}, "required": ["x.y"]}
+        },
     },
     "required": ["n"],
     "additionalProperties": False,
@@ -42,7 +45,9 @@ def answers(conv_id, turn, call_id, text="done"):
 @pytest.fixture
 def link(table):
     tools = table("name string, parameters string", *[("tool", json.dumps(SCHEMA))] * 2, (None, None))
-    return lambda *rows, **options: link_tool_calls(with_working_names(table(MESSAGES, *rows)), tools, **options).collect()
+    return lambda *rows, **options: link_tool_calls(
+        with_working_names(table(MESSAGES, *rows)), tools, **options
+    ).collect()
 
 
 def test_schema_violations(table):
@@ -62,14 +67,18 @@ def test_schema_violations(table):
 def test_a_transcript_is_canonical_json(link):
     arguments = '{ "rows": [ {"x.y": 1.50, "a": "\\u00e9"} ],\n "n": 3 }'
     question = (1, 0, "user", 'say "é"\n', None, None)
-    (row,) = link(answers(1, 3, "a"), asks(1, 1, call("b", "a"), call("a", arguments=arguments)), question, answers(1, 2, "b"))
+    (row,) = link(
+        answers(1, 3, "a"), asks(1, 1, call("b", "a"), call("a", arguments=arguments)), question, answers(1, 2, "b")
+    )
     calls = [
         {"id": "a", "name": "tool", "arguments": json.loads(arguments)},
         {"id": "b", "name": "tool", "arguments": {"n": 1}, "depends_on": ["a"]},
     ]
     messages = [{"role": "user", "content": 'say "é"\n'}, {"role": "assistant", "tool_calls": calls}]
     messages += [{"role": "tool", "content": "done", "tool_call_id": name} for name in "ab"]
-    assert row.transcript == json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    assert row.transcript == json.dumps(
+        {"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False
+    )
     assert (row.valid, row.n_messages, row.n_calls, row.n_linked) == (True, 4, 2, 2)
 
 
@@ -78,7 +87,9 @@ def test_random_dependencies_come_out_in_topological_order(link):
     for conv_id in range(25):
         names = [f"c{number}" for number in draw.sample(range(12), 12)]
         calls = [call(name, *draw.sample(names[:at], min(at, draw.randrange(3)))) for at, name in enumerate(names)]
-        rows += [asks(conv_id, 0, *draw.sample(calls, 12)), *(answers(conv_id, draw.randint(1, 9), name) for name in names)]
+        rows += [
+            asks(conv_id, 0, *draw.sample(calls, 12)), *(answers(conv_id, draw.randint(1, 9), name) for name in names)
+        ]
     found = link(*rows)
     assert len(found) == 25 and all(row.valid for row in found)
     for row in found:
@@ -100,14 +111,20 @@ def test_every_fault_is_named_and_no_message_is_lost(link):
         "a: result_before_call": [answers(7, 0, "a"), asks(7, 1, call("a"))],
         "a: dependency_cycle": [asks(8, 0, call("a", "a")), answers(8, 1, "a")],
         "a: unknown_dependency": [asks(9, 0, call("a", "z")), answers(9, 1, "a")],
-        "a: later_dependency": [asks(10, 0, call("a", "b")), answers(10, 1, "a"), asks(10, 2, call("b")), answers(10, 3, "b")],
+        "a: later_dependency": [
+            asks(10, 0, call("a", "b")), answers(10, 1, "a"), asks(10, 2, call("b")), answers(10, 3, "b")
+        ],
     }
     found = sorted(link(*(row for chat in chats.values() for row in chat)))
-    assert [(row.problems, row.n_messages, row.valid) for row in found] == [([name], len(chat), False) for name, chat in chats.items()]
+    assert [(row.problems, row.n_messages, row.valid) for row in found] == [
+        ([name], len(chat), False) for name, chat in chats.items()
+    ]
 
 
 def test_a_huge_conversation_is_split_and_results_stay_with_their_calls(link):
-    rows = [row for turn in range(9, 49, 2) for row in (asks(1, turn, call(f"c{turn}")), answers(1, turn + 1, f"c{turn}"))]
+    rows = [
+        row for turn in range(9, 49, 2) for row in (asks(1, turn, call(f"c{turn}")), answers(1, turn + 1, f"c{turn}"))
+    ]
     found = link(*rows, *((2, 0, "user", f"text {number}", None, None) for number in range(100)), turns_per_part=10)
     assert sum(row.n_messages for row in found) == 140 and max(row.n_messages for row in found) < 25
     assert all(row.valid and row.n_calls == row.n_linked for row in found)
@@ -115,7 +132,9 @@ def test_a_huge_conversation_is_split_and_results_stay_with_their_calls(link):
 
 def test_odd_rows(link):
     long = (1, 0, "user", "x" * 2_000_000, [], None)
-    rows = [long, long, (1, None, None, "", None, None), (None,) * 6, asks(2, 0, None, (None,) * 4), answers(2, 1, None)]
+    rows = [
+        long, long, (1, None, None, "", None, None), (None,) * 6, asks(2, 0, None, (None,) * 4), answers(2, 1, None)
+    ]
     found = {row.conv_id: row for row in link(*rows)}
     assert json.loads(found[1].transcript) == {"messages": [{"content": long[3], "role": "user"}, {"content": ""}]}
     assert found[1].valid and not found[None].valid
