@@ -154,7 +154,8 @@ def set_flags_by_join(train: DataFrame, frame: DataFrame, key: str) -> DataFrame
 def dense_flags(set_flags: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """From the sparse form to one row per ``key``, with each column's 0/1 flags as an array under its name."""
     flags = F.expr("transform(sequence(0, n_flags - 1), place -> tinyint(place <=> flag_index))")
-    return set_flags.withColumn("flags", flags).groupBy(quoted(key)).pivot("column_name", list(columns)).agg(F.first("flags"))
+    by_key = set_flags.withColumn("flags", flags).groupBy(quoted(key))
+    return by_key.pivot("column_name", list(columns)).agg(F.first("flags"))
 
 
 def new_levels(train: DataFrame, frame: DataFrame) -> DataFrame:

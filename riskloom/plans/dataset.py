@@ -76,7 +76,9 @@ class FeatureLevels(SavedStage, Transformer):
         return dataset
 
 
-def read_histories(spark: SparkSession, data_dir: str, histories: Sequence[str] = ALL_HISTORIES) -> dict[str, DataFrame]:
+def read_histories(spark: SparkSession, data_dir: str, histories: Sequence[str] = ALL_HISTORIES) -> dict[
+    str, DataFrame
+]:
     """The tables behind the given histories, by name."""
     return read_tables(spark, data_dir, [*histories, *(["bureau_balance"] if "bureau" in histories else [])])
 

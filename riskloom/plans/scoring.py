@@ -95,7 +95,9 @@ def score_batch(model_dir: str, applications: DataFrame, histories: Mapping[str,
 
 
 @job
-def score_new_applicants(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_new_applicants(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score a folder's unlabelled applicants with the model that another job saved, and write the submission."""
     first = read_model(spark, model_dir).stages[0]
     histories = read_histories(spark, data_dir, first.histories() if isinstance(first, FeatureLevels) else ())

@@ -62,8 +62,8 @@ def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     is_header = (F.col("block") == 0) & (F.regexp_replace(value, '^\ufeff|"|\r$', "") == header)
     blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd"), F.min_by(is_header, "line").alias("headed"))
     blocks = broadcast_if_small(blocks)
-    files = blocks.groupBy("file").agg(F.max("headed").alias("has_header"), (F.sum("odd") % 2 == 0).alias("quotes_close"))
-    report_offenders(files.where("NOT (has_header AND quotes_close)"), f"CSV files need the header {header} and closed quotes")
+    files = blocks.groupBy("file").agg(F.max("headed").alias("headed"), (F.sum("odd") % 2 == 0).alias("closed"))
+    report_offenders(files.where("NOT (headed AND closed)"), f"CSV files need the header {header} and closed quotes")
 
     records = lines if blocks.where("odd > 0").isEmpty() else _join_broken_lines(lines, blocks)
     options = {name: str(setting) for name, setting in (DIALECT | {"header": False, "mode": "FAILFAST"}).items()}

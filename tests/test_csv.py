@@ -97,7 +97,9 @@ def test_one_file_with_quoted_line_breaks_loads_unchanged_in_many_tasks(spark, t
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
         assert spark.read.text(str(tmp_path / "file.csv")).selectExpr("spark_partition_id()").distinct().count() > 20
-        assert rows(read_large_csv(spark, str(tmp_path / "file.csv"), StructType.fromDDL("id long, text string"))) == records
+        assert rows(
+            read_large_csv(spark, str(tmp_path / "file.csv"), StructType.fromDDL("id long, text string"))
+        ) == records
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 

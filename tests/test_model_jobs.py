@@ -286,7 +286,9 @@ def test_the_balanced_search_retrains_and_calibrates_its_winner(spark, data_dir,
 
 
 def test_every_tree_search_has_the_full_budget_by_default():
-    searches = ["random_search", "select_tune_and_score", "adaptive_tree_search", "compare_searches", "regularization_search"]
+    searches = [
+        "random_search", "select_tune_and_score", "adaptive_tree_search", "compare_searches", "regularization_search"
+    ]
     assert {inspect.signature(getattr(tuning, name)).parameters["trees"].default for name in searches} == {100}
 
 
@@ -302,7 +304,9 @@ def test_regularization_removes_splits_and_its_winner_is_saved(spark, data_dir,
 
 def test_oversampling_inflates_the_predicted_default_rate(spark, data_dir, dataset_dir, tmp_path):
     write_settings(spark, Network(units=16, epochs=6, batch_size=32), str(tmp_path))
-    result = network_models.oversampling_tradeoff(spark, data_dir, str(tmp_path), dataset_dir, settings_dir=str(tmp_path))
+    result = network_models.oversampling_tradeoff(
+        spark, data_dir, str(tmp_path), dataset_dir, settings_dir=str(tmp_path)
+    )
     report = result.orderBy("percent").toPandas()
     wanted = -(-(report.n_train - report.n_defaults) * report.percent // (100 - report.percent))
     assert list(report.n_added) == list((wanted - report.n_defaults).clip(lower=0))
@@ -311,7 +315,9 @@ def test_oversampling_inflates_the_predicted_default_rate(spark, data_dir, datas
     assert read_stored(spark, tmp_path, "calibration_curves").count() == 60
 
 
-def test_a_saved_model_scores_any_batch_alike_whatever_levels_it_lacks_or_brings(spark, data_dir, tmp_path, check_scores):
+def test_a_saved_model_scores_any_batch_alike_whatever_levels_it_lacks_or_brings(
+    spark, data_dir, tmp_path, check_scores
+):
     model_dir = str(tmp_path / "model")
     scores = check_scores(scoring.score_with_saved_model(spark, data_dir, model_dir, trees=8), model_dir)
     labelled, new = (pd.read_parquet(f"{data_dir}/application_{name}.parquet") for name in ("train", "test"))

@@ -188,7 +188,9 @@ def test_the_default_learner_has_a_hundred_trees_with_room_for_their_leaves():
 @pytest.mark.parametrize("one_in", [100, 20_000])
 def test_rare_gaps_are_told_from_the_lowest_values(spark, one_in):
     gap = f"id % {one_in} = 7"
-    table = pack(spark.range(40_000).selectExpr("id", f"int({gap}) AS y", "1 AS other", f"IF({gap}, NULL, id) AS x"), ["id", "y"])
+    table = pack(
+        spark.range(40_000).selectExpr("id", f"int({gap}) AS y", "1 AS other", f"IF({gap}, NULL, id) AS x"), ["id", "y"]
+    )
     history = reduce_features(BoostedTrees(trees=1, min_leaf_rows=1, feature_share=1.0), table, "y", ["id"], 1, 0.0)
     assert [split_counts(step.model) for step in history] == [{"other": 0, "x": 1}, {"x": 1}]
     assert [model_auc(step.model, table, "y") for step in history] == [1, 1]
