@@ -42,9 +42,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def keyed(docs: DataFrame, key: Column) -> DataFrame:
+    """Each document packed into the struct ``row``, where none of its columns can clash, beside its key ``doc``."""
+    return docs.select(F.struct("*").alias("row"), key.alias("doc"))
+
+
 def with_decisions(docs: DataFrame, decisions: DataFrame, key: Column, width: str = "1") -> DataFrame:
-    """Each document, packed into the struct ``row``, beside what ``decisions`` holds for its key ``doc``, if any."""
-    return lookup(docs.select(F.struct("*").alias("row"), key.alias("doc")), decisions, "doc", width=width)
+    """The ``keyed`` documents beside what ``decisions`` holds for them. Few decisions need no shuffle of the texts."""
+    return lookup(keyed(docs, key), decisions, "doc", width=width)
 
 
 def without(docs: DataFrame, unwanted: DataFrame, key: Column) -> DataFrame:

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import WORD, digest, let, with_decisions
+from riskloom.llm.documents import WORD, digest, keyed, let
 from riskloom.llm.suffix_array import PLACE, SEQUENCE, suffix_array, with_intervals
-from riskloom.operators.spread import N_ROWS, lookup
+from riskloom.operators.spread import N_ROWS, shuffle_lookup
 from riskloom.workspace import checkpoint
 
 MIN_LINES = 3
@@ -46,8 +46,8 @@ def line_dedup_report(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: in
 def delete_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """The documents with the texts of ``line_dedup_report``, without those that lose every word."""
     cut = _with_text_left(docs, min_lines, min_chars)
-    is_emptied = F.coalesce("emptied", F.lit(False))
-    return cut.where(~is_emptied).select(F.inline(F.array(F.col("row").withField("text", F.col("text_left")))))
+    left = cut.where(~F.coalesce("emptied", F.lit(False)))
+    return left.select(F.col("row").withField("text", F.col("text_left")).alias("row")).select("row.*")
 
 
 def _with_text_left(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
@@ -56,7 +56,7 @@ def _with_text_left(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
     lines = _repeated_lines(docs)
     suffixes = with_intervals(suffix_array(lines.select(*PLACE, "symbol")), min_lines)
     runs = _maximal_runs(lines, _original_depths(suffixes), min_lines, min_chars)
-    rows = with_decisions(docs, runs, F.struct(*_sequence_key()), width="1 + size(runs)")
+    rows = shuffle_lookup(keyed(docs, F.struct(*_sequence_key())), runs, "doc")
     text = F.col("row.text")
     return rows.withColumn("text_left", F.when(F.size("runs") > 0, _cut(text, F.col("runs"))).otherwise(text))
 
@@ -72,13 +72,13 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
         facts = F.struct(digest(line).alias("symbol"), number.alias("number"), F.length(line).alias("n_chars"))
         return F.when(line.rlike(WORD), facts)
 
-    described = docs.select(*_sequence_key(), F.array_compact(F.transform(F.split("text", "\n"), describe)).alias("all"))
-    exploded = described.select(*SEQUENCE, F.size("all").alias("n_lines"), "all").select(
-        *SEQUENCE, "n_lines", F.posexplode_outer("all").alias("position", "line")
-    )
+    worded = F.array_compact(F.transform(F.split("text", "\n"), describe))
+    described = docs.select(*_sequence_key(), worded.alias("lines")).withColumn("n_lines", F.size("lines"))
+    # The outer form keeps Catalyst from guarding the explode with a filter that hashes every line again.
+    exploded = described.select(*SEQUENCE, "n_lines", F.posexplode_outer("lines").alias("position", "line"))
     lines = checkpoint(exploded.select(*PLACE, "n_lines", "line.*")).where(F.col("position").isNotNull())
     repeated = lines.groupBy("symbol").agg(F.count("*").alias(N_ROWS)).where(F.col(N_ROWS) > 1)
-    found = lookup(lines, repeated, "symbol", "inner")
+    found = shuffle_lookup(lines, repeated, "symbol", "inner")
     return checkpoint(found.groupBy(*lines.columns).agg(F.count("*").alias(N_ROWS)))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import SLICE, range_slices
+from riskloom.operators.small_tables import broadcast_if_small
 from riskloom.workspace import checkpoint
 
 SEQUENCE = ("doc", "version")
@@ -73,7 +74,7 @@ def _split_buckets(suffixes: DataFrame, matched: Column) -> DataFrame:
 
     ends = sliced.groupBy(SLICE).agg(F.max(F.struct("rank", "nth", "smaller", "next")).alias("last"))
     by_slice = Window.orderBy(SLICE)
-    carried = ends.select(SLICE, "last.*").repartition(1).select(
+    carried = ends.select(SLICE, "last.*").coalesce(1).select(
         F.lead(SLICE).over(by_slice).alias(SLICE),
         "rank",
         F.col("next").alias("open_next"),
@@ -83,7 +84,7 @@ def _split_buckets(suffixes: DataFrame, matched: Column) -> DataFrame:
     ties = F.when(F.col("next") == F.col("open_next"), F.col("earlier_ties")).otherwise(0)
     move = F.col("smaller") + F.coalesce(F.col("earlier") - ties, F.lit(0))
     return (
-        sliced.join(F.broadcast(carried), [SLICE, "rank"], "left")
+        sliced.join(broadcast_if_small(carried), [SLICE, "rank"], "left")
         .withColumns({"rank": F.col("rank") + move, "matched": F.when(move > 0, matched).otherwise(F.col("matched"))})
         .select(*(name for name in suffixes.columns if name != "next"))
     )
@@ -100,8 +101,8 @@ def _with_common_prefixes(suffixes: DataFrame) -> DataFrame:
     suffixes = checkpoint(suffixes.withColumn("before", before))
     is_open = (F.col("matched") > 1) & (F.col("matched") < F.col("length"))
 
-    predecessors = suffixes.select((F.col("rank") + 1).alias("rank"), F.struct(*PLACE, "length", "before").alias("other"))
-    pairs = suffixes.where(is_open).join(predecessors, "rank")
+    as_predecessor = [(F.col("rank") + 1).alias("rank"), F.struct(*PLACE, "length", "before").alias("other")]
+    pairs = suffixes.where(is_open).join(suffixes.select(*as_predecessor), "rank")
     reach = F.least(2 * F.col("matched") - 1, "length", "other.length")
     probes = (
         pairs.where(~F.coalesce(F.col("before") == F.col("other.before"), F.lit(False)))
@@ -140,7 +141,7 @@ def with_intervals(suffixes: DataFrame, max_depth: int) -> DataFrame:
     first_lcp = F.max(F.when(F.col("rank") % block_size == 0, F.col("lcp"))).alias("first_lcp")
     blocks = rows.groupBy("block").agg(first_lcp, *(F.max(rank).alias(name) for name, rank in opens.items()))
     by_block = Window.orderBy("block")
-    carried = blocks.repartition(1).select(
+    carried = blocks.coalesce(1).select(
         "block",
         F.lead("first_lcp").over(by_block).alias("next_lcp"),
         *(F.max(name).over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias(name) for name in opens),
