@@ -1,7 +1,7 @@
 """Unquantised unigram scores, the yardstick that a language model has to beat.
 
-The most frequent words are looked up in a broadcast table of bounded size, which also takes the hot keys out of the
-shuffle. All other words are joined with the full vocabulary, so the result does not depend on that bound.
+The most frequent repeated words are looked up in a broadcast table of bounded size, which takes the hot keys out of
+the shuffle. All other words are joined with the full vocabulary, so the result does not depend on that bound.
 """
 
 from __future__ import annotations
@@ -35,7 +35,9 @@ def with_unigram_scores(
     band = F.floor(F.log2("n")).alias("band")
     bands = vocabulary.groupBy(band).agg(F.count("*").alias("types"), F.sum("n").alias("tokens")).collect()
     n_tokens, n_types = sum(row.tokens for row in bands), sum(row.types for row in bands)
-    lowest = next(low for low in range(65) if sum(row.types for row in bands if row.band >= low) <= max_broadcast_words)
+    lowest = 1
+    while sum(row.types for row in bands if row.band >= lowest) > max_broadcast_words:
+        lowest += 1
 
     frequent = vocabulary.where(band >= lowest).toArrow().sort_by("token")
     gains = np.append(np.log10(frequent["n"].to_numpy() / pseudo_count + 1), 0)
@@ -48,7 +50,8 @@ def with_unigram_scores(
         places = find(known_tokens, asked)[inverse]
         rare = np.flatnonzero(places < 0)
         rare_tokens = list_array(tokens[rare], np.searchsorted(rare, offsets))
-        columns = [pa.array(np.diff(offsets)), pa.array(np.add.reduceat(known_gains[places], offsets[:-1])), rare_tokens]
+        gain = np.add.reduceat(known_gains[places], offsets[:-1])
+        columns = [pa.array(np.diff(offsets)), pa.array(gain), rare_tokens]
         return pa.StructArray.from_arrays(columns, ["n_tokens", "gain", "rare"])
 
     others = docs.drop("n_tokens", "n_known", "train_tokens", "base_score")
@@ -57,7 +60,8 @@ def with_unigram_scores(
     rows = checkpoint(rows.withColumn("number", F.monotonically_increasing_id()))
 
     rare = rows.select("number", F.explode("partial.rare").alias("token"))
-    counted = rare.groupBy("token").agg(F.count("*").alias(N_ROWS)).join(vocabulary.where(band < lowest), "token", "left")
+    counted = rare.groupBy("token").agg(F.count("*").alias(N_ROWS))
+    counted = counted.join(vocabulary.where(band < lowest), "token", "left")
     rest = lookup(rare, counted, "token").groupBy("number")
     rest = rest.agg(F.count("n").alias("known"), F.sum(F.log10(F.col("n") / pseudo_count + 1)).alias("gain"))
 
