@@ -112,11 +112,14 @@ class BloomLanguageModel:
         return docs.withColumn("score", per_chunk(score_chunk, "double")(text_or_empty()))
 
     def _whole_filter(self) -> tuple[np.ndarray, np.ndarray]:
-        parts = [np.zeros(1, np.uint64)] * self.n_shards
-        table = self.shards.toArrow()
-        for shard, words in zip(table["shard"].to_pylist(), table["words"], strict=True):
-            parts[shard] = np.frombuffer(words.as_buffer(), np.uint64)
-        return np.concatenate(parts), offsets_of([len(part) for part in parts])
+        """The words and offsets of all shards, fetched one partition at a time into their final place."""
+        sizes = np.ones(self.n_shards, np.int64)
+        for shard, n_bytes in self.shards.select("shard", F.length("words")).collect():
+            sizes[shard] = n_bytes // 8
+        words, offsets = np.zeros(sizes.sum(), np.uint64), offsets_of(sizes)
+        for shard, packed in self.shards.toLocalIterator():
+            words[offsets[shard] : offsets[shard + 1]] = np.frombuffer(packed, np.uint64)
+        return words, offsets
 
     def _score_at_shards(self, docs: DataFrame) -> DataFrame:
         """Probe every distinct key once, where its shard is, and bring the codes back to the distinct texts."""
