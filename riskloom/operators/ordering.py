@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import number
-from riskloom.operators.small_tables import broadcast_if_small
+from riskloom.operators.small_tables import MAX_BROADCAST_ROWS
 from riskloom.workspace import checkpoint
 
 SLICE = "_slice"
@@ -30,7 +30,7 @@ def with_row_number(frame: DataFrame, order: Sequence[str], name: str) -> DataFr
     slices = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
     sizes = slices.groupBy(SLICE).agg(F.count("*").alias("size"), F.min(name).alias("first"))
     rows_before = F.sum("size").over(Window.orderBy(SLICE)) - F.col("size")
-    shifts = broadcast_if_small(sizes.select(SLICE, (rows_before + 1 - F.col("first")).alias("_shift")))
+    shifts = _joinable(sizes.select(SLICE, (rows_before + 1 - F.col("first")).alias("_shift")))
     return slices.join(shifts, SLICE).withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")
 
 
@@ -55,7 +55,7 @@ def with_positions(counts: DataFrame, groups: Sequence[str], order: str, wanted:
     )
     within_slice = _sum_before(Window.partitionBy("_group", SLICE).orderBy(order))
     return (
-        slices.join(broadcast_if_small(spans), ["_group", SLICE])
+        slices.join(_joinable(spans), ["_group", SLICE])
         .withColumn("n_before", F.col("n_before") + within_slice)
         .where(wanted)
         .drop("_group", SLICE)
@@ -81,5 +81,11 @@ def head_and_tail(frame: DataFrame, key: str, by: str, head: int, tail: int) ->
     )
 
 
+def _joinable(summary: DataFrame) -> DataFrame:
+    """A summary of the slices, computed once and marked for broadcast if it is small."""
+    summary = checkpoint(summary)
+    return F.broadcast(summary) if summary.count() <= MAX_BROADCAST_ROWS else summary
+
+
 def _sum_before(window: WindowSpec) -> Column:
     return F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n")

@@ -41,3 +41,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in shared storage, cutting its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored_copy(frame: DataFrame, name: str) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, whose size Spark then knows.
+
+    A checkpoint keeps its plan's size estimate, and joins multiply estimates. In a loop of self-joins that
+    number gains digits so fast that planning soon takes longer than the work.
+    """
+    path = job_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
