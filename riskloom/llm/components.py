@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.spread import N_ROWS, SALT, salt_counts, salted
-from riskloom.workspace import checkpoint
+from riskloom.workspace import checkpoint, stored_copy
 
 
 def lowest_parents(links: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connect(links: DataFrame) -> DataFrame:
     lowest parents of their two ends (Liu and Tarjan, 2019). Chains halve, and no step adds links.
     """
     while True:
-        links = checkpoint(links.where(F.col("node") != F.col("parent")).distinct())
+        links = stored_copy(links.where(F.col("node") != F.col("parent")).distinct(), "links")
         shared = checkpoint(lowest_parents(links).where(F.col(N_ROWS) > 1))
         n_unsettled, total = shared.agg(F.count("lowest"), F.sum(N_ROWS)).first()
         if not n_unsettled:

@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import SLICE, range_slices
-from riskloom.operators.small_tables import broadcast_if_small
-from riskloom.workspace import checkpoint
+from riskloom.workspace import checkpoint, stored_copy
 
 SEQUENCE = ("doc", "version")
 PLACE = (*SEQUENCE, "position")
@@ -84,7 +83,7 @@ def _split_buckets(suffixes: DataFrame, matched: Column) -> DataFrame:
     ties = F.when(F.col("next") == F.col("open_next"), F.col("earlier_ties")).otherwise(0)
     move = F.col("smaller") + F.coalesce(F.col("earlier") - ties, F.lit(0))
     return (
-        sliced.join(broadcast_if_small(carried), [SLICE, "rank"], "left")
+        sliced.join(F.broadcast(stored_copy(carried, "carries")), [SLICE, "rank"], "left")
         .withColumns({"rank": F.col("rank") + move, "matched": F.when(move > 0, matched).otherwise(F.col("matched"))})
         .select(*(name for name in suffixes.columns if name != "next"))
     )

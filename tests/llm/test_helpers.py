@@ -43,7 +43,7 @@ def test_a_hot_key_is_spread_and_keeps_all_its_rows(spark, as_if_large):
 
 
 def test_components_of_a_shuffled_chain_and_a_star(table):
-    chain = random.Random(1).sample(range(40), 40)
-    links = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 130)), (7, 7)]
+    chain, leaves = random.Random(1).sample(range(1000), 1000), range(2000, 2030)
+    links = [*zip(chain, chain[1:]), *((3000, leaf) for leaf in leaves), (7, 7)]
     found = connect(table("node long, parent long", *((max(link), min(link)) for link in links))).collect()
-    assert sorted(found) == [(node, 0) for node in range(1, 40)] + [(node, 100) for node in [*range(101, 130), 200]]
+    assert sorted(found) == [(node, 0) for node in range(1, 1000)] + [(node, 2000) for node in [*leaves[1:], 3000]]

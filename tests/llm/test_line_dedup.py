@@ -62,6 +62,11 @@ def test_odd_rows(table):
     assert_own_columns_survive(kept)
 
 
+def test_a_very_long_text_of_one_line_over_and_over_keeps_it_once(table):
+    (found,) = line_dedup_report(table(DOCUMENTS, (1, "again\n" * 10_000))).collect()
+    assert found == (1, "again\n", 9999, 9999, [(1, 10_000)])
+
+
 def test_the_report_names_maximal_runs(table):
     found = by_id(line_dedup_report(table(DOCUMENTS, (1, "a\nb\nc\nd"), (2, "new\na\nb\n\nc\nd\nlast\na"))))
     assert found[1] == (1, "a\nb\nc\nd", 0, 4, [])
