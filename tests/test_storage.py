@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from riskloom.cli import available_jobs, build_parser, main
-from riskloom.operators.feature_tables import feature_names, pack
+from riskloom.operators.feature_tables import feature_names
 from riskloom.operators.small_tables import broadcast_if_small
 from riskloom.plans import applications, dataset, history
 from riskloom.plans.history_sql import POS_CASH_FEATURES
@@ -62,7 +62,7 @@ def test_feature_jobs_store_their_wide_tables(spark, damaged_data_dir, tmp_path)
 
     positions = applications.encode_with_training_levels(spark, damaged_data_dir, str(tmp_path))
     stored = read_stored(spark, tmp_path, "features")
-    flags = pack(stored.select("sk_id_curr", stored.colRegex("`organization_type_.*`")), ["sk_id_curr"])
+    flags = stored.select("sk_id_curr", "organization_type")
     expected = positions.where("column_name = 'organization_type'").select("sk_id_curr", "flag_index", "n_flags")
     assert [(key, values.index(1), len(values)) for key, values in rows(flags)] == rows(expected)
 
