@@ -24,6 +24,8 @@ UPDATED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "
 FULL_STATUSES = (200, 203)
 # Query parameters that track visitors and select no content.
 TRACKING_PARAMETER = r"^(?i)(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
+# The codes of the characters that mean the same escaped or not: letters, digits and "-._~" (RFC 3986, section 2.3).
+UNRESERVED_CODE = r"^(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)$"
 
 _BLANK_LINE = "\r\n\r\n"
 
@@ -61,13 +63,14 @@ def parse_records(raw: DataFrame, column: str = "record") -> DataFrame:
 def canonical_url(url: Column) -> Column:
     """The form under which archives group captures, or null for anything but an HTTP URL.
 
-    The scheme, user, ``www.``, default port, fragment, dot segments and tracking parameters go, the host is in lower
-    case and the other parameters are sorted.
+    The scheme and its default port, the user, ``www.``, the fragment, dot segments and tracking parameters go. The host
+    is in lower case and the other parameters are sorted. Needless percent escapes are decoded, the others upper case.
     """
 
     def rebuilt(text: Column) -> Column:
         authority = F.lower(F.regexp_extract(text, r"^(?i)https?://(?:[^/?#]*@)?(?:www\.)?([^/?#]+)", 1))
-        host = F.nullif(F.regexp_replace(authority, r"\.?(:(80|443)?)?$", ""), F.lit(""))
+        default_port = F.when(text.rlike("^(?i)https:"), r"\.?(:(443)?)?$").otherwise(r"\.?(:(80)?)?$")
+        host = F.nullif(F.regexp_replace(authority, default_port, F.lit("")), F.lit(""))
         path = F.regexp_replace(F.regexp_extract(text, r"^[^/]*//[^/?#]*/([^?#]*)", 1), r"(^|/)\.\.?$", "$0/")
         segments = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), _follow_segment)
         parameters = F.split(F.regexp_extract(text, r"^[^?#]*\?([^#]*)", 1), "&")
@@ -75,7 +78,7 @@ def canonical_url(url: Column) -> Column:
         query = F.regexp_replace(F.array_join(kept, "&"), "^(?=.)", "?")
         return F.concat(host, F.lit("/"), F.array_join(segments, "/"), query)
 
-    return let(F.btrim(url, F.lit(" <>")), rebuilt)
+    return let(_normal_escapes(F.btrim(url, F.lit(" <>"))), rebuilt)
 
 
 def resolve_revisits(records: DataFrame, require_validator: bool = True) -> DataFrame:
@@ -175,6 +178,15 @@ def _value(headers: Column, name: str) -> Column:
     return F.get(F.filter(headers, lambda header: header["name"] == name), 0)["value"]
 
 
+def _normal_escapes(url: Column) -> Column:
+    def rewritten(piece: Column) -> Column:
+        code = F.upper(F.substring(piece, 2, 2))
+        escape = F.when(code.rlike(UNRESERVED_CODE), F.unhex(code).cast("string")).otherwise(F.concat(F.lit("%"), code))
+        return F.when(piece.rlike("^%[0-9A-Fa-f]{2}"), F.concat(escape, F.substr(piece, F.lit(4)))).otherwise(piece)
+
+    return F.when(url.contains("%"), F.array_join(F.transform(F.split(url, "(?=%)"), rewritten), "")).otherwise(url)
+
+
 def _follow_segment(path: Column, segment: Column) -> Column:
     parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
     return F.when(segment == ".", path).when(segment == "..", parent).otherwise(F.array_append(path, segment))
