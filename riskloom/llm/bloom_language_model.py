@@ -17,16 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from riskloom.llm.documents import digest, text_or_empty, with_decisions
-from riskloom.llm.kernels import distinct, find, list_array, offsets_of, per_chunk
+from riskloom.llm.documents import text_or_empty
+from riskloom.llm.kernels import chunk_slices, distinct, offsets_of, per_chunk, run_starts
 from riskloom.llm.log_bloom import LogFrequencyFilter, Quantiser
 from riskloom.llm.ngram_counts import BLOCK_BYTES, filter_shards, longer_grams, spare_keys, tokens_of
-from riskloom.operators.spread import N_ROWS, lookup
+from riskloom.llm.sharded_probes import answer_blocks, as_probe, block_number
 from riskloom.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 256 << 20
-KEYS_PER_TASK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -76,15 +76,14 @@ class Smoother:
             counts[at] = own
         return pa.array(np.add.reduceat(np.log10(np.minimum(probability, 1)), offsets[:-1]))
 
-    def keys_needed(self, texts: pa.Array) -> pa.Array:
-        """For each text, all keys that scoring it may probe."""
+    def keys_needed(self, texts: pa.Array) -> np.ndarray:
+        """The distinct keys that scoring these texts may probe, in ascending order."""
         tokens, offsets = tokens_of(texts)
-        columns = [tokens]
-        for at, histories, keys in longer_grams(tokens, offsets, self.settings.order):
-            for values in (keys, spare_keys(histories)):
-                columns.append(tokens.copy())
-                columns[-1][at] = values
-        return list_array(np.stack(columns, axis=1).reshape(-1), offsets * len(columns))
+        needed = [tokens]
+        for _, histories, keys in longer_grams(tokens, offsets, self.settings.order):
+            needed += [keys, spare_keys(histories)]
+        ordered = np.sort(np.concatenate(needed))
+        return ordered[run_starts(ordered)]
 
 
 @dataclass(frozen=True)
@@ -122,38 +121,22 @@ class BloomLanguageModel:
         return words, offsets
 
     def _score_at_shards(self, docs: DataFrame) -> DataFrame:
-        """Probe every distinct key once, where its shard is, and bring the codes back to the distinct texts."""
-        smoother, text = self.smoother, text_or_empty()
-        texts = docs.groupBy(digest(text).alias("doc"), text.alias("text")).agg(F.count("*").alias(N_ROWS))
-        texts = checkpoint(texts)
-        keys = F.array_distinct(per_chunk(smoother.keys_needed, "array<long>")("text"))
-        needed = checkpoint(texts.select("doc", keys.alias("keys"))).select("doc", F.explode("keys").alias("key"))
-        codes = self._probe(checkpoint(needed.groupBy("key").agg(F.count("*").alias(N_ROWS))))
-        answers = lookup(needed, codes.where("code > 0"), "key", "inner")
-        answers = answers.groupBy("doc").agg(F.collect_list(F.struct("key", "code")).alias("answers"))
-
-        def score_chunk(chunk: pa.Array, answered: pa.Array) -> pa.Array:
-            keys, found = (column.to_numpy() for column in answered.flatten().flatten())
-            keys, first = np.unique(keys.view(np.uint64), return_index=True)
-            found = np.append(found[first], 0)
-            return smoother.log10_probabilities(chunk, lambda asked: found[find(keys, asked)])
-
-        score = per_chunk(score_chunk, "double")("text", "answers").alias("score")
-        scores = texts.join(answers, "doc", "left").select("doc", N_ROWS, score)
-        return with_decisions(docs, scores, digest(text)).select("row.*", "score")
-
-    def _probe(self, keys: DataFrame) -> DataFrame:
-        def probe_shard(asked, shard):
-            words = np.frombuffer(shard["words"][0].as_py() if len(shard) else bytes(8), np.uint64)
-            codes = LogFrequencyFilter(words, offsets_of([len(words)])).codes(asked["key"].to_numpy().view(np.uint64))
-            return pa.table({"key": asked["key"], N_ROWS: asked[N_ROWS], "code": codes})
-
-        n_parts = keys.count() // (self.n_shards * KEYS_PER_TASK) + 1
-        shard = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * self.n_shards, 32)
-        asked = keys.withColumns({"shard": shard, "part": F.pmod("key", F.lit(n_parts)).cast("int")})
-        shards = self.shards.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
-        together = asked.groupBy("shard", "part").cogroup(shards.groupBy("shard", "part"))
-        return together.applyInArrow(probe_shard, f"key long, {N_ROWS} long, code long")
+        """Probe each block's keys where their shards are. The rows are shuffled once, to meet the answers."""
+        smoother = self.smoother
+        rows = checkpoint(docs.select(F.struct("*").alias("row"), block_number(text_or_empty()).alias("block")))
+        texts = rows.select("block", F.col("row.text").cast("string").alias("text"))
+        answers = answer_blocks(texts, smoother.keys_needed, self.shards, self.n_shards)
+        schema = rows.select("row", F.lit(0.0).alias("score")).schema
+        arrow_schema = to_arrow_schema(schema)
+
+        def score_block(block, answered):
+            own, probe = block["row"].combine_chunks(), as_probe(answered)
+            column = own.field("text").cast(pa.string())
+            scores = [smoother.log10_probabilities(column[chunk], probe) for chunk in chunk_slices(column)]
+            return pa.table([own, pa.concat_arrays(scores)], schema=arrow_schema)
+
+        scored = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_block, schema)
+        return scored.select("row.*", "score")
 
 
 def fit_bloom_model(docs: DataFrame, settings: NgramSettings = NgramSettings()) -> BloomLanguageModel:

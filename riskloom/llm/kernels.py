@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1 << 12
+# What a row weighs beside its text, so that a chunk of empty texts is bounded too.
+ROW_BYTES = CHUNK_BYTES // CHUNK_ROWS
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -35,7 +37,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def chunk_slices(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut texts into consecutive chunks of about ``n_bytes``; a default chunk has at most ``CHUNK_ROWS`` texts."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + CHUNK_BYTES // CHUNK_ROWS
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
     edges = [*run_starts((np.cumsum(sizes) - sizes) // n_bytes), len(texts)]
     return (slice(start, end) for start, end in pairwise(edges))
 
@@ -145,3 +147,14 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
 def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """64-bit hashes as Arrow lists of signed numbers, which is what Spark can hold."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values.view(np.int64))
+
+
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The numbers between each two offsets as bytes, so that Spark moves them as one value."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def unpacked(column: pa.Array, kind: type) -> np.ndarray:
+    """All numbers of a ``packed`` column, one row after another."""
+    return np.frombuffer(b"".join(value.as_buffer() for value in column), kind)

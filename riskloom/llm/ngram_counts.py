@@ -13,7 +13,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.llm.kernels import GOLDEN, chunk_slices, decoded, hash_words, members, mix, offsets_of, run_starts
+from riskloom.llm.kernels import (
+    GOLDEN,
+    chunk_slices,
+    decoded,
+    hash_words,
+    members,
+    mix,
+    offsets_of,
+    packed,
+    run_starts,
+    unpacked,
+)
 from riskloom.llm.log_bloom import Quantiser, build_shard, shard_of
 
 # The token that ends every text. It is also the history of a text's first word.
@@ -60,11 +71,11 @@ def filter_shards(
                 tokens, offsets = tokens_of(batch["text"][block])
                 keys, counts = np.unique(tokens, return_counts=True)
                 no_words = np.full(len(keys), _NO_WORD)
-                yield _packed(1, keys, n_shards, history=keys, word=no_words, n=counts.astype(np.uint32))
+                yield _by_shard(1, keys, n_shards, history=keys, word=no_words, n=counts.astype(np.uint32))
                 for length, (at, histories, keys) in enumerate(longer_grams(tokens, offsets, order), 2):
                     first, counts = _summed(keys, np.ones(len(keys), np.uint32))
                     history, word = histories[first], _fingerprints(tokens[at[first]])
-                    yield _packed(length, keys[first], n_shards, history=history, word=word, n=counts)
+                    yield _by_shard(length, keys[first], n_shards, history=history, word=word, n=counts)
 
     def total(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Emit a shard's counts. Entries of length 0 hold what kept n-grams claim of their history's count."""
@@ -72,14 +83,14 @@ def filter_shards(
         histories, words, counts = _merged(batches)
         kept = np.flatnonzero(counts >= (min_count if length > 1 else 1))
         histories, keys, counts = histories[kept], _gram_keys(histories[kept], words[kept]), counts[kept].astype(float)
-        yield _packed(length, keys, n_shards, key=keys, n=counts)
+        yield _by_shard(length, keys, n_shards, key=keys, n=counts)
         if length > 1:
             first, claimed = _summed(histories, counts - discount)
-            yield _packed(0, histories[first], n_shards, key=histories[first], n=claimed)
+            yield _by_shard(0, histories[first], n_shards, key=histories[first], n=claimed)
 
     def build(blocks):
         lengths = np.repeat(blocks["length"].to_numpy(), [len(keys.as_buffer()) // 8 for keys in blocks["key"]])
-        keys, amounts = _unpacked(blocks["key"], np.uint64), _unpacked(blocks["n"], float)
+        keys, amounts = unpacked(blocks["key"], np.uint64), unpacked(blocks["n"], float)
         first, spare = _summed(keys, np.where(lengths > 0, amounts, -amounts))
         is_history = np.isin(keys[first], keys[lengths == 0])
         counts = np.where(lengths > 1, amounts - (min_count - 1), amounts)[lengths > 0]
@@ -125,25 +136,16 @@ def _merged(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
     parts = []
     for batch in batches:
         types = {"history": np.uint64, "word": np.uint32, "n": np.uint32}
-        parts.append([_unpacked(batch[name], kind) for name, kind in types.items()])
+        parts.append([unpacked(batch[name], kind) for name, kind in types.items()])
         if sum(len(part[0]) for part in parts[1:]) > _MAX_PENDING_ENTRIES:
             parts = [compacted(parts)]
     return compacted(parts)
 
 
-def _packed(length: int, sorted_keys: np.ndarray, n_shards: int, **columns: np.ndarray) -> pa.RecordBatch:
+def _by_shard(length: int, sorted_keys: np.ndarray, n_shards: int, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per shard, with its part of each column as bytes."""
     shards = shard_of(sorted_keys, n_shards)
     starts = run_starts(shards)
     edges = np.append(starts, len(shards))
-
-    def cut(values: np.ndarray) -> pa.Array:
-        buffers = [None, pa.py_buffer((edges * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
-        return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-
-    packed = {name: cut(values) for name, values in columns.items()}
-    return pa.record_batch({"shard": shards[starts], "length": np.full(len(starts), length), **packed})
-
-
-def _unpacked(column: pa.Array, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(value.as_buffer() for value in column), kind)
+    parts = {name: packed(values, edges) for name, values in columns.items()}
+    return pa.record_batch({"shard": shards[starts], "length": np.full(len(starts), length), **parts})

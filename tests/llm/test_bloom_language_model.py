@@ -5,13 +5,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from riskloom.llm import bloom_language_model
+from riskloom.llm import bloom_language_model, sharded_probes
 from riskloom.llm.bloom_language_model import NgramSettings, fit_bloom_model
 from riskloom.llm.kernels import mix, offsets_of
 from riskloom.llm.log_bloom import LogFrequencyFilter, Quantiser, build_shard
 from riskloom.llm.queries import language_model_scores
 from riskloom.llm.unigram_baseline import with_unigram_scores
 from tests.llm.support import DOCUMENTS, ascii_lower, assert_own_columns_survive, by_id, split_words, with_working_names
+from tests.support import lose_executor_data
 
 
 def walk(seed, n_words=60):
@@ -89,8 +90,22 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores_on_odd_rows(table
     assert_own_columns_survive(routed)
 
 
+def test_many_blocks_keep_their_scores_and_columns_when_executors_are_lost(spark, table, monkeypatch):
+    monkeypatch.setattr(bloom_language_model, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(sharded_probes, "BLOCK_BYTES", 2_000)
+    docs = table(DOCUMENTS, *((n, walk(n if n % 3 else 0)) for n in range(120))).repartition(3)
+    docs = docs.selectExpr("*", "timestamp_seconds(doc_id) AS block", "map('n', array(doc_id)) AS keys")
+    model = fit_bloom_model(docs, NgramSettings(order=3))
+    expected, routed = by_id(model.score(docs)), model.score(docs, max_broadcast_bytes=0)
+    assert model.n_shards > 2 * sharded_probes.SHARDS_PER_SEGMENT and by_id(routed) == expected
+    lose_executor_data(spark)
+    assert by_id(routed) == expected
+
+
 def test_empty_tables(table):
     model = fit_bloom_model(table(DOCUMENTS))
+    assert model.score(table(DOCUMENTS), max_broadcast_bytes=-1).collect() == []
+    assert model.score(table(DOCUMENTS, (1, "a b")), max_broadcast_bytes=-1).collect() == [(1, "a b", 0.0)]
     assert model.score(table(DOCUMENTS)).collect() == []
     scored = with_unigram_scores(model.score(table(DOCUMENTS, (1, "a b"))), table(DOCUMENTS))
     assert scored.collect() == [(1, 0.0, 3, 0, 0, 0.0)]
