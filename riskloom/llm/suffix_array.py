@@ -140,7 +140,8 @@ def with_intervals(suffixes: DataFrame, max_depth: int) -> DataFrame:
     first_lcp = F.max(F.when(F.col("rank") % block_size == 0, F.col("lcp"))).alias("first_lcp")
     blocks = rows.groupBy("block").agg(first_lcp, *(F.max(rank).alias(name) for name, rank in opens.items()))
     by_block = Window.orderBy("block")
-    carried = blocks.coalesce(1).select(
+    # Every partition has a share of every block. Stored first, those shares are merged side by side, not in one task.
+    carried = checkpoint(blocks).coalesce(1).select(
         "block",
         F.lead("first_lcp").over(by_block).alias("next_lcp"),
         *(F.max(name).over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias(name) for name in opens),
