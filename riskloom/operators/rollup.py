@@ -12,7 +12,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import FLOATING_TYPES, literal, number_columns, number_sql, quoted, string_columns
+from riskloom.functions.columns import FLOATING_TYPES, number_columns, number_sql, quoted, string_columns
 from riskloom.operators.feature_tables import Definitions, aggregate_features, pack, unpack, with_features
 from riskloom.operators.levels import Levels, find_levels, level_pairs
 from riskloom.operators.reshape import melt_levels
@@ -27,6 +27,9 @@ STATISTICS = {
     "max": "max({0})",
 }
 
+# Sparse counts: a level's place in the list of all levels, its number of rows, and a key's array of both.
+POSITION, COUNT, COUNTS = "_position", "_n", "_counts"
+
 # Gives an aggregation something to compute when a table has no number column.
 _ROW_COUNT = ("_n_rows", "count(*)")
 
@@ -64,7 +67,7 @@ def packed_two_level_rollup(
     """
     numbers = number_columns(frame, {key, via})
     pairs = level_pairs(find_levels(frame, string_columns(frame, {key, via})) if levels is None else levels)
-    per_pair = lower_level(frame, [key, via], numbers, [_ROW_COUNT, *_statistics(numbers)], [])
+    per_pair = lower_level(frame, [key, via], numbers, [_ROW_COUNT, *_statistics(numbers)])
     features, names = with_prefix(prefix, upper_statistics(numbers)), [prefix + count_feature(*pair) for pair in pairs]
     return _packed(per_pair, features, _usable_rows(frame, [via], []), key, pairs, names)
 
@@ -86,16 +89,9 @@ def single_statistic(frame: DataFrame, key: str, statistic: str, name: str) -> D
     return aggregate_features(rows, key, _statistics([name], [statistic], "{statistic}_{column}"))
 
 
-def lower_level(
-    frame: DataFrame,
-    keys: Sequence[str],
-    numbers: Sequence[str],
-    aggregates: Definitions,
-    pairs: Sequence[tuple[str, str]],
-) -> DataFrame:
-    """Per ``keys``, the given aggregates of ``numbers`` and a ``level_column`` for each (column, level)."""
-    counts = [(level_column(position), _count_level(*pair)) for position, pair in enumerate(pairs)]
-    columns = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in [*aggregates, *counts]]
+def lower_level(frame: DataFrame, keys: Sequence[str], numbers: Sequence[str], aggregates: Definitions) -> DataFrame:
+    """Per non-null ``keys``, the given aggregates of ``numbers``."""
+    columns = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in aggregates]
     return _usable_rows(frame, keys, numbers).groupBy(*map(quoted, keys)).agg(*columns)
 
 
@@ -104,9 +100,30 @@ def upper_statistics(numbers: Sequence[str]) -> list[tuple[str, str]]:
     return _statistics([name for name, _ in _statistics(numbers)])
 
 
-def level_column(position: int) -> str:
-    """The name under which intermediate tables hold the count of a level."""
-    return f"_level_{position}"
+def level_counts(categories: DataFrame, key: str, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """A row for each (column, level) of ``pairs`` that a non-null ``key`` has, with its position and count."""
+    if not pairs:
+        return categories.select(quoted(key), F.lit(0).alias(POSITION), F.lit(0.0).alias(COUNT)).where(F.lit(False))
+    listed = [(position, *pair) for position, pair in enumerate(pairs)]
+    positions = small_table(categories.sparkSession, listed, f"{POSITION} int, column_name string, level string")
+    return (
+        melt_levels(_usable_rows(categories, [key], []), list(dict(pairs)), [key])
+        .join(F.broadcast(positions), ["column_name", "level"])
+        .groupBy(quoted(key), POSITION)
+        .agg(F.count("*").cast("double").alias(COUNT))
+    )
+
+
+def with_sparse_counts(wide: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """Give a table with one row per ``key`` that key's ``level_counts`` as an array, null if it has none."""
+    gathered = counts.groupBy(quoted(key)).agg(F.sort_array(F.collect_list(F.struct(POSITION, COUNT))).alias(COUNTS))
+    return wide.join(gathered.hint("merge"), key, "left")
+
+
+def pack_with_counts(wide: DataFrame, keep: Sequence[str], count_names: Sequence[str]) -> DataFrame:
+    """``pack`` for a table ``with_sparse_counts``, which become its last features, zeros included."""
+    dense = F.coalesce(_with_zeros(F.col(COUNTS), len(count_names)), F.array_repeat(F.lit(0.0), len(count_names)))
+    return pack(with_features(wide, dense, count_names).drop(COUNTS), keep)
 
 
 def count_feature(name: str, level: str) -> str:
@@ -131,28 +148,17 @@ def _packed(
     wide = aggregate_features(numbers, key, [_ROW_COUNT, *statistics]).drop(_ROW_COUNT[0])
     if not pairs:
         return pack(wide, [key])
-    listed = [(position, *pair) for position, pair in enumerate(pairs)]
-    positions = small_table(categories.sparkSession, listed, "_position int, column_name string, level string")
-    counted = (
-        melt_levels(_usable_rows(categories, [key], []), list(dict(pairs)), [key])
-        .join(F.broadcast(positions), ["column_name", "level"])
-        .groupBy(quoted(key), "_position")
-        .agg(F.count("*").cast("double").alias("_n"))
-        .groupBy(quoted(key))
-        .agg(F.sort_array(F.collect_list(F.struct("_position", "_n"))).alias("_counts"))
-    )
-    dense = F.coalesce(_with_zeros(F.col("_counts"), len(pairs)), F.array_repeat(F.lit(0.0), len(pairs)))
-    return pack(with_features(wide.join(counted.hint("merge"), key, "left"), dense, count_names).drop("_counts"), [key])
+    return pack_with_counts(with_sparse_counts(wide, level_counts(categories, key, pairs), key), [key], count_names)
 
 
 def _with_zeros(counts: Column, length: int) -> Column:
     """Sparse counts in the order of their positions as an array of ``length`` values."""
 
     def with_zeros_before(entry: Column, place: Column) -> Column:
-        n_zeros = entry["_position"] - F.coalesce(F.get(counts, place - 1)["_position"], F.lit(-1)) - 1
-        return F.concat(F.array_repeat(F.lit(0.0), n_zeros), F.array(entry["_n"]))
+        n_zeros = entry[POSITION] - F.coalesce(F.get(counts, place - 1)[POSITION], F.lit(-1)) - 1
+        return F.concat(F.array_repeat(F.lit(0.0), n_zeros), F.array(entry[COUNT]))
 
-    n_trailing = length - 1 - F.element_at(counts, -1)["_position"]
+    n_trailing = length - 1 - F.element_at(counts, -1)[POSITION]
     return F.concat(F.flatten(F.transform(counts, with_zeros_before)), F.array_repeat(F.lit(0.0), n_trailing))
 
 
@@ -163,10 +169,6 @@ def _usable_rows(frame: DataFrame, keys: Sequence[str], numbers: Collection[str]
     )
 
 
-def _count_level(name: str, level: str) -> str:
-    return f"count_if({quoted(name)} <=> {literal(level)})"
-
-
 def _statistics(
     columns: Sequence[str], statistics: Sequence[str] = tuple(STATISTICS), name_pattern: str = "{column}_{statistic}"
 ) -> list[tuple[str, str]]:

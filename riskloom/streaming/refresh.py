@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import number_columns, quoted, string_columns
 from riskloom.jobs import job
-from riskloom.operators.feature_tables import aggregate_features, pack, project_features, to_long
+from riskloom.operators.feature_tables import aggregate_features, to_long, unpack
 from riskloom.operators.levels import MAX_LEVELS, find_levels, level_pairs
 from riskloom.operators.reshape import stack
-from riskloom.operators.rollup import count_feature, level_column, lower_level, upper_statistics, with_prefix
+from riskloom.operators.rollup import (
+    COUNT,
+    count_feature,
+    level_counts,
+    lower_level,
+    pack_with_counts,
+    upper_statistics,
+    with_prefix,
+    with_sparse_counts,
+)
 from riskloom.operators.small_tables import collect_at_most, small_table
 from riskloom.plans.history import PREFIXES
 from riskloom.sources.schemas import APPLICANT, LOAN, SCHEMAS
@@ -38,14 +47,15 @@ class IncrementalRollup:
     were. It recomputes the keys that it touches and upserts them into ``features`` as its last step:
     until that is complete, readers see the earlier table.
 
-    Level counts are stored by position in a list that only grows, so a new level adds a column
-    without rewriting anyone.
+    Levels are counted sparsely, with a row in ``counts`` for each level that a key has, so their cost follows
+    the rows. They are stored by position in a list that only grows: a new one adds a feature without rewriting anyone.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: str, via: str, prefix: str = "") -> None:
         self.spark, self.key, self.via, self.prefix = spark, key, via, prefix
         self.levels = VersionLog(spark, f"{folder}/levels")
         self.totals = VersionLog(spark, f"{folder}/totals")
+        self.counts = VersionLog(spark, f"{folder}/counts")
         self.features = KeyedTable(spark, f"{folder}/features", key)
 
     def merge(self, rows: DataFrame, delivery: int) -> None:
@@ -65,46 +75,49 @@ class IncrementalRollup:
         listed = [(position, *pair) for position, pair in enumerate(pairs)]
         self.levels.append(small_table(self.spark, listed, "position int, column_name string, level string"), delivery)
 
-        numbers = number_columns(rows, [self.key, self.via])
-        earlier = [version for version in self.totals.versions() if version < delivery][-1:]
-        parts = [self._loan_totals(rows, numbers, pairs), *(self.totals.read([version]) for version in earlier)]
-        self.totals.append(self._merged_totals(stack(parts), numbers, len(pairs)), delivery)
-        keys = rows.select(self.key, self.via).dropna().select(self.key).distinct()
-        touched = self.totals.read([delivery]).join(keys, self.key, "left_semi")
-        features = self._key_features(touched, numbers, len(pairs))
+        numbers, usable = number_columns(rows, [self.key, self.via]), rows.dropna(subset=[self.key, self.via])
+        earlier = [version for version in started if version < delivery][-1:]
+        touched = usable.select(self.key).distinct()
+
+        def accumulate(log: VersionLog, new: DataFrame, merges: Mapping[str, str]) -> DataFrame:
+            """Store the running totals after this delivery, and give those of the keys that it touches."""
+            merged = [F.expr(f"{merge}({quoted(name)}) AS {quoted(name)}") for name, merge in merges.items()]
+            groups = [quoted(name) for name in new.columns if name not in merges]
+            parts = stack([new, *(log.read([version]) for version in earlier)])
+            log.append(parts.groupBy(*groups).agg(*merged), delivery)
+            return log.read([delivery]).join(touched, self.key, "left_semi")
+
+        merges = {f"{name}_{total}": merge for name in numbers for total, merge in _TOTALS.items()}
+        totals = accumulate(self.totals, self._loan_totals(usable, numbers), merges)
+        counts = accumulate(self.counts, level_counts(usable, self.key, pairs), {COUNT: "sum"})
+        features = with_sparse_counts(self._key_statistics(totals, numbers), counts, self.key)
         self.features.upsert(features.withColumn(LAST_DELIVERY, F.lit(delivery).cast("long")), delivery)
 
     def read(self) -> DataFrame:
         """The wide roll-up of all merged rows, with the ``last_delivery`` that touched each key."""
-        pairs = self._level_pairs(self.features.version())
-        stored = self.features.read()
-        counts = [(count_feature(*pair), f"coalesce({level_column(at)}, 0L)") for at, pair in enumerate(pairs)]
-        others = stored.drop(*map(level_column, range(len(pairs)))).columns
-        return project_features(stored, others, with_prefix(self.prefix, counts))
+        return unpack(self.read_packed())
+
+    def read_packed(self) -> DataFrame:
+        """The same as a packed table, whose plan does not grow with the number of levels."""
+        names = [self.prefix + count_feature(*pair) for pair in self._level_pairs(self.features.version())]
+        return pack_with_counts(self.features.read(), [self.key, LAST_DELIVERY], names)
 
     def _level_pairs(self, delivery: int | None) -> list[tuple[str, str]]:
         listed = [] if delivery is None else sorted(collect_at_most(self.levels.read([delivery]), MAX_LEVELS, "levels"))
         return [(row.column_name, row.level) for row in listed]
 
-    def _loan_totals(self, rows: DataFrame, numbers: Sequence[str], pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    def _loan_totals(self, rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
         totals = [(f"{name}_{total}", f"{total}({quoted(name)})") for name in numbers for total in _TOTALS]
-        return lower_level(rows, [self.key, self.via], numbers, totals, pairs)
-
-    def _merged_totals(self, totals: DataFrame, numbers: Sequence[str], n_levels: int) -> DataFrame:
-        merges = {f"{name}_{total}": merge for name in numbers for total, merge in _TOTALS.items()}
-        merges |= dict.fromkeys(map(level_column, range(n_levels)), "sum")
-        merged = [F.expr(f"{merge}({quoted(name)}) AS {quoted(name)}") for name, merge in merges.items()]
-        return totals.groupBy(self.key, self.via).agg(*merged)
+        return lower_level(rows, [self.key, self.via], numbers, totals)
 
-    def _key_features(self, totals: DataFrame, numbers: Sequence[str], n_levels: int) -> DataFrame:
+    def _key_statistics(self, totals: DataFrame, numbers: Sequence[str]) -> DataFrame:
         statistics = {
             f"{name}_{statistic}": F.expr(sql.format(**{total: quoted(f"{name}_{total}") for total in _TOTALS}))
             for name in numbers
             for statistic, sql in _STATISTICS_FROM_TOTALS.items()
         }
-        counts = [(name, f"coalesce(sum({name}), 0L)") for name in map(level_column, range(n_levels))]
         features = with_prefix(self.prefix, upper_statistics(numbers))
-        return aggregate_features(totals.withColumns(statistics), self.key, [*features, *counts])
+        return aggregate_features(totals.withColumns(statistics), self.key, features)
 
 
 @job
@@ -116,5 +129,5 @@ def refresh_card_features(spark: SparkSession, delivery_dir: str, output_dir: st
     table = "credit_card_balance"
     features = IncrementalRollup(spark, output_dir, APPLICANT, LOAN, PREFIXES[table])
     features.merge(spark.read.schema(SCHEMAS[table]).parquet(delivery_dir), delivery)
-    long = to_long(pack(features.read(), [APPLICANT, LAST_DELIVERY]))
+    long = to_long(features.read_packed())
     return long.select(APPLICANT, "feature", "value", (F.col(LAST_DELIVERY) == delivery).alias("refreshed"))

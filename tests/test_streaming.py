@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -142,6 +144,22 @@ def test_a_merge_reads_only_the_latest_totals(spark, table, tmp_path, monkeypatc
     assert versions_read == [2, 3] and rows(stored.totals.read([3]).select("x_sum")) == [(6,)]
 
 
+def test_thousands_of_levels_are_merged_sparsely(spark, table, tmp_path):
+    schema, stored = "id int, loan int, x double, status string", IncrementalRollup(spark, str(tmp_path), "id", "loan")
+    first = [(number % 3, 1, 1.0, f"s{number}") for number in range(3000)] + [(0, 2, 1.0, "hot")] * 1500
+    second = [(0, 2, 1.0, "hot"), (7, 3, None, "new"), (8, 4, 1.0, None), (1, None, 1.0, "hot"), (None, 1, 1.0, "hot")]
+    for delivery, own in enumerate((first, second), 1):
+        stored.merge(table(schema, *own), delivery)
+
+    usable = [(key, status) for key, loan, _, status in first + second if None not in (key, loan, status)]
+    counts = to_long(stored.read_packed()).where("startswith(feature, 'count_count_')").drop("last_delivery")
+    assert rows(counts.where("value != 0")) == sorted(
+        (key, f"count_count_status_{status}", n) for (key, status), n in Counter(usable).items()
+    )
+    assert counts.where("value IS NOT NULL").count() == 5 * 3002
+    assert stored.counts.read([2]).count() == len(set(usable))
+
+
 def test_card_features_can_start_from_an_empty_delivery(spark, damaged_data_dir, tmp_path):
     cards = read_table(spark, damaged_data_dir, "credit_card_balance")
     for number, condition in enumerate(["false", "months_balance < -12", "months_balance >= -12"]):
