@@ -14,6 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from riskloom.llm.kernels import (
     hash_words,
     letters_and_digits,
     members,
+    per_chunk,
     run_starts,
 )
 from riskloom.operators.spread import N_ROWS
@@ -85,11 +87,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     Null texts are empty, and an item with fewer words than a seed matches nothing. Null and repeated ids, of
     documents or items, are passed through. If either table is empty there are no leaks.
     """
-    rows = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
-    n_shards = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // search.shard_bytes + 1
-    shards = (items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == shard) for shard in range(n_shards))
-    leaks = reduce(DataFrame.unionByName, (_search_shard(rows, shard.toArrow(), search) for shard in shards))
+    leaks = _search_shards(docs, _seed_indexes(docs, benchmark, search))
     return leaks.select(F.col("doc.id").alias("doc_id"), "leak.*", "doc")
 
 
@@ -110,21 +108,46 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """The documents in which ``find_leaks`` finds nothing, with all their columns."""
-    return without(docs, find_leaks(docs, benchmark, search), document_key())
+    """The documents in which ``find_leaks`` finds nothing, with all their columns.
+
+    The first shard is a filter on the scan, so a benchmark of one shard needs no join however many documents leak.
+    Further shards are searched by themselves and joined, since a task may hold only one.
+    """
+    first, *further = _seed_indexes(docs, benchmark, search)
+
+    def is_clean(texts: pa.Array) -> pa.Array:
+        return pa.array(~np.isin(np.arange(len(texts)), [text for text, _ in first.value.leaks_in(texts)]))
+
+    clean = docs.where(per_chunk(is_clean, "boolean")(text_or_empty()))
+    return without(clean, _search_shards(docs, further), document_key()) if further else clean
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_words([text.casefold() for text in decoded(texts)], letters_and_digits)
 
 
-def _search_shard(rows: DataFrame, items: pa.Table, search: LeakSearch) -> DataFrame:
-    words, offsets = _words(items["text"].combine_chunks())
-    vocabulary, word_places = np.unique(words, return_inverse=True)
-    chances = _word_frequencies(rows, vocabulary)[word_places]
-    index = _SeedIndex(items["item_id"].to_pylist(), words, offsets, chances, search)
-    shared = broadcast_with_code(rows.sparkSession, index)
+def _seed_indexes(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> list[Broadcast]:
+    """The index of each shard of the benchmark; an empty benchmark has one empty shard."""
+    corpus = docs.select(text_or_empty().alias("text"))
+
+    def index(shard: pa.Table) -> _SeedIndex:
+        words, offsets = _words(shard["text"].combine_chunks())
+        vocabulary, word_places = np.unique(words, return_inverse=True)
+        chances = _word_frequencies(corpus, vocabulary)[word_places]
+        return _SeedIndex(shard["item_id"].to_pylist(), words, offsets, chances, search)
+
+    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
+    n_shards = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // search.shard_bytes + 1
+    shards = (items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == shard) for shard in range(n_shards))
+    return [broadcast_with_code(docs.sparkSession, index(shard.toArrow())) for shard in shards]
+
+
+def _search_shards(docs: DataFrame, indexes: list[Broadcast]) -> DataFrame:
+    rows = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
+    return reduce(DataFrame.unionByName, (_search_shard(rows, index) for index in indexes))
+
 
+def _search_shard(rows: DataFrame, shared: Broadcast) -> DataFrame:
     def search_batches(batches):
         for batch in batches:
             for chunk in chunk_slices(batch["text"]):
