@@ -19,14 +19,18 @@ MIN_LINES = 3
 MIN_CHARS = 50
 
 _LAST_ID = 2**63 - 1
+# In scripts that are written without spaces, each character counts as a word.
+_SEVERAL_WORDS = r"\S\s+\S|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{2}"
 
 
 def line_dedup_report(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """One row per input row: ``doc_id``, the ``text`` that is left, and what was found and deleted.
 
-    A line is deleted if it lies in a run of at least ``min_lines`` lines or ``min_chars`` characters that also begins
-    at an earlier place, in this document or another. ``deleted_runs`` holds the maximal deleted runs as line numbers
-    from 0, end exclusive; ``longest_repeat`` is the most lines that the document shares in a row with any other place.
+    A line is deleted if it lies in a run that also begins at an earlier place, in this document or another. The run
+    may be of any length if it holds boilerplate: a line of several words that stands in more than one document.
+    One-word lines and a document's own lines also repeat by chance, so a run of only those needs ``min_lines`` lines
+    or ``min_chars`` characters. ``deleted_runs`` holds the maximal deleted runs as line numbers from 0, end exclusive;
+    ``longest_repeat`` is the most lines that the document shares in a row with any other place.
 
     Lines end at line feeds and are compared exactly. Lines without a word are skipped when runs are compared, and go
     only from inside a deleted run. A null text stays null, and a text that is a copy throughout becomes empty.
@@ -70,16 +74,18 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 
     def describe(line: Column, number: Column) -> Column:
         facts = F.struct(digest(line).alias("symbol"), number.alias("number"), F.length(line).alias("n_chars"))
-        return F.when(line.rlike(WORD), facts)
+        return F.when(line.rlike(WORD), facts.withField("several_words", line.rlike(_SEVERAL_WORDS)))
 
     worded = F.array_compact(F.transform(F.split("text", "\n"), describe))
     described = docs.select(*_sequence_key(), worded.alias("lines")).withColumn("n_lines", F.size("lines"))
     # The outer form keeps Catalyst from guarding the explode with a filter that hashes every line again.
     exploded = described.select(*SEQUENCE, "n_lines", F.posexplode_outer("lines").alias("position", "line"))
     lines = checkpoint(exploded.select(*PLACE, "n_lines", "line.*")).where(F.col("position").isNotNull())
-    repeated = lines.groupBy("symbol").agg(F.count("*").alias(N_ROWS)).where(F.col(N_ROWS) > 1)
+    shared = ((F.min("doc") < F.max("doc")) | (F.min("version") < F.max("version"))).alias("shared")
+    repeated = lines.groupBy("symbol").agg(F.count("*").alias(N_ROWS), shared).where(F.col(N_ROWS) > 1)
     found = shuffle_lookup(lines, repeated, "symbol", "inner")
-    return checkpoint(found.groupBy(*lines.columns).agg(F.count("*").alias(N_ROWS)))
+    boilerplate = F.bool_or(F.col("shared") & F.col("several_words")).alias("boilerplate")
+    return checkpoint(found.groupBy(*lines.columns).agg(F.count("*").alias(N_ROWS), boilerplate).drop("several_words"))
 
 
 def _original_depths(suffixes: DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ def _original_depths(suffixes: DataFrame) -> DataFrame:
 
 def _maximal_runs(lines: DataFrame, depths: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Per document with a repeat: the merged ``runs`` to delete, and whether they leave it ``emptied``."""
-    facts = ("number", "n_chars", "n_lines", "longest_repeat", N_ROWS)
+    facts = ("number", "n_chars", "boilerplate", "n_lines", "longest_repeat", N_ROWS)
     copies = (
         lines.drop("symbol")
         .unionByName(depths, allowMissingColumns=True)
@@ -107,9 +113,14 @@ def _maximal_runs(lines: DataFrame, depths: DataFrame, min_lines: int, min_chars
     )
     in_order = Window.partitionBy(*SEQUENCE).orderBy("position")
     position, copied, deleted = F.col("position"), F.col("copied"), F.col("deleted")
-    n_chars = sum(F.when(copied > n, F.lead("n_chars", n).over(in_order)).otherwise(0) for n in range(min_lines - 1))
+
+    def run_total(name: str) -> Column:
+        ahead = (F.when(copied > n, F.lead(name, n).over(in_order).cast("int")) for n in range(min_lines - 1))
+        return sum((amount.otherwise(0) for amount in ahead), F.lit(0))
+
+    beyond_chance = (copied >= min_lines) | (run_total("n_chars") >= min_chars) | (run_total("boilerplate") > 0)
     marked = (
-        copies.withColumn("end", F.when((copied >= min_lines) | (F.lit(n_chars) >= min_chars), position + copied))
+        copies.withColumn("end", F.when(beyond_chance, position + copied))
         .withColumn("deleted", F.when(F.max("end").over(in_order) > position, position))
         .withColumns(
             {

@@ -12,13 +12,15 @@ from tests.llm.support import DOCUMENTS, assert_own_columns_survive, by_id, pros
 
 def brute_force(texts, min_lines, min_chars):
     seen, results = set(), []
+    n_documents = Counter(line for text in texts for line in set(text.split("\n")))
+    boilerplate = {line for line, n in n_documents.items() if n > 1 and len(split_words(line)) > 1}
     for text in texts:
         lines = text.split("\n")
         numbers, deleted = [number for number, line in enumerate(lines) if split_words(line)], set()
         for start in range(len(numbers)):
             for end in range(start + 1, len(numbers) + 1):
                 run = tuple(lines[number] for number in numbers[start:end])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
+                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars or boilerplate & set(run)):
                     deleted.update(range(start, end))
                 seen.add(run)
         gone = {
@@ -53,6 +55,23 @@ def test_deleted_runs_equal_brute_force(table, monkeypatch, as_if_large, min_lin
     assert [found[doc].text for doc in range(80)] == brute_force(texts, min_lines, min_chars)
 
 
+def test_short_lines_that_documents_share_stay_only_in_the_first(table):
+    footer = "Share this page with a friend."
+    texts = [f"start {doc}\n{footer}\nmiddle {doc}\n版权所有\nend {doc}\nYes" for doc in range(40)]
+    texts += ["Read more\nfirst\nRead more", "second\nRead more", "my refrain\nverse\nmy refrain"]
+    left = [texts[0], *(f"start {doc}\nmiddle {doc}\nend {doc}\nYes" for doc in range(1, 40))]
+    left += ["Read more\nfirst", "second", texts[-1]]
+    kept = delete_repeated_runs(table(DOCUMENTS, *enumerate(texts), (42, texts[-1]), (43, footer)))
+    assert sorted(kept.collect()) == [*enumerate(left), (42, texts[-1])]
+
+
+def test_short_shared_runs_equal_brute_force(table, as_if_large):
+    draw, pool = random.Random(7), ["", *"abcdef", *(f"link {number}" for number in range(12))]
+    texts = ["\n".join(draw.choices(pool + [f"own {doc}"] * 8, k=draw.randint(1, 8))) for doc in range(80)]
+    found = by_id(line_dedup_report(table(DOCUMENTS, *enumerate(texts))))
+    assert [found[doc].text for doc in range(80)] == brute_force(texts, 3, 50)
+
+
 def test_odd_rows(table):
     passage, tail = prose(1, 60), "\n".join(f"line {number}" for number in range(20_000))
     rows = [(1, None), (2, ""), (3, f"own\n{passage}"), (3, f"own\n{passage}"), (4, f"\n{passage}\n")]
