@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from riskloom.llm.documents import text_or_empty
 from riskloom.llm.kernels import chunk_slices, distinct, offsets_of, per_chunk, run_starts
 from riskloom.llm.log_bloom import LogFrequencyFilter, Quantiser
-from riskloom.llm.ngram_counts import BLOCK_BYTES, filter_shards, longer_grams, spare_keys, tokens_of
+from riskloom.llm.ngram_counts import BLOCK_BYTES, filter_shards, longer_grams, spare_keys, spare_unit, tokens_of
 from riskloom.llm.sharded_probes import answer_blocks, as_probe, block_number
 from riskloom.workspace import checkpoint
 
@@ -33,12 +33,13 @@ MAX_BROADCAST_BYTES = 256 << 20
 class NgramSettings:
     """The shape of a model.
 
-    Every word is stored, and every longer n-gram up to ``order`` that occurs ``min_count`` times; the mass of rarer
-    ones goes to the shorter history. Each word, and the unknown word, counts ``pseudo_count`` more than it was seen.
+    Every n-gram up to ``order`` is stored. A ``min_count`` above 1 trades accuracy for a smaller filter: rarer n-grams
+    of several words are left out, and their mass goes to the shorter history. Each word, and the unknown word, counts
+    ``pseudo_count`` more than it was seen.
     """
 
     order: int = 2
-    min_count: int = 2
+    min_count: int = 1
     discount: float = 0.75
     pseudo_count: float = 0.1
     quantiser_base: float = 1.5
@@ -68,7 +69,7 @@ class Smoother:
             # An n-gram is no more frequent than its two parts, which spares probes and stops most false positives.
             total, spare = np.roll(counts, 1)[at], count(spare_keys(histories), 1)
             known = np.flatnonzero((total > 0) & (spare > 0))
-            at, total, spare = at[known], total[known], spare[known]
+            at, total, spare = at[known], total[known], spare[known] * spare_unit(settings.min_count, settings.discount)
             own = np.minimum(count(keys[known], length), np.minimum(total, counts[at]))
             claimed = np.maximum(own - settings.discount, 0)
             probability[at] = (claimed + np.minimum(spare, total) * probability[at]) / total
@@ -148,7 +149,10 @@ def fit_bloom_model(docs: DataFrame, settings: NgramSettings = NgramSettings())
     texts = docs.select(text_or_empty().alias("text"))
     n_shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     counting = (settings.order, settings.min_count, settings.discount, Quantiser(settings.quantiser_base))
-    shards = checkpoint(filter_shards(texts, n_shards, *counting))
+    counted = filter_shards(texts, n_shards, *counting)
+    shards = checkpoint(counted)
+    # The shuffled counts are many times the filter's size, and would stay on disk until the next garbage collection.
+    counted.rdd.cleanShuffleDependencies(blocking=True)
     totals = shards.agg(F.sum(F.length("words")), F.sum("n_tokens"), F.sum("n_types")).first()
     n_bytes, n_tokens, n_types = (total or 0 for total in totals)
     return BloomLanguageModel(shards.select("shard", "words"), n_shards, n_bytes, Smoother(settings, n_tokens, n_types))

@@ -45,10 +45,15 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return _scaled(keys, np.uint64(n_shards))
 
 
-def build_shard(keys: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The words of a shard that holds these keys, sized by their entries so that the error rate is always the same."""
+def build_shard(keys: np.ndarray, codes: np.ndarray, n_reserved: int = 0) -> np.ndarray:
+    """The words of a shard that holds these keys, sized to keep its error rate with ``n_reserved`` more entries."""
+    return with_keys(np.zeros((codes.sum() + n_reserved) * BITS_PER_ENTRY // 64 + 1, np.uint64), keys, codes)
+
+
+def with_keys(words: np.ndarray, keys: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """A copy of a shard's words that holds these keys as well."""
     key, level = members(codes)
-    words = np.zeros(len(key) * BITS_PER_ENTRY // 64 + 1, np.uint64)
+    words = words.copy()
     entries = mix(keys[key] + level.astype(np.uint64) * GOLDEN)
     np.bitwise_or.at(words, _scaled(entries, np.uint64(len(words))), _masks(entries))
     return words

@@ -2,7 +2,8 @@
 
 There are about as many distinct n-grams as words, so they do not travel as rows. Each task counts its own and sends
 them to their shard as packed arrays; a frequent n-gram is one entry per block of text, not one per occurrence. The
-number of shards grows with the corpus, which keeps each at about a million entries.
+number of shards grows with the corpus, which keeps each at about a million entries per length. N-grams go into the
+filter where they are summed; only its bits and the counts of histories travel on.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from riskloom.llm.kernels import (
     run_starts,
     unpacked,
 )
-from riskloom.llm.log_bloom import Quantiser, build_shard, shard_of
+from riskloom.llm.log_bloom import Quantiser, build_shard, shard_of, with_keys
 
 # The token that ends every text. It is also the history of a text's first word.
 END = GOLDEN
@@ -33,6 +34,8 @@ BLOCK_BYTES = 8 << 20
 
 _MAX_PENDING_ENTRIES = 1 << 21
 _NO_WORD = np.uint32(0)
+# Stands for a length in the row that carries a shard's filter.
+_FILTER = -1
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +63,11 @@ def spare_keys(histories: np.ndarray) -> np.ndarray:
     return histories ^ np.uint64(0xFFFFFFFF)
 
 
+def spare_unit(min_count: int, discount: float) -> float:
+    """The unit in which spare counts are stored. Without a cutoff they are whole discounts, and need no rounding."""
+    return discount if min_count == 1 and discount > 0 else 1.0
+
+
 def filter_shards(
     texts: DataFrame, n_shards: int, order: int, min_count: int, discount: float, quantiser: Quantiser
 ) -> DataFrame:
@@ -77,36 +85,50 @@ def filter_shards(
                     history, word = histories[first], _fingerprints(tokens[at[first]])
                     yield _by_shard(length, keys[first], n_shards, history=history, word=word, n=counts)
 
+    def spare_codes(spare: np.ndarray) -> np.ndarray:
+        return quantiser.encode(np.maximum(np.round(spare / spare_unit(min_count, discount)), 1))
+
     def total(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Emit a shard's counts. Entries of length 0 hold what kept n-grams claim of their history's count."""
-        length = group[1].as_py()
-        histories, words, counts = _merged(batches)
-        kept = np.flatnonzero(counts >= (min_count if length > 1 else 1))
-        histories, keys, counts = histories[kept], _gram_keys(histories[kept], words[kept]), counts[kept].astype(float)
-        yield _by_shard(length, keys, n_shards, key=keys, n=counts)
-        if length > 1:
-            first, claimed = _summed(histories, counts - discount)
-            yield _by_shard(0, histories[first], n_shards, key=histories[first], n=claimed)
-
-    def build(blocks):
-        lengths = np.repeat(blocks["length"].to_numpy(), [len(keys.as_buffer()) // 8 for keys in blocks["key"]])
-        keys, amounts = unpacked(blocks["key"], np.uint64), unpacked(blocks["n"], float)
-        first, spare = _summed(keys, np.where(lengths > 0, amounts, -amounts))
-        is_history = np.isin(keys[first], keys[lengths == 0])
-        counts = np.where(lengths > 1, amounts - (min_count - 1), amounts)[lengths > 0]
-        words = build_shard(
-            np.concatenate([keys[lengths > 0], spare_keys(keys[first][is_history])]),
-            quantiser.encode(np.concatenate([counts, np.maximum(np.round(spare[is_history]), 1)])),
-        )
-        totals = {"n_tokens": [int(amounts[lengths == 1].sum())], "n_types": [np.count_nonzero(lengths == 1)]}
-        return pa.table({"shard": blocks["shard"][:1], "words": [words.tobytes()], **totals})
+        """Emit a shard's filter and its histories' counts. Length 0 holds what kept n-grams claim of those counts."""
+        stored, codes, n_reserved = [], [], 0
+        for length, (histories, words, counts) in _merged(batches):
+            least = min_count if length > 1 else 1
+            kept = np.flatnonzero(counts >= least)
+            histories, counts = histories[kept], counts[kept].astype(float)
+            keys = _gram_keys(histories, words[kept])
+            stored.append(keys)
+            codes.append(quantiser.encode(counts - (least - 1)))
+            if length == 1 or length < order:
+                n_reserved += spare_codes(counts).sum()
+                yield _by_shard(length, keys, n_shards, key=keys, n=counts)
+            if length > 1:
+                first, claimed = _summed(histories, counts - discount)
+                yield _by_shard(0, histories[first], n_shards, key=histories[first], n=claimed)
+        bits = build_shard(np.concatenate(stored), np.concatenate(codes), n_reserved)
+        parts = {"key": packed(bits, offsets_of([len(bits)])), "n": packed(np.zeros(1), offsets_of([1]))}
+        yield pa.record_batch({"shard": [group[0].as_py()], "length": [_FILTER], **parts})
+
+    def add_spare_counts(rows):
+        is_filter = rows["length"].to_numpy() == _FILTER
+        blocks = rows.filter(~is_filter)
+        sizes = np.array([len(keys.as_buffer()) // 8 for keys in blocks["key"]], np.int64)
+        lengths = np.repeat(blocks["length"].to_numpy(), sizes)
+        words, n_tokens = unpacked(rows.filter(is_filter)["key"], np.uint64), 0
+        if len(lengths):
+            keys, amounts = unpacked(blocks["key"], np.uint64), unpacked(blocks["n"], float)
+            first, spare = _summed(keys, np.where(lengths > 0, amounts, -amounts))
+            is_history = np.isin(keys[first], keys[lengths == 0])
+            words = with_keys(words, spare_keys(keys[first][is_history]), spare_codes(spare[is_history]))
+            n_tokens = int(amounts[lengths == 1].sum())
+        totals = {"n_tokens": [n_tokens], "n_types": [np.count_nonzero(lengths == 1)]}
+        return pa.table({"shard": rows["shard"][:1], "words": [words.tobytes()], **totals})
 
     return (
         texts.mapInArrow(count_blocks, "shard long, length long, history binary, word binary, n binary")
-        .groupBy("shard", "length")
+        .groupBy("shard")
         .applyInArrow(total, "shard long, length long, key binary, n binary")
         .groupBy("shard")
-        .applyInArrow(build, "shard long, words binary, n_tokens long, n_types long")
+        .applyInArrow(add_spare_counts, "shard long, words binary, n_tokens long, n_types long")
     )
 
 
@@ -125,21 +147,24 @@ def _summed(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order[starts], np.add.reduceat(amounts[order], starts, dtype=amounts.dtype)
 
 
-def _merged(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
-    """Histories, words and total counts in key order. Entries are summed as they come, so repeats take no room."""
+def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """Per length: histories, words and total counts in key order, summed as they come so that repeats take no room."""
 
     def compacted(parts: list) -> tuple[np.ndarray, ...]:
         histories, words, counts = (np.concatenate(column) for column in zip(*parts, strict=True))
         first, totals = _summed(_gram_keys(histories, words), counts.astype(np.int64))
         return histories[first], words[first], totals
 
-    parts = []
+    types, by_length = {"history": np.uint64, "word": np.uint32, "n": np.uint32}, {}
     for batch in batches:
-        types = {"history": np.uint64, "word": np.uint32, "n": np.uint32}
-        parts.append([unpacked(batch[name], kind) for name, kind in types.items()])
-        if sum(len(part[0]) for part in parts[1:]) > _MAX_PENDING_ENTRIES:
-            parts = [compacted(parts)]
-    return compacted(parts)
+        lengths = batch["length"].to_numpy()
+        for length in np.unique(lengths).tolist():
+            own, parts = batch.filter(lengths == length), by_length.setdefault(length, [])
+            parts.append([unpacked(own[name], kind) for name, kind in types.items()])
+            if sum(len(part[0]) for part in parts[1:]) > _MAX_PENDING_ENTRIES:
+                parts[:] = [compacted(parts)]
+    for length in sorted(by_length):
+        yield length, compacted(by_length.pop(length))
 
 
 def _by_shard(length: int, sorted_keys: np.ndarray, n_shards: int, **columns: np.ndarray) -> pa.RecordBatch:

@@ -28,7 +28,7 @@ def tokens(text):
     return [*split_words(ascii_lower(text)), None]
 
 
-def exact_scorer(training, order):
+def exact_scorer(training, order, min_count):
     """The same smoothing on exact counts."""
     counts = Counter()
     for text in training:
@@ -39,13 +39,13 @@ def exact_scorer(training, order):
     unigrams = [n for gram, n in counts.items() if len(gram) == 1]
     claimed = Counter()
     for gram, n in counts.items():
-        claimed[gram[:-1]] += n - 0.75 if n > 1 else 0
+        claimed[gram[:-1]] += n - 0.75 if n >= min_count else 0
 
     def probability(gram):
         if len(gram) == 1:
             return (counts[gram] + 0.1) / (sum(unigrams) + 0.1 * (len(unigrams) + 1))
         lower, total = probability(gram[1:]), counts[gram[:-1]]
-        own = counts[gram] - 0.75 if counts[gram] > 1 else 0
+        own = counts[gram] - 0.75 if counts[gram] >= min_count else 0
         return (own + (total - claimed[gram[:-1]]) * lower) / total if claimed[gram[:-1]] else lower
 
     def score(text):
@@ -67,14 +67,22 @@ def test_the_filter_never_undercounts_and_rarely_overcounts():
     assert quantiser.decode(codes) == pytest.approx(counts, rel=0.25)
 
 
+def test_word_pairs_seen_once_count_by_default(table):
+    words = [f"w{number}" for number in range(200)]
+    texts = [" ".join(words), " ".join(reversed(words))]
+    found = by_id(fit_bloom_model(table(DOCUMENTS, (0, texts[0]))).score(table(DOCUMENTS, *enumerate(texts))))
+    assert [found[0].score, found[1].score] == pytest.approx(list(map(exact_scorer(texts[:1], 2, 1), texts)), rel=0.08)
+
+
+@pytest.mark.parametrize("min_count", [1, 2])
 @pytest.mark.parametrize("order", [2, 3])
-def test_scores_are_close_to_those_of_exact_counts(table, order):
+def test_scores_are_close_to_those_of_exact_counts(table, order, min_count):
     training = [walk(seed) for seed in range(150)]
     shuffled = " ".join(random.Random(1).sample(walk(500).split(), 60))
     texts = [walk(500), shuffled, "never seen words w1 w9"]
-    model = fit_bloom_model(table(DOCUMENTS, *enumerate(training)), NgramSettings(order=order))
+    model = fit_bloom_model(table(DOCUMENTS, *enumerate(training)), NgramSettings(order=order, min_count=min_count))
     scores = [row.score for row in sorted(model.score(table(DOCUMENTS, *enumerate(texts))).collect())]
-    assert scores == pytest.approx(list(map(exact_scorer(training, order), texts)), rel=0.08)
+    assert scores == pytest.approx(list(map(exact_scorer(training, order, min_count), texts)), rel=0.08)
     assert scores[0] > scores[1] + 30
 
 
