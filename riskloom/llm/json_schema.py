@@ -1,8 +1,8 @@
 """Checking JSON values against JSON Schemas with built-in Spark expressions.
 
-Both are data: each row may bring its own schema. The keywords are those that tool definitions use: ``type``,
-``enum``, ``minimum``, ``maximum``, ``minLength``, ``maxLength``, ``minItems``, ``maxItems``, ``required``,
-``properties``, ``additionalProperties`` and ``items``, at any depth. Others are ignored.
+Both are data: each row may bring its own schema. The ``KEYWORDS`` are evaluated at any depth, and the ``ANNOTATIONS``
+and names that begin with ``x-`` constrain nothing. Any other keyword is reported as unchecked, and so are a ``$ref``
+that is no pointer into the same schema or goes in a circle, and a ``pattern`` that is no Java regular expression.
 """
 
 from __future__ import annotations
@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.documents import let
 
+KEYWORDS = (
+    *("type", "enum", "const", "$ref", "allOf", "anyOf", "oneOf", "not"),
+    *("minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "minLength", "maxLength", "pattern"),
+    *("items", "prefixItems", "minItems", "maxItems", "uniqueItems"),
+    *("properties", "additionalProperties", "required", "minProperties", "maxProperties"),
+)
+ANNOTATIONS = (
+    *("$schema", "$comment", "$defs", "definitions", "title", "description", "default", "examples"),
+    *("format", "deprecated", "readOnly", "writeOnly", "contentEncoding", "contentMediaType"),
+)
+
 # JSON's name for each kind of variant; the remaining kinds are numbers with a fraction or beyond 64 bits.
 _JSON_TYPES = {
     "OBJECT": "object",
@@ -22,51 +33,175 @@ _JSON_TYPES = {
     "BIGINT": "integer",
 }
 _FIELDS, _ELEMENTS = "map<string, variant>", "array<variant>"
-_STATE = "struct<pending: array<struct<path: string, schema: variant, value: variant>>, found: array<string>>"
+_CHOICES = ("anyOf", "oneOf", "not")
+# What is found in a branch of a choice only counts against that branch. The outermost scope has no choice.
+_SCOPE = "scope: struct<choice: string, branch: int>"
+_STATE = (
+    f"struct<pending: array<struct<{_SCOPE}, path: string, schema: variant, value: variant, refs: array<string>>>,"
+    f" found: array<struct<{_SCOPE}, problem: string>>,"
+    f" choices: array<struct<{_SCOPE}, id: string, keyword: string, path: string, n_branches: int>>>"
+)
 
 
 def violations(value: Column, schema: Column) -> Column:
     """What the variant ``value`` breaks of the JSON text ``schema``, as an array of ``<keyword> <path>``.
 
-    Values are visited level by level. A schema is no deeper than it has opening braces, which bounds the walk.
+    A constraint that meets a value and cannot be evaluated is listed as ``unchecked_keyword <keyword> <path>``.
+
+    Subschemas are visited level by level, and choices are then decided from the innermost out. A schema is no deeper
+    than it has opening braces, and references can go through it once for each level of the value: that bounds the walk.
     """
 
-    def visit_level(state: Column, _: Column) -> Column:
-        nodes = state["pending"]
-        found = F.concat(state["found"], F.flatten(F.transform(nodes, _own_violations)))
-        return F.struct(F.flatten(F.transform(nodes, _children)), found).cast(_STATE)
+    def walk(root: Column) -> Column:
+        def visit_level(state: Column, level: Column) -> Column:
+            def gather(visits: Column) -> Column:
+                kept = (F.concat(state[name], F.flatten(visits[name])) for name in ("found", "choices"))
+                return F.struct(F.flatten(visits["pending"]), *kept).cast(_STATE)
+
+            visits = F.transform(state["pending"], lambda node, at: _visit(node, root, F.concat_ws(".", level, at)))
+            return F.when(F.size(state["pending"]) > 0, let(visits, gather)).otherwise(state)
+
+        n_passes = F.when(schema.contains("$ref"), F.regexp_count(F.to_json(value), F.lit(r"[\[{]")) + 1).otherwise(1)
+        levels = F.sequence(F.lit(0), F.regexp_count(schema, F.lit(r"\{")) * n_passes)
+        start = F.struct(F.array(_node(_scope(), F.lit("$"), root, value)), F.array(), F.array()).cast(_STATE)
+        return F.aggregate(levels, start, visit_level, _verdict)
+
+    return let(F.try_parse_json(schema), walk)
+
+
+def _scope(choice: Column | str = "", branch: Column | int = 0) -> Column:
+    return F.struct(F.lit(choice).alias("choice"), F.lit(branch).alias("branch"))
+
 
-    start = F.struct(F.array(_node(F.lit("$"), F.try_parse_json(schema), value)), F.array()).cast(_STATE)
-    return F.aggregate(F.sequence(F.lit(0), F.regexp_count(schema, F.lit(r"\{"))), start, visit_level)["found"]
+def _node(scope: Column, path: Column, schema: Column, value: Column, refs: Column | None = None) -> Column:
+    """A value to be checked against a subschema, with the ``refs`` that were followed since the value was reached."""
+    refs = F.array().cast("array<string>") if refs is None else refs
+    fields = {"scope": scope, "path": path, "schema": schema, "value": value, "refs": refs}
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
-def _node(path: Column, schema: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), schema.alias("schema"), value.alias("value"))
+def _finding(scope: Column, *words: Column) -> Column:
+    return F.struct(scope.alias("scope"), F.concat_ws(" ", *words).alias("problem"))
+
+
+def _unchecked(node: Column, keyword: Column) -> Column:
+    return _finding(_scope(), F.lit("unchecked_keyword"), keyword, node["path"])
 
 
 def _keyword(node: Column, name: str, kind: str) -> Column:
     return F.try_variant_get(node["schema"], f"$.{name}", kind)
 
 
+def _joined(*arrays: Column) -> Column:
+    return F.concat(*(F.coalesce(array, F.array()) for array in arrays))
+
+
+def _visit(node: Column, root: Column, node_id: Column) -> Column:
+    """What one node adds to the state."""
+    scope, path, ref = node["scope"], node["path"], _keyword(node, "$ref", "string")
+    target = F.when(~F.array_contains(node["refs"], ref) & ref.rlike("^#(/|$)"), _pointed_at(root, ref))
+
+    def branches(name: str) -> Column:
+        def branch(schema: Column, place: Column) -> Column:
+            own = _scope(F.concat(node_id, F.lit(name)), place) if name in _CHOICES else scope
+            return _node(own, path, schema, node["value"], node["refs"])
+
+        single = _keyword(node, name, "variant")
+        schemas = F.when(single.isNotNull(), F.array(single)) if name == "not" else _keyword(node, name, _ELEMENTS)
+        return F.transform(schemas, branch)
+
+    def choice(name: str) -> Column:
+        n_branches = F.lit(1) if name == "not" else F.array_size(_keyword(node, name, _ELEMENTS))
+        facts = F.struct(scope, F.concat(node_id, F.lit(name)), F.lit(name), path, n_branches)
+        return F.when(_keyword(node, name, "variant").isNotNull(), F.array(facts))
+
+    referred = F.array(_node(scope, path, target, node["value"], F.array_append(node["refs"], ref)))
+    pending = _joined(_children(node), F.when(ref.isNotNull(), referred), *map(branches, ("allOf", *_CHOICES)))
+    found = F.concat(
+        F.transform(_own_violations(node), lambda problem: _finding(scope, problem)),
+        F.transform(_unchecked_keywords(node, root, target), lambda name: _unchecked(node, name)),
+    )
+    constrained = F.filter(pending, lambda child: child["schema"].isNotNull())
+    return F.struct(constrained, found, _joined(*map(choice, _CHOICES))).cast(_STATE)
+
+
+def _verdict(state: Column) -> Column:
+    def decide(found: Column, choice: Column) -> Column:
+        failed = F.array_distinct(F.filter(found["scope"], lambda scope: scope["choice"] == choice["id"]))
+        n_passed, keyword = choice["n_branches"] - F.size(failed), choice["keyword"]
+        holds = F.when(keyword == "anyOf", n_passed > 0).when(keyword == "not", n_passed == 0).otherwise(n_passed == 1)
+        broken = F.array(_finding(choice["scope"], keyword, choice["path"]))
+        return F.when(holds, found).otherwise(F.concat(found, broken))
+
+    circling = F.transform(state["pending"], lambda node: _unchecked(node, F.lit("$ref")))
+    found = F.aggregate(F.reverse(state["choices"]), F.concat(state["found"], circling), decide)
+    return F.array_distinct(F.filter(found, lambda finding: finding["scope"]["choice"] == "")["problem"])
+
+
+def _pointed_at(root: Column, ref: Column) -> Column:
+    def descend(schema: Column, token: Column) -> Column:
+        name = F.regexp_replace(F.regexp_replace(token, "~1", "/"), "~0", "~")
+        element = F.get(schema.try_cast(_ELEMENTS), token.try_cast("int"))
+        return F.coalesce(F.try_element_at(schema.try_cast(_FIELDS), name), element)
+
+    pointer = F.try_url_decode(F.regexp_replace(ref, r"\+", "%2B"))
+    return F.aggregate(F.regexp_extract_all(pointer, F.lit("/([^/]*)")), root, descend)
+
+
+def _compiles(pattern: Column) -> Column:
+    """Whether Java accepts the regular expression. Matching against one that it rejects would end the job."""
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
+
+
+def _unchecked_keywords(node: Column, root: Column, target: Column) -> Column:
+    def is_unchecked(name: Column) -> Column:
+        root_id = F.try_variant_get(root, "$.$id", "string")
+        return (
+            F.when(name == "$ref", target.isNull())
+            .when(name == "$id", ~_keyword(node, "$id", "string").eqNullSafe(root_id))
+            .when(name == "pattern", ~_compiles(_keyword(node, "pattern", "string")))
+            .when(name == "items", _keyword(node, "items", _ELEMENTS).isNotNull())
+            .otherwise(~name.isin(*KEYWORDS, *ANNOTATIONS) & ~name.startswith("x-"))
+        )
+
+    return _joined(F.filter(F.map_keys(node["schema"].try_cast(_FIELDS)), is_unchecked))
+
+
 def _own_violations(node: Column) -> Column:
     value = node["value"]
 
+    def exclusive(name: str, inclusive: str) -> Column:
+        """Older drafts and OpenAPI 3.0 have a flag here, which makes the inclusive bound exclusive."""
+        text = _keyword(node, name, "string")
+        return F.when(text == "true", _keyword(node, inclusive, "double")).otherwise(text.try_cast("double"))
+
     def check(kind: Column) -> Column:
         types = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
         options = F.transform(_keyword(node, "enum", _ELEMENTS), lambda option: F.to_json(option))
         number = F.when(kind.isin("integer", "number"), value.try_cast("double"))
         n_chars = F.when(kind == "string", F.length(value.try_cast("string")))
         n_items = F.array_size(value.try_cast(_ELEMENTS))
+        n_fields = F.array_size(F.map_keys(value.try_cast(_FIELDS)))
+        items = F.transform(value.try_cast(_ELEMENTS), lambda item: F.to_json(item))
+        pattern = _keyword(node, "pattern", "string")
+        can_match = pattern.isNotNull() & (kind == "string") & _compiles(pattern)
         broken = {
             "unexpected": ~node["schema"].try_cast("boolean"),
             "type": ~(F.array_contains(types, kind) | (kind == "integer") & F.array_contains(types, "number")),
             "enum": ~F.array_contains(options, F.to_json(value)),
+            "const": F.to_json(_keyword(node, "const", "variant")) != F.to_json(value),
             "minimum": number < _keyword(node, "minimum", "double"),
             "maximum": number > _keyword(node, "maximum", "double"),
+            "exclusiveMinimum": number <= exclusive("exclusiveMinimum", "minimum"),
+            "exclusiveMaximum": number >= exclusive("exclusiveMaximum", "maximum"),
+            "pattern": F.when(can_match, ~F.regexp_like(value.try_cast("string"), pattern)),
             "minLength": n_chars < _keyword(node, "minLength", "long"),
             "maxLength": n_chars > _keyword(node, "maxLength", "long"),
             "minItems": n_items < _keyword(node, "minItems", "long"),
             "maxItems": n_items > _keyword(node, "maxItems", "long"),
+            "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), n_items > F.size(F.array_distinct(items))),
+            "minProperties": _keyword(node, "minProperties", "long") > n_fields,
+            "maxProperties": _keyword(node, "maxProperties", "long") < n_fields,
         }
         own = F.array(*(F.when(fails, F.concat(F.lit(f"{name} "), node["path"])) for name, fails in broken.items()))
         absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(value.try_cast(_FIELDS)))
@@ -82,11 +217,12 @@ def _children(node: Column) -> Column:
     def field(entry: Column) -> Column:
         declared = F.try_element_at(_keyword(node, "properties", _FIELDS), entry["key"])
         schema = F.coalesce(declared, _keyword(node, "additionalProperties", "variant"))
-        return _node(F.concat_ws(".", node["path"], entry["key"]), schema, entry["value"])
+        return _node(node["scope"], F.concat_ws(".", node["path"], entry["key"]), schema, entry["value"])
 
     def element(value: Column, place: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], place), _keyword(node, "items", "variant"), value)
+        schema = F.coalesce(F.get(_keyword(node, "prefixItems", _ELEMENTS), place), _keyword(node, "items", "variant"))
+        return _node(node["scope"], F.format_string("%s[%d]", node["path"], place), schema, value)
 
     fields = F.transform(F.map_entries(node["value"].try_cast(_FIELDS)), field)
     elements = F.transform(node["value"].try_cast(_ELEMENTS), element)
-    return F.filter(F.coalesce(fields, elements, F.array()), lambda child: child["schema"].isNotNull())
+    return F.coalesce(fields, elements)

@@ -64,6 +64,42 @@ def test_schema_violations(table):
     assert dict(values.select("value", violations(F.parse_json("value"), F.lit(json.dumps(SCHEMA)))).collect()) == cases
 
 
+def test_references_choices_and_narrower_constraints(table):
+    either = [{"type": "integer"}, {"minimum": 2}]
+    chain = {"properties": {"next": {"anyOf": [{"type": "null"}, {"$ref": "#"}]}}, "required": ["next"]}
+    referring = {"$defs": {"a/b": {"allOf": either}}, "items": {"$ref": "#/$defs/a~1b/allOf/0"}}
+    cases = [
+        (referring, [1, "x"], ["type $[1]"]),
+        (chain, {"next": {"next": {"next": None}}}, []),
+        (chain, {"next": {"next": {"next": {}}}}, ["anyOf $.next"]),
+        ({"items": {"anyOf": either}}, [1, 1.5, 3], ["anyOf $[1]"]),
+        ({"items": {"oneOf": either}}, [1, 1.5, 3], ["oneOf $[1]", "oneOf $[2]"]),
+        ({"items": {"allOf": either}}, [1, 2.5, 3], ["minimum $[0]", "type $[1]"]),
+        ({"items": {"not": {"oneOf": either}}}, [1, 3], ["not $[0]"]),
+        ({"items": {"const": None}}, [None, "null"], ["const $[1]"]),
+        ({"items": {"pattern": "^a+"}}, ["ab", "ba", 1], ["pattern $[1]"]),
+        ({"items": {"exclusiveMinimum": 0}}, [0, 0.5], ["exclusiveMinimum $[0]"]),
+        ({"items": {"maximum": 5, "exclusiveMaximum": True}}, [4, 5], ["exclusiveMaximum $[1]"]),
+        ({"prefixItems": [{}], "items": False, "uniqueItems": True}, [1, 1], ["unexpected $[1]", "uniqueItems $"]),
+        ({"minProperties": 2, "maxProperties": 0}, {"a": 1}, ["maxProperties $", "minProperties $"]),
+        ({"$id": "tool", "title": "t", "x-own": 1, "properties": {"if": {}}}, {"if": 1}, []),
+        ({"anyOf": [{"multipleOf": 2}]}, 3, ["unchecked_keyword multipleOf $"]),
+        ({"pattern": "("}, "a", ["unchecked_keyword pattern $"]),
+        *(({"$ref": ref}, 1, ["unchecked_keyword $ref $"]) for ref in ("#", "#/none", "other.json")),
+    ]
+    rows = [(at, json.dumps(schema), json.dumps(value)) for at, (schema, value, _) in enumerate(cases)]
+    checked = F.sort_array(violations(F.parse_json("value"), F.col("schema")))
+    found = table("at int, schema string, value string", *rows).select("at", checked).collect()
+    assert dict(found) == {at: case[-1] for at, case in enumerate(cases)}
+
+
+def test_a_call_with_a_broken_or_unchecked_constraint_is_not_valid(table):
+    schema = {"properties": {"n": {"multipleOf": 2}, "code": {"pattern": "^[A-Z]+$"}}}
+    messages = table(MESSAGES, asks(1, 0, call("a", arguments='{"n": 1, "code": "x"}')), answers(1, 1, "a"))
+    (row,) = link_tool_calls(messages, table("name string, parameters string", ("tool", json.dumps(schema)))).collect()
+    assert (row.valid, row.problems) == (False, ["a: pattern $.code", "a: unchecked_keyword multipleOf $.n"])
+
+
 def test_a_transcript_is_canonical_json(link):
     arguments = '{ "rows": [ {"x.y": 1.50, "a": "\\u00e9"} ],\n "n": 3 }'
     question = (1, 0, "user", 'say "é"\n', None, None)
