@@ -114,13 +114,17 @@ def window_entropies(candidate: str, window: int) -> np.ndarray:
 
 
 def find_secrets(
-    docs: DataFrame, allow: AllowList = AllowList(), classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
+    docs: DataFrame,
+    allow: AllowList = AllowList(),
+    classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """The documents with the column ``secrets``, which replaces one of that name: an array of kind, start and end.
 
-    Positions are code points from 0, end exclusive, and an assignment's span is its value. Spans are ordered by start,
-    then by kind as listed in ``PATTERNS`` and ``classes``. Pattern spans are never suppressed. An entropy span is a
-    whole candidate, and is left out where it lies inside what was found or allowed already.
+    Positions are code points from 0, end exclusive. An assignment's span is its value, or with ``whole_matches`` runs
+    from its keyword to the end of its value. Spans are ordered by start, then by kind as listed in ``PATTERNS`` and
+    ``classes``. Pattern spans are never suppressed. An entropy span is a whole candidate, and is left out where it lies
+    inside what was found or allowed already.
 
     Every row is scanned by itself and in full. Null and empty texts have no spans, and an empty table gives no rows.
     """
@@ -141,8 +145,9 @@ def find_secrets(
         for pattern in PATTERNS:
             for row, text, match in _matches(texts, pattern.hint, pattern.expression):
                 if len(match[pattern.group]) >= pattern.min_length:
-                    explain(row, text, *match.span(pattern.group))
-                    spans[row].append((pattern.kind, *match.span(pattern.group)))
+                    span = match.span(0 if whole_matches else pattern.group)
+                    explain(row, text, *span)
+                    spans[row].append((pattern.kind, *span))
         for characters in classes:
             run = f"{characters.alphabet}{{{characters.window},}}"
             for row, text, match in _matches(texts, run, run):

@@ -49,5 +49,5 @@ def test_query_matches_its_sql(spark, corpus_dir, query, sql):
 
 def test_secret_spans_are_listed_and_digested(spark, corpus_dir):
     found = by_id(queries.secret_findings(spark, corpus_dir))
-    for doc_id, spans in ((-1, "assign:11:43,hex:11:43"), (-5, "")):
+    for doc_id, spans in ((-1, "assign:2:43,hex:11:43"), (-5, "")):
         assert (found[doc_id].spans, found[doc_id].base_sha256) == (spans, hashlib.sha256(spans.encode()).hexdigest())

@@ -42,6 +42,11 @@ def test_patterns(table):
     assert scan(table, list(cases)) == list(cases.values())
 
 
+def test_a_whole_match_starts_at_its_keyword_and_still_needs_a_long_value(table):
+    texts = ["😀 my_API_KEY' : 'not.a.real-one' ok", "password = short"]
+    assert scan(table, texts, whole_matches=True) == [[("assign", "API_KEY' : 'not.a.real-one")], []]
+
+
 @pytest.mark.parametrize(
     "alphabet",
     [
