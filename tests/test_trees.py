@@ -8,12 +8,14 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from riskloom.functions.randomness import SEED, random_draw
 from riskloom.models.attribution import explain, rank_contributions
 from riskloom.models.classifiers import MISSING, BoostedTrees, Logistic, RandomForest, boosted_stages
 from riskloom.models.learner import MAX_PARTITION_CELLS, model_auc, partition_count
 from riskloom.models.selection import importance_cutoff, reduce_features, shuffled_aucs, split_counts, total_splits
 from riskloom.models.validation import cross_validate, quality_by_size
-from riskloom.operators.feature_tables import pack, select_features
+from riskloom.operators.feature_tables import feature_names, pack, select_features
+from riskloom.operators.metrics import exact_auc_by_variant
 from riskloom.operators.sampling import stratified_fold
 from riskloom.operators.small_tables import small_table
 from tests.support import NAN, pair_auc, rows
@@ -201,3 +203,27 @@ def test_shuffling_hurts_only_features_that_matter_whatever_the_layout(packed, m
     base, shuffled = model_auc(model, held_out, "y"), shuffled_aucs(model, held_out, "y", "id", features)
     assert shuffled["constant"] == base and shuffled["a"] < base - 0.1 < shuffled["noise"]
     assert shuffled == shuffled_aucs(model, held_out.orderBy(F.rand(1)).repartition(3), "y", "id", features)
+
+
+@pytest.mark.parametrize("gap_share", [0.3, 0.05], scope="module")
+def test_shuffling_rescores_few_rows_yet_equals_scoring_them_all(spark, packed, model, monkeypatch):
+    held_out, names, rescored = packed.where("id >= 800"), feature_names(packed), []
+
+    def record(frame, changes, *arguments):
+        rescored.append(changes.count())
+        return exact_auc_by_variant(frame, changes, *arguments)
+
+    monkeypatch.setattr("riskloom.models.selection.exact_auc_by_variant", record)
+    found = shuffled_aucs(model, select_features(held_out, names[::-1]), "y", "id", names)
+    assert 0 < rescored[0] < 400 * len(names) / 2
+
+    receivers, donors = (held_out.orderBy(random_draw(F.col("id"), SEED, p)).collect() for p in ("receiver", "donor"))
+    swapped = [
+        (at, own.y, *own.features[:at], donor.features[at], *own.features[at + 1 :])
+        for at in range(len(names))
+        for own, donor in zip(receivers, donors)
+    ]
+    schema = ", ".join(["place int, y int", *(f"{name} double" for name in names)])
+    scored = model.transform(pack(small_table(spark, swapped, schema), ["place", "y"])).toPandas()
+    expected = {names[at]: pair_auc(own.y, own.probability) for at, own in scored.groupby("place")}
+    assert found == pytest.approx(expected, abs=1e-12)
