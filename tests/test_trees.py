@@ -227,3 +227,10 @@ def test_shuffling_rescores_few_rows_yet_equals_scoring_them_all(spark, packed,
     scored = model.transform(pack(small_table(spark, swapped, schema), ["place", "y"])).toPandas()
     expected = {names[at]: pair_auc(own.y, own.probability) for at, own in scored.groupby("place")}
     assert found == pytest.approx(expected, abs=1e-12)
+
+
+@pytest.mark.parametrize(("n_rows", "n_partitions"), [(1000, 2), (240_000, 6)])
+def test_a_long_narrow_table_is_fitted_by_many_tasks(spark, n_rows, n_partitions):
+    narrow = pack(spark.range(n_rows).selectExpr("id", "int(id % 2) AS y", "id % 7 AS x"), ["id", "y"])
+    with SMALL_TREES.training_set(narrow, "y", ["id"]) as data:
+        assert data.rows.select(F.spark_partition_id()).distinct().count() == data.n_partitions == n_partitions
