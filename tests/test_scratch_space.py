@@ -1,5 +1,7 @@
 """Fits give back the disk that they used, and large ones do not run side by side."""
 
+import itertools
+import time
 from pathlib import Path
 
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from riskloom.concurrency import room_for
 from riskloom.models.classifiers import BoostedTrees
 from riskloom.models.network import Network
+from riskloom.models.search import AdaptiveSearch, Range
 from riskloom.operators.feature_tables import pack
 from riskloom.workspace import checkpoint, lean_checkpoint, shared_folder
 
@@ -40,3 +43,24 @@ def test_a_lean_checkpoint_leaves_no_shuffle_behind(spark, packed):
 def test_jobs_that_fill_the_cluster_take_turns(spark):
     cores = spark.sparkContext.defaultParallelism
     assert [room_for(spark, n_partitions, 2) for n_partitions in (1, cores, 2 * cores, 100 * cores)] == [2, 2, 1, 1]
+
+
+def timed(work, spans):
+    def run(*arguments):
+        started = time.perf_counter()
+        time.sleep(0.2)
+        result = work(*arguments)
+        spans.append((started, time.perf_counter()))
+        return result
+
+    return run
+
+
+def take_turns(spans):
+    return all(end <= start for (_, end), (start, _) in itertools.pairwise(sorted(spans)))
+
+
+def test_the_trials_of_a_wave_can_take_turns(spark, tmp_path):
+    search, spans = AdaptiveSearch(spark, str(tmp_path), {"x": Range(0.0, 1.0)}), []
+    search.run(timed(lambda settings: settings["x"], spans), 3, at_once=1)
+    assert search.trials().count() == len(spans) == 3 and take_turns(spans)
