@@ -15,7 +15,7 @@ from riskloom.models.learner import MAX_PARTITION_CELLS, model_auc, partition_co
 from riskloom.models.selection import importance_cutoff, reduce_features, shuffled_aucs, split_counts, total_splits
 from riskloom.models.validation import cross_validate, quality_by_size
 from riskloom.operators.feature_tables import feature_names, pack, select_features
-from riskloom.operators.metrics import exact_auc_by_variant
+from riskloom.operators.metrics import exact_auc, exact_auc_by_variant
 from riskloom.operators.sampling import stratified_fold
 from riskloom.operators.small_tables import small_table
 from tests.support import NAN, pair_auc, rows
@@ -234,3 +234,18 @@ def test_a_long_narrow_table_is_fitted_by_many_tasks(spark, n_rows, n_partitions
     narrow = pack(spark.range(n_rows).selectExpr("id", "int(id % 2) AS y", "id % 7 AS x"), ["id", "y"])
     with SMALL_TREES.training_set(narrow, "y", ["id"]) as data:
         assert data.rows.select(F.spark_partition_id()).distinct().count() == data.n_partitions == n_partitions
+
+
+def test_measuring_a_model_scores_each_row_once(packed, model, monkeypatch):
+    def n_model_calls(frame):
+        return frame._jdf.queryExecution().optimizedPlan().toString().count("UDF(")
+
+    def record(*arguments):
+        measured.append(exact_auc(*arguments))
+        return measured[-1]
+
+    stored, measured = packed.localCheckpoint(), []
+    monkeypatch.setattr("riskloom.models.learner.exact_auc", record)
+    model_auc(model, stored, "y")
+    assert n_model_calls(measured[0]) == n_model_calls(model.transform(stored).select("probability")) > 0
+    assert n_model_calls(measured[0]) < n_model_calls(exact_auc(model.transform(stored), "probability", "y"))
