@@ -10,6 +10,7 @@ from riskloom.concurrency import room_for
 from riskloom.models.classifiers import BoostedTrees
 from riskloom.models.network import Network
 from riskloom.models.search import AdaptiveSearch, Range
+from riskloom.models.validation import cross_validate
 from riskloom.operators.feature_tables import pack
 from riskloom.workspace import checkpoint, lean_checkpoint, shared_folder
 
@@ -64,3 +65,11 @@ def test_the_trials_of_a_wave_can_take_turns(spark, tmp_path):
     search, spans = AdaptiveSearch(spark, str(tmp_path), {"x": Range(0.0, 1.0)}), []
     search.run(timed(lambda settings: settings["x"], spans), 3, at_once=1)
     assert search.trials().count() == len(spans) == 3 and take_turns(spans)
+
+
+def test_cross_validation_runs_large_fits_in_turn(spark, packed, monkeypatch):
+    learner, spans = BoostedTrees(trees=1, max_leaves=2), []
+    monkeypatch.setattr("riskloom.models.learner.MIN_PARTITIONS", 2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(BoostedTrees, "train", timed(BoostedTrees.train, spans))
+    cross_validate([learner, learner], packed, "y", "id", folds=2)
+    assert len(spans) == 4 and take_turns(spans)
