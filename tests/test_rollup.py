@@ -92,12 +92,13 @@ def test_sums_and_means_are_the_same_to_the_last_digit_in_any_row_order(spark):
     payments = spark.range(4000).selectExpr("id % 20 AS owner", "id % 140 AS loan", "hash(id) % 10000000 / 100 AS paid")
     layouts = [payments, payments.orderBy(F.rand(1)).repartition(3), payments.orderBy("paid").coalesce(1)]
     first, *others = [
-        (rows(rollup(frame, "owner")), rows(two_level_rollup(frame, "owner", "loan"))) for frame in layouts
+        (rows(rollup(frame, "owner", steady=True)), rows(two_level_rollup(frame, "owner", "loan", steady=True)))
+        for frame in layouts
     ]
     assert others == [first, first]
 
 
 def test_sums_keep_tiny_huge_and_infinite_values(table):
     values = [1e-300, -0.1, 1e308, float("inf"), float("-inf")]
-    result = rollup(table("id int, x double", *enumerate(values), (3, 1.5)), "id")
+    result = rollup(table("id int, x double", *enumerate(values), (3, 1.5)), "id", steady=True)
     assert rows(result.select("id", "x_sum")) == list(enumerate(values))
