@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.randomness import SEED, random_draw
 from riskloom.models.attribution import explain, rank_contributions
-from riskloom.models.classifiers import MISSING, BoostedTrees, Logistic, RandomForest, boosted_stages
+from riskloom.models.classifiers import MISSING, BoostedTrees, Logistic, RandomForest, Vectorizer, boosted_stages
 from riskloom.models.learner import MAX_PARTITION_CELLS, model_auc, partition_count
 from riskloom.models.selection import importance_cutoff, reduce_features, shuffled_aucs, split_counts, total_splits
 from riskloom.models.validation import cross_validate, quality_by_size
@@ -249,3 +249,23 @@ def test_measuring_a_model_scores_each_row_once(packed, model, monkeypatch):
     model_auc(model, stored, "y")
     assert n_model_calls(measured[0]) == n_model_calls(model.transform(stored).select("probability")) > 0
     assert n_model_calls(measured[0]) < n_model_calls(exact_auc(model.transform(stored), "probability", "y"))
+
+
+@pytest.fixture
+def vectorized(monkeypatch):
+    """The columns of every table that is turned into vectors."""
+    tables, transform = [], Vectorizer._transform
+
+    def record(self, dataset):
+        tables.append(dataset.columns)
+        return transform(self, dataset)
+
+    monkeypatch.setattr(Vectorizer, "_transform", record)
+    return tables
+
+
+def test_shuffling_swaps_in_finished_vectors_and_equals_swapping_in_the_rows(packed, model, vectorized):
+    held_out, names = packed.where("id >= 800"), feature_names(packed)
+    found = shuffled_aucs(model, held_out, "y", "id", names)
+    assert vectorized and not any("variant" in columns for columns in vectorized)
+    assert found == shuffled_aucs(PipelineModel([model]), held_out, "y", "id", names)
