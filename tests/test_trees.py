@@ -13,7 +13,7 @@ from riskloom.models.attribution import explain, rank_contributions
 from riskloom.models.classifiers import MISSING, BoostedTrees, Logistic, RandomForest, Vectorizer, boosted_stages
 from riskloom.models.learner import MAX_PARTITION_CELLS, model_auc, partition_count
 from riskloom.models.selection import importance_cutoff, reduce_features, shuffled_aucs, split_counts, total_splits
-from riskloom.models.validation import cross_validate, quality_by_size
+from riskloom.models.validation import cross_validate, fold_results, quality_by_size
 from riskloom.operators.feature_tables import feature_names, pack, select_features
 from riskloom.operators.metrics import exact_auc, exact_auc_by_variant
 from riskloom.operators.sampling import stratified_fold
@@ -269,3 +269,12 @@ def test_shuffling_swaps_in_finished_vectors_and_equals_swapping_in_the_rows(pac
     found = shuffled_aucs(model, held_out, "y", "id", names)
     assert vectorized and not any("variant" in columns for columns in vectorized)
     assert found == shuffled_aucs(PipelineModel([model]), held_out, "y", "id", names)
+
+
+def test_cross_validation_makes_its_vectors_once_for_all_fits_and_scores(packed, vectorized):
+    ((_, second),) = fold_results([SMALL_TREES], packed, "y", "id", folds=2, measure_fitted=True)
+    assert len(vectorized) == 1
+    fold = stratified_fold(packed, "id", "y", 2)
+    alone = SMALL_TREES.fit(packed.where(fold == 1), "y", ["id"])
+    expected = [model_auc(alone, packed.where(fold == number), "y") for number in (1, 2)]
+    assert [second.fitted_auc, second.held_out_auc] == expected
