@@ -2,6 +2,7 @@ import itertools
 import math
 import time
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -12,12 +13,14 @@ from riskloom.functions.randomness import SEED, random_draw
 from riskloom.models.attribution import explain, rank_contributions
 from riskloom.models.classifiers import MISSING, BoostedTrees, Logistic, RandomForest, Vectorizer, boosted_stages
 from riskloom.models.learner import MAX_PARTITION_CELLS, model_auc, partition_count
+from riskloom.models.search import AdaptiveSearch, Range
 from riskloom.models.selection import importance_cutoff, reduce_features, shuffled_aucs, split_counts, total_splits
 from riskloom.models.validation import cross_validate, fold_results, quality_by_size
 from riskloom.operators.feature_tables import feature_names, pack, select_features
 from riskloom.operators.metrics import exact_auc, exact_auc_by_variant
 from riskloom.operators.sampling import stratified_fold
 from riskloom.operators.small_tables import small_table
+from riskloom.plans.tuning import run_tree_trials
 from tests.support import NAN, pair_auc, rows
 
 SMALL_TREES = BoostedTrees(trees=4, max_leaves=16, min_leaf_rows=5, feature_share=1.0)
@@ -278,3 +281,13 @@ def test_cross_validation_makes_its_vectors_once_for_all_fits_and_scores(packed,
     alone = SMALL_TREES.fit(packed.where(fold == 1), "y", ["id"])
     expected = [model_auc(alone, packed.where(fold == number), "y") for number in (1, 2)]
     assert [second.fitted_auc, second.held_out_auc] == expected
+
+
+def test_an_adaptive_search_makes_its_dev_vectors_once(spark, packed, vectorized, tmp_path):
+    applicants = packed.withColumnsRenamed({"id": "sk_id_curr", "y": "target"})
+    train, dev = applicants.where("sk_id_curr < 800"), applicants.where("sk_id_curr >= 800")
+    search = AdaptiveSearch(spark, str(tmp_path), {"min_leaf_rows": Range(5, 50)})
+    run_tree_trials(search, SMALL_TREES, train, dev, budget=3)
+    assert len(vectorized) == 2
+    settings, recorded = search.best()
+    assert recorded == model_auc(replace(SMALL_TREES, **settings).fit(train, "target", ["sk_id_curr"]), dev, "target")
