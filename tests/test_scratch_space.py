@@ -10,6 +10,7 @@ from riskloom.concurrency import room_for
 from riskloom.models.classifiers import BoostedTrees
 from riskloom.models.network import Network
 from riskloom.models.search import AdaptiveSearch, Range
+from riskloom.models.selection import reduce_features
 from riskloom.models.validation import cross_validate
 from riskloom.operators.feature_tables import pack
 from riskloom.workspace import checkpoint, lean_checkpoint, shared_folder
@@ -35,6 +36,19 @@ def test_a_fit_removes_its_own_copy_of_the_rows_and_no_other(spark, packed, lear
     assert len(model.transform(packed).collect()) == 400
 
 
+def test_long_tree_fits_leave_the_memory_to_their_own_copy_of_the_rows(packed, monkeypatch):
+    learner, in_memory, train = BoostedTrees(trees=1), [], BoostedTrees.train
+
+    def record(self, data):
+        in_memory.append(data.rows.storageLevel.useMemory)
+        return train(self, data)
+
+    monkeypatch.setattr(BoostedTrees, "train", record)
+    learner.fit(packed, "y", ["id"])
+    reduce_features(learner, packed, "y", ["id"], steps=0, quantile=0.2)
+    assert in_memory == [False, False]
+
+
 def test_a_lean_checkpoint_leaves_no_shuffle_behind(spark, packed):
     (before, _), spread = scratch_files(spark), packed.repartition(3, "id")
     stored = lean_checkpoint(spread)
