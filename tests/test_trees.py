@@ -73,6 +73,15 @@ def test_a_fit_ignores_row_order_and_survives_saving(packed, model, tmp_path):
     assert rows(again.select("id", "probability")) == rows(model.transform(packed).select("id", "probability"))
 
 
+def test_a_forest_keeps_each_rows_nodes_between_levels_and_grows_the_same_trees(packed):
+    forest = RandomForest(trees=5)
+    with forest.training_set(packed, "y", ["id"]) as data:
+        kept = forest.train(data).stages[1]
+        walked = forest._estimator(data).setCacheNodeIds(False).fit(data.rows)
+    assert kept.getCacheNodeIds()
+    assert kept.toDebugString.splitlines()[1:] == walked.toDebugString.splitlines()[1:]
+
+
 def test_logistic_regression_refuses_gaps(packed):
     with pytest.raises(Exception, match="gaps filled"):
         Logistic().fit(packed, "y", ["id"])
