@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riskloom.functions.randomness import SEED, random_draw
-from riskloom.models.attribution import explain, rank_contributions
+from riskloom.models.attribution import explain, rank_contributions, shapley_values
 from riskloom.models.classifiers import MISSING, BoostedTrees, Logistic, RandomForest, Vectorizer, boosted_stages
 from riskloom.models.learner import MAX_PARTITION_CELLS, model_auc, partition_count
 from riskloom.models.search import AdaptiveSearch, Range
@@ -150,6 +150,24 @@ def test_contributions_equal_brute_force_shapley_values(packed, model, nodes, n_
         assert row.contributions[4] == 0
 
 
+def test_leaves_of_one_depth_share_their_quadrature_and_many_rows_equal_single_ones(monkeypatch):
+    random, degrees, leggauss = np.random.default_rng(0), [], np.polynomial.legendre.leggauss
+    leaves = [
+        (random.normal(), random.permutation(10)[:depth], -random.random(depth), *random.random((2, depth)))
+        for depth in [0, 1, 5, 8, 9] * 4
+    ]
+    x = random.normal(size=(600, 10)) / 2
+
+    def record(degree):
+        degrees.append(degree)
+        return leggauss(degree)
+
+    monkeypatch.setattr(np.polynomial.legendre, "leggauss", record)
+    together = shapley_values(leaves, x)
+    assert len(degrees) == 5
+    np.testing.assert_allclose(together[:20], [shapley_values(leaves, row[None])[0] for row in x[:20]], atol=1e-14)
+
+
 def test_a_model_without_splits_is_all_base_value(packed):
     stump = BoostedTrees(trees=2, min_leaf_rows=5000).fit(packed, "y", ["id"])
     row = explain(stump, packed).first()
